@@ -48,7 +48,10 @@ def restore_files(archive: DataFrame, target: Folder) -> str:
     A long export becomes several headered parts, so that no single task has to write all of it.
     """
     headers = archive.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
-    header = headers.agg(F.min("line_text")).first()[0] or ",".join(EXPORT_HEADER)
+    header = headers.agg(F.min("line_text")).first()[0]
+    if header is None:
+        header = ",".join(EXPORT_HEADER)
+        target.write_text("header.csv", header)
     part = F.floor(F.col("line_no") / TASK_ROWS.of(target.spark))
     in_file_order = Window.partitionBy("file_name", "part").orderBy("line_no", "line_id")
     text = F.concat_ws(
@@ -62,7 +65,7 @@ def restore_files(archive: DataFrame, target: Folder) -> str:
         .sortWithinPartitions("file_name", "part", "line_no", "line_id")
         .select("file_name", "part", text.alias("text"))
         .write.partitionBy("file_name", "part")
-        .text(target.path)
+        .text((target / "files").path)
     )
     return target.path
 

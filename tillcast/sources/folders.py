@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
@@ -60,16 +61,18 @@ class Folder:
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet((self / name).path)
 
+    def write_text(self, file_name: str, text: str) -> None:
+        file_system, path = (self / file_name)._resolve()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(text.encode())
+
     def write_json(self, name: str, content: Mapping) -> None:
-        (self / f"{name}.json")._create(json.dumps(content, indent=1).encode())
+        self.write_text(f"{name}.json", json.dumps(content, indent=1))
 
     def read_json(self, name: str) -> dict:
         file_system, path = (self / f"{name}.json")._resolve()
-        stream = file_system.open(path)
-        try:
+        with closing(file_system.open(path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def report(self, name: str, figures: Mapping) -> None:
         """Log a few figures and keep them as a JSON file."""
@@ -81,7 +84,7 @@ class Folder:
         return file_system.exists(path)
 
     def mark_finished(self) -> None:
-        (self / _FINISHED)._create(b"")
+        self.write_text(_FINISHED, "")
 
     def last_finished_child(self) -> Folder | None:
         """Of the subfolders marked as finished, the last by name."""
@@ -105,14 +108,6 @@ class Folder:
         attempt.mark_finished()
         return attempt
 
-    def _create(self, content: bytes) -> None:
-        file_system, path = self._resolve()
-        stream = file_system.create(path, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
-
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

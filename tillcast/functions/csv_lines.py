@@ -19,6 +19,8 @@ CSV_OPTIONS = {"quote": '"', "escape": '"'}
 # From narrowest to widest; each number type fits all values of those before it.
 VALUE_TYPES = ("int", "bigint", "double", "date", "string")
 
+_DIGITS_OF_ANY_INT = 9
+
 # All quantifiers are possessive, so matching takes linear time and little stack on any line.
 _NUMBER = r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN)"
 _NUMBER_FIELD = rf'(?:{_NUMBER}|"{_NUMBER}?+(?:"|\z))?+'
@@ -50,12 +52,18 @@ def first_bad_number(fields: Column | str, schema: StructType) -> Column:
     return F.get(F.split(F.lit(",".join(schema.names)), ","), F.array_position(is_bad, True).cast("int") - 1)
 
 
+def _fits_bits(whole: Column, bits: int) -> Column:
+    return whole.between(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1)
+
+
 def narrowest_type(text: Column | str) -> Column:
     """The place in ``VALUE_TYPES`` of the first type that fits an untrimmed text value."""
     text = as_column(text)
+    # Comparing with the limits is far quicker than a cast that fails.
+    whole = text.try_cast("decimal(38,0)")
     whole_number = (
-        F.when(text.try_cast("int").isNotNull(), VALUE_TYPES.index("int"))
-        .when(text.try_cast("bigint").isNotNull(), VALUE_TYPES.index("bigint"))
+        F.when((F.octet_length(text) <= _DIGITS_OF_ANY_INT) | _fits_bits(whole, 32), VALUE_TYPES.index("int"))
+        .when(_fits_bits(whole, 64), VALUE_TYPES.index("bigint"))
         .otherwise(VALUE_TYPES.index("double"))
     )
     return (

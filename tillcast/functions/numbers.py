@@ -6,8 +6,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Rounding lets equally strong correlations tie, whatever the order in which their rows were summed.
+CORRELATION_DECIMALS = 6
+
 
 def as_column(value: Column | str) -> Column:
+    """The column of exactly this name, dots and all. A Column passes through."""
     return F.col(quoted(value)) if isinstance(value, str) else value
 
 
@@ -56,9 +60,9 @@ def sample_std(value: Column | str) -> Column:
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:
-    """Aggregate: the correlation of two columns without nulls, to 6 decimals; null if either is constant."""
+    """Aggregate: the rounded correlation of two columns without nulls; null if either is constant."""
     ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(varies(x) & varies(y), F.round(ratio, 6))
+    return F.when(varies(x) & varies(y), F.round(ratio, CORRELATION_DECIMALS))
 
 
 def bin_of(value: Column | str, low: Column | str, high: Column | str, bins: int) -> Column:

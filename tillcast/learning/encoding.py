@@ -128,8 +128,8 @@ class Encoder:
         )
         return F.array_compact(F.array(*slots))
 
-    def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Every row's ``keep`` columns and ``features`` vector. Works on a stream as well.
+    def inputs(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Every row's ``keep`` columns and ``has_inputs``, beside its inputs in the form that ``vectorize`` takes.
 
         ``has_inputs`` is false for a row with an invalid date or a measure that is not finite. Its numbers are
         zeros, so that it can pass through a model in the same scan as the others.
@@ -138,37 +138,42 @@ class Encoder:
         carried = dict.fromkeys([*keep, *roles.dimensions])
         narrow = rows.select(*carried, F.col(roles.date).alias("_date"), pack(roles.measures).alias("_measures"))
         numbers = F.when(F.col("has_inputs"), F.concat(pack(DATE_FEATURES), "_measures"))
-        vector = array_to_vector(numbers.otherwise(F.array_repeat(F.lit(0.0), len(self.numbers))))
-        parts = (
+        checked = (
             with_date_features(narrow, "_date")
             .withColumn("has_inputs", F.isnotnull("_date") & all_finite("_measures"))
-            .select(*carried, "has_inputs", _with_ml_attributes(vector, "_numbers", num_attrs=len(self.numbers)))
+            .withColumn("_numbers", numbers.otherwise(F.array_repeat(F.lit(0.0), len(self.numbers))))
         )
-        return self._assemble(self.with_indexes(parts)).select(*keep, "has_inputs", "features")
+        return self.with_indexes(checked).select(*keep, "has_inputs", *self._index_columns(), "_numbers")
 
-    def examples(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Key, ``keep`` columns, label and ``features`` of the rows that a model can learn from or be tested on."""
-        labelled = rows.where(is_finite(self.roles.label))
-        encoded = self.encode(labelled, [self.roles.key, *keep, self.roles.label])
-        return encoded.where("has_inputs").drop("has_inputs")
+    def usable_inputs(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``inputs`` of the rows that a model can learn from or be tested on."""
+        return self.inputs(rows.where(is_finite(self.roles.label)), keep).where("has_inputs").drop("has_inputs")
 
-    def _assemble(self, parts: DataFrame) -> DataFrame:
-        if self.slot_count > MAX_SLOTS.of(parts.sparkSession):
+    def vectorize(self, inputs: DataFrame) -> DataFrame:
+        """Replace the indexes and numbers of ``inputs`` with the vector ``features``, row by row."""
+        if self.slot_count > MAX_SLOTS.of(inputs.sparkSession):
             raise ValueError(
                 f"The categories {self.sizes} make {self.slot_count} slots, and MLlib holds figures for all of "
                 f"them in every task. Clean the categories, or raise {MAX_SLOTS.key}."
             )
         # Declared sizes spare MLlib its own scans. It drops the last index, which is that of the unknown values.
         sizes = {name: size for name, size in self.sizes.items() if size}
-        codes, indicators = ([f"_{name}_{stage}" for name in sizes] for stage in ("code", "indicators"))
-        if sizes:
-            declared = (
+        codes, indicators = ([f"_{name}_{step}" for name in sizes] for step in ("code", "indicators"))
+        parts = inputs.select(
+            "*",
+            _with_ml_attributes(array_to_vector(F.col("_numbers")), "_vector", num_attrs=len(self.numbers)),
+            *(
                 _with_ml_attributes(F.col(f"{name}_index").cast("double"), code, type="nominal", num_vals=size + 1)
                 for code, (name, size) in zip(codes, sizes.items())
-            )
-            parts = parts.select("*", *declared)
+            ),
+        )
+        if sizes:
             parts = OneHotEncoder(inputCols=codes, outputCols=indicators).fit(parts).transform(parts)
-        return VectorAssembler(inputCols=[*indicators, "_numbers"], outputCol="features").transform(parts)
+        assembled = VectorAssembler(inputCols=[*indicators, "_vector"], outputCol="features").transform(parts)
+        return assembled.drop(*self._index_columns(), *codes, *indicators, "_numbers", "_vector")
+
+    def _index_columns(self) -> list[str]:
+        return [f"{name}_index" for name in self.sizes]
 
 
 def _with_ml_attributes(column: Column, name: str, **attributes) -> Column:

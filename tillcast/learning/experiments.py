@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast import __version__
-from tillcast.functions.hashing import row_hash
-from tillcast.functions.numbers import is_finite
-from tillcast.learning.models import FittedModel, Recipe, TrainingSet
-from tillcast.learning.tuning import Search, candidate, candidate_errors, fold_errors
+from tillcast.learning.examples import Examples
+from tillcast.learning.models import FittedModel
+from tillcast.learning.recipes import Recipe, Search
+from tillcast.learning.tuning import candidate_errors, fold_errors
 from tillcast.operators.evaluation import error_metrics
 from tillcast.operators.reshape import union_all
 from tillcast.operators.splits import sides
@@ -36,6 +36,7 @@ class Trial:
         self.name = self.figures["model"]
 
     def model(self) -> FittedModel:
+        """The model with its encodings, ready to score new rows."""
         return FittedModel.load(self.folder / "model")
 
     def predictions(self) -> DataFrame:
@@ -72,20 +73,20 @@ class Tuning:
 class Experiment:
     """Fits models on the training side of a split frame and measures them on its test side.
 
-    Results are filed in ``store`` under a checksum of the rows and the settings. A job that asks for what is
-    already there reads it; a change to any value, side or setting leads to a new fit.
+    Results are filed in ``folder`` by their settings, and what is already there is read instead of fitted again.
+    The folder must therefore belong to this one split of these rows.
     """
 
-    def __init__(self, split: DataFrame, store: Folder, roles: Roles = RESTAURANT_ROLES):
-        self.roles = roles
-        self._train, self._test = sides(split)
-        self._folder = store / _entry_name("split", _checksum(split, roles), roles, __version__)
-        self._training: TrainingSet | None = None
+    def __init__(self, split: DataFrame, folder: Folder, roles: Roles = RESTAURANT_ROLES):
+        self._split = split
+        self._folder = folder
+        self._roles = roles
+        self._examples: Examples | None = None
         self._preparing = threading.Lock()
 
     def trial(self, recipe: Recipe) -> Trial:
-        entry = self._folder / _entry_name(recipe.name, recipe.estimator.__name__, sorted(recipe.settings.items()))
-        trial = Trial(entry.build_once(lambda attempt: self._run(recipe, attempt)))
+        """Fit and test one model."""
+        trial = Trial(self._entry(recipe.name, recipe.identity()).build_once(partial(self._run, recipe)))
         log.info("test result: %s", trial.figures)
         return trial
 
@@ -97,33 +98,37 @@ class Experiment:
         """Cross-validate on the training side alone, then refit the best candidate on all of it."""
 
         def cross_validate(attempt: Folder) -> None:
-            errors = attempt.write_table("fold_errors", fold_errors(self._train, search, self.roles))
+            train, _ = sides(self._split)
+            errors = attempt.write_table("fold_errors", fold_errors(train, search, self._roles))
             attempt.write_table("candidates", candidate_errors(errors))
 
-        largest = candidate(max(search.depths), max(search.tree_counts))
-        entry = self._folder / _entry_name("search", search, sorted(largest.settings.items()))
-        candidates = entry.build_once(cross_validate).read_table("candidates")
+        candidates = self._entry("search", search.identity()).build_once(cross_validate).read_table("candidates")
         best = candidates.where("is_best").first()
-        return Tuning(candidates, self.trial(candidate(best.max_depth, best.tree_count)))
+        return Tuning(candidates, self.trial(search.candidate(best.max_depth, best.tree_count)))
 
-    def _training_set(self) -> TrainingSet:
+    def _entry(self, title: str, identity: tuple) -> Folder:
+        digest = hashlib.sha256(repr((identity, self._roles, __version__)).encode()).hexdigest()
+        return self._folder / f"{title.lower().replace(' ', '-')}-{digest[:16]}"
+
+    def _prepared_examples(self) -> Examples:
         with self._preparing:
-            self._training = self._training or TrainingSet.prepare(self._train, self.roles)
-            return self._training
+            self._examples = self._examples or Examples.prepare(self._split, self._roles)
+            return self._examples
 
     def _run(self, recipe: Recipe, folder: Folder) -> None:
-        roles, training = self.roles, self._training_set()
-        model = training.fit(recipe)
-        model.save(folder / "model")
-        scored = model.score(self._test.where(is_finite(roles.label)), [roles.key, *roles.dimensions, roles.label])
-        tables = folder.write_tables(
-            {"predictions": lambda: scored.where("is_scored").drop("is_scored"), "weights": model.weights}
-        )
-        errors = error_metrics(tables["predictions"], roles.label).withColumnRenamed("row_count", "test_rows")
-        named = F.lit(recipe.name).alias("model"), F.lit(training.rows).cast("bigint").alias("train_rows")
-        metrics = folder.write_table("metrics", errors.select(*named, "*"))
-        details = {"intercept": model.intercept, "settings": dict(recipe.settings)}
-        folder.write_json("figures", metrics.first().asDict() | details)
+        examples = self._prepared_examples()
+        model = FittedModel.fit(recipe, examples)
+
+        def evaluate() -> None:
+            predictions = folder.write_table("predictions", model.predict(examples.test))
+            errors = error_metrics(predictions, self._roles.label).drop("row_count")
+            sizes = (F.lit(getattr(examples, name)).cast("bigint").alias(name) for name in ("train_rows", "test_rows"))
+            metrics = folder.write_table("metrics", errors.select(F.lit(recipe.name).alias("model"), *sizes, "*"))
+            details = {"intercept": model.intercept, "settings": dict(recipe.settings)}
+            folder.write_json("figures", metrics.first().asDict() | details)
+
+        steps = [evaluate, lambda: model.save(folder / "model"), lambda: folder.write_table("weights", model.weights())]
+        concurrently(folder.spark, steps)
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial | None:
@@ -136,12 +141,3 @@ def comparison(trials: Sequence[Trial], beside: Sequence[Trial] = ()) -> DataFra
     """The metrics of the trials with ``is_best`` marked. Those listed ``beside`` them do not compete."""
     best = best_trial(trials)
     return union_all(trial.metrics().withColumn("is_best", F.lit(trial is best)) for trial in [*trials, *beside])
-
-
-def _checksum(split: DataFrame, roles: Roles) -> tuple:
-    columns = [roles.key, "side", roles.label, *roles.dimensions, roles.date, *roles.measures]
-    return tuple(split.agg(F.count("*"), F.sum(row_hash(columns).cast("decimal(38,0)"))).first())
-
-
-def _entry_name(title: str, *identity: object) -> str:
-    return f"{title.lower().replace(' ', '-')}-{hashlib.sha256(repr(identity).encode()).hexdigest()[:16]}"

@@ -1,128 +1,61 @@
-"""The regression models: their settings, and fitting, applying, saving and loading them."""
+"""Fitting, applying, saving and loading one regression model."""
 
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Estimator, Model, regression
+from pyspark.ml import Model, regression
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.learning.encoding import Encoder
-from tillcast.operators.staging import pin
-from tillcast.schema import SEED, Roles
+from tillcast.learning.examples import Examples
+from tillcast.learning.recipes import Recipe
+from tillcast.operators.splits import with_side
+from tillcast.schema import Roles
 from tillcast.sources.folders import Folder
 from tillcast.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
 
-_MOST_ROWS_PER_TASK = 250_000
-
-# Sending a task's split statistics costs about as much as gathering them from this many rows.
-_ROWS_WORTH_A_TASK = 2_500
-
-
-@dataclass(frozen=True)
-class Recipe:
-    """A named MLlib regressor with its settings."""
-
-    name: str
-    estimator: type[Estimator]
-    settings: Mapping[str, float]
-
-    def with_settings(self, **changes: float) -> Recipe:
-        return replace(self, settings={**self.settings, **changes})
-
-
-# The four models of the study and their settings.
-LINEAR = Recipe(
-    "Linear Regression",
-    regression.LinearRegression,
-    {"maxIter": 100, "regParam": 0.01, "elasticNetParam": 0.5},
-)
-TREE = Recipe(
-    "Decision Tree",
-    regression.DecisionTreeRegressor,
-    {"maxDepth": 10, "seed": SEED},
-)
-FOREST = Recipe(
-    "Random Forest",
-    regression.RandomForestRegressor,
-    {"numTrees": 100, "maxDepth": 10, "subsamplingRate": 0.8, "seed": SEED},
-)
-BOOSTED = Recipe(
-    "Gradient Boosted Trees",
-    regression.GBTRegressor,
-    {"maxIter": 100, "maxDepth": 8, "stepSize": 0.1, "subsamplingRate": 0.8, "seed": SEED},
-)
-COMPARED = (LINEAR, TREE, FOREST, BOOSTED)
-
-
-def pin_for_fitting(examples: DataFrame, key: str, rows: int, concurrent_fits: int = 1) -> DataFrame:
-    """Store about ``rows`` examples in a fixed order, in as many partitions as suits an iterative fit.
-
-    MLlib samples by position, so the fixed order makes a seeded fit independent of the input's files, and lets a
-    lost partition be recomputed with the same sample. Every pass sends a large block of statistics from every
-    task, so tasks grow with the square root of the rows until the cores are busy, and then only to limit their size.
-    """
-    cores = math.ceil(examples.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
-    worthwhile = min(cores, math.ceil(math.sqrt(rows / _ROWS_WORTH_A_TASK)))
-    tasks = max(1, worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))
-    return pin(examples.repartition(tasks, key).sortWithinPartitions(key))
-
 
 @dataclass(frozen=True)
-class TrainingSet:
-    """Training rows encoded once, for any number of fits."""
+class FittedModel:
+    """An encoder and the MLlib model fitted on its slots; the latter is None if there was nothing to learn from."""
 
     encoder: Encoder
-    examples: DataFrame
-    rows: int
+    predictor: Model | None
 
     @classmethod
-    def prepare(cls, train: DataFrame, roles: Roles, concurrent_fits: int = 1) -> TrainingSet:
-        """Learn the categories from all given rows, and encode the usable ones."""
-        encoder = Encoder.learn(train, roles)
-        examples = pin_for_fitting(encoder.examples(train), roles.key, train.count(), concurrent_fits)
-        return cls(encoder, examples, examples.count())
-
-    def fit(self, recipe: Recipe) -> FittedModel:
-        if not self.rows:
+    def fit(cls, recipe: Recipe, examples: Examples) -> FittedModel:
+        """Fit on the training side of the examples."""
+        if not examples.train_rows:
             log.warning("%s has no usable training rows and will predict nothing", recipe.name)
-            return FittedModel(self.encoder, None)
+            return cls(examples.encoder, None)
         is_linear = recipe.estimator is regression.LinearRegression
-        estimator = recipe.estimator(labelCol=self.encoder.roles.label, **recipe.settings)
-        return FittedModel(self.encoder, estimator.fit(self._without_constants() if is_linear else self.examples))
-
-    def _without_constants(self) -> DataFrame:
-        """The examples with constant slots zeroed, as rounding may otherwise earn one a huge coefficient."""
-        extremes = self.examples.select(Summarizer.metrics("min", "max").summary(F.col("features"))).first()[0]
-        mask = (extremes["min"].toArray() < extremes["max"].toArray()).astype(float)
-        masking = ElementwiseProduct(scalingVec=mask, inputCol="_unmasked", outputCol="features")
-        return masking.transform(self.examples.withColumnRenamed("features", "_unmasked"))
+        train = _without_constants(examples.train) if is_linear else examples.train
+        estimator = recipe.estimator(labelCol=examples.encoder.roles.label, **recipe.settings)
+        return cls(examples.encoder, estimator.fit(train))
 
-
-@dataclass(frozen=True)
-class FittedModel:
-    """An encoder and the MLlib model fitted on its slots; the latter is None if there was nothing to learn from."""
-
-    encoder: Encoder
-    predictor: Model | None
+    def predict(self, encoded: DataFrame) -> DataFrame:
+        """Replace ``features`` with a ``prediction``, which is null if nothing was learned."""
+        if self.predictor is None:
+            return encoded.drop("features").withColumn("prediction", F.lit(None).cast("double"))
+        return self.predictor.transform(encoded).drop("features")
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Every row's ``keep`` columns, ``is_scored``, and a ``prediction`` that is null if its inputs are faulty."""
-        if self.predictor is None:
-            return rows.select(*keep, F.expr("false AS is_scored"), F.expr("double(NULL) AS prediction"))
-        return self.predictor.transform(self.encoder.encode(rows, keep)).select(
-            *keep,
-            F.col("has_inputs").alias("is_scored"),
-            F.when(F.col("has_inputs"), F.col("prediction")).alias("prediction"),
+        """Every raw row's ``keep`` columns, ``is_scored``, and a ``prediction`` that is null if an input is faulty.
+
+        Works on a stream as well.
+        """
+        is_scored = F.col("has_inputs") & F.lit(self.predictor is not None)
+        return self.predict(self.encoder.vectorize(self.encoder.inputs(rows, keep))).select(
+            *keep, is_scored.alias("is_scored"), F.when(is_scored, F.col("prediction")).alias("prediction")
         )
 
     @property
@@ -154,5 +87,18 @@ class FittedModel:
 
 
 def saved_model(train: DataFrame, recipe: Recipe, roles: Roles, folder: Folder) -> FittedModel:
-    """The model that ``folder`` holds, as loaded from it. It is fitted and saved first if there is none yet."""
-    return FittedModel.load(folder.build_once(lambda attempt: TrainingSet.prepare(train, roles).fit(recipe).save(attempt)))
+    """The model that ``folder`` holds, as loaded from it. If there is none yet, it is first fitted on all rows."""
+
+    def fit_and_save(attempt: Folder) -> None:
+        examples = Examples.prepare(with_side(train, is_test=F.lit(False)), roles)
+        FittedModel.fit(recipe, examples).save(attempt)
+
+    return FittedModel.load(folder.build_once(fit_and_save))
+
+
+def _without_constants(train: DataFrame) -> DataFrame:
+    """The examples with constant slots zeroed, as rounding may otherwise earn one a huge coefficient."""
+    extremes = train.select(Summarizer.metrics("min", "max").summary(F.col("features"))).first()[0]
+    mask = (extremes["min"].toArray() < extremes["max"].toArray()).astype(float)
+    masking = ElementwiseProduct(scalingVec=mask, inputCol="_unmasked", outputCol="features")
+    return masking.transform(train.withColumnRenamed("features", "_unmasked"))

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import all_finite, finite, pack
-from tillcast.learning.models import pin_for_fitting
+from tillcast.learning.examples import in_fitting_order
 from tillcast.operators.profiles import amount_profile
 from tillcast.operators.reshape import column_names, stack_columns
+from tillcast.operators.staging import pin
 from tillcast.operators.summaries import describe_columns, mean_by
 from tillcast.schema import SEED, Roles
 from tillcast.sources.tables import small_frame
@@ -60,7 +61,8 @@ class Scaler:
 
     def pinned_points(self, frame: DataFrame, roles: Roles) -> DataFrame:
         """Key, label and ``point`` of the complete rows, stored for fitting."""
-        return pin_for_fitting(self.with_points(frame).select(roles.key, roles.label, "point"), roles.key, self.rows)
+        points = self.with_points(frame).select(roles.key, roles.label, "point")
+        return pin(in_fitting_order(points, roles.key, self.rows))
 
 
 @dataclass(frozen=True)

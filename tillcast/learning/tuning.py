@@ -1,65 +1,44 @@
 """Cross-validation of boosted trees over their depth and number."""
 
-from __future__ import annotations
-
 import math
-from dataclasses import dataclass
 from functools import partial
 from itertools import chain, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.learning.models import BOOSTED, Recipe, TrainingSet
+from tillcast.learning.examples import Examples
+from tillcast.learning.models import FittedModel
+from tillcast.learning.recipes import Search
 from tillcast.operators.ranking import rank_few
-from tillcast.operators.splits import random_folds
-from tillcast.operators.staging import pin
+from tillcast.operators.splits import random_folds, with_side
 from tillcast.schema import Roles
 from tillcast.session import concurrently
 from tillcast.sources.tables import small_frame
 
 
-@dataclass(frozen=True)
-class Search:
-    """The candidates to compare, every depth with every number of trees, and the number of folds."""
-
-    depths: tuple[int, ...]
-    tree_counts: tuple[int, ...]
-    folds: int
-
-
-# The two searches of the study.
-DEPTH_SEARCH = Search(depths=(6, 8), tree_counts=(50,), folds=3)
-WIDE_SEARCH = Search(depths=(6, 8), tree_counts=(80, 100), folds=5)
-
-
-def candidate(max_depth: int, tree_count: int) -> Recipe:
-    settings = {**BOOSTED.settings, "maxDepth": max_depth, "maxIter": tree_count}
-    return Recipe("Cross-Validated GBT", BOOSTED.estimator, settings)
-
-
 def fold_errors(train: DataFrame, search: Search, roles: Roles) -> DataFrame:
     """The RMSE of every candidate on every fold, with encodings and trees fitted without that fold.
 
     Boosting adds one tree at a time, so a smaller ensemble is the start of a larger one: one fit per fold and depth
-    gives the errors of all tree counts. The fits run side by side. A fold without usable rows has a null error.
+    gives the errors of all tree counts, where ``CrossValidator`` would fit and encode for each. The fits run side by
+    side. A fold without usable rows has a null error.
     """
     spark = train.sparkSession
     dealt = random_folds(train, roles.key, search.folds)
     fits = list(product(search.depths, range(search.folds)))
 
-    def prepare(fold: int) -> tuple[TrainingSet, DataFrame]:
-        training = TrainingSet.prepare(dealt.where(F.col("fold") != fold), roles, len(fits))
-        return training, pin(training.encoder.examples(dealt.where(F.col("fold") == fold)))
+    def hold_out(fold: int) -> Examples:
+        return Examples.prepare(with_side(dealt, F.col("fold") == fold), roles, concurrent_fits=len(fits))
 
-    prepared = concurrently(spark, (partial(prepare, fold) for fold in range(search.folds)))
+    folds = concurrently(spark, (partial(hold_out, fold) for fold in range(search.folds)))
 
     def measure(depth: int, fold: int) -> list[tuple]:
-        training, held_out = prepared[fold]
-        if not training.rows or held_out.isEmpty():
+        examples = folds[fold]
+        if not (examples.train_rows and examples.test_rows):
             return [(depth, trees, fold, None) for trees in search.tree_counts]
-        predictor = training.fit(candidate(depth, max(search.tree_counts))).predictor
-        squared_errors = predictor.evaluateEachIteration(held_out, "squared")
+        model = FittedModel.fit(search.candidate(depth, max(search.tree_counts)), examples)
+        squared_errors = model.predictor.evaluateEachIteration(examples.test, "squared")
         return [(depth, trees, fold, math.sqrt(squared_errors[trees - 1])) for trees in search.tree_counts]
 
     rows = chain.from_iterable(concurrently(spark, (partial(measure, *fit) for fit in fits)))
@@ -69,5 +48,5 @@ def fold_errors(train: DataFrame, search: Search, roles: Roles) -> DataFrame:
 def candidate_errors(errors: DataFrame) -> DataFrame:
     """Each candidate's RMSE averaged over the folds. The lowest ``is_best``; ties go to the smaller model."""
     averages = errors.groupBy("max_depth", "tree_count").agg(F.avg("rmse").alias("avg_rmse"))
-    ranked = rank_few(averages, [F.asc_nulls_last("avg_rmse"), "max_depth", "tree_count"], [], "is_best")
-    return ranked.withColumn("is_best", F.col("is_best") == 1)
+    ranked = rank_few(averages, [F.asc_nulls_last("avg_rmse"), "max_depth", "tree_count"], [], "_rank")
+    return ranked.withColumn("is_best", F.col("_rank") == 1).drop("_rank")

@@ -1,22 +1,18 @@
-"""Pearson correlations of many columns at once.
+"""How strongly each of many features moves with a label.
 
-Unless a function says otherwise, a pair of columns is taken over the rows where both are finite; a gap is never
-read as zero. Correlations are rounded to 6 decimals, and are null with fewer than two rows or a constant side.
+A feature is taken over the rows where both it and the label are finite; a gap is never read as zero. Correlations
+are Pearson's, rounded to 6 decimals, and null with fewer than two rows or a constant side.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import is_finite, pack, pearson
+from tillcast.functions.numbers import is_finite, pearson
 from tillcast.operators.binning import density_grid
 from tillcast.operators.ranking import falling, rank_few, top_rows
 from tillcast.operators.reshape import column_names, name_columns, stack_columns
-from tillcast.sources.tables import small_frame
 
 
 def label_pairs(frame: DataFrame, label: str, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -67,94 +63,3 @@ def scatter_grids(frame: DataFrame, label: str, ranked_features: Sequence[str])
         F.col("y_bin").alias(f"{label}_bin"),
         "row_count",
     )
-
-
-def pairwise_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every ordered pair of a few columns, diagonal included. For hundreds, use ``complete_case_matrix``."""
-    cells = list(combinations_with_replacement(range(len(columns)), 2))
-    triangle = ", ".join(f"struct({cell}, {a}, {b})" for cell, (a, b) in enumerate(cells))
-    figures = (
-        frame.select(pack(columns).alias("values"))
-        .selectExpr("values", f"inline(array({triangle})) AS (cell, a, b)")
-        .selectExpr("cell", "values[a] AS x", "values[b] AS y")
-        .where(is_finite("x") & is_finite("y"))
-        .groupBy("cell")
-        .agg(F.count("*").alias("pair_count"), pearson("x", "y").alias("correlation"))
-    )
-    mirrored = {(cell, columns[a], columns[b]) for cell, pair in enumerate(cells) for a, b in (pair, pair[::-1])}
-    names = small_frame(frame.sparkSession, sorted(mirrored), "cell int, column_a string, column_b string")
-    return names.join(F.broadcast(figures), "cell", "left").fillna({"pair_count": 0}).drop("cell")
-
-
-def complete_case_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every pair of different columns, once and in the given order, over the rows where all are finite.
-
-    Each task reduces its rows to co-moments with one matrix product per batch. Spark then pools the tasks' figures
-    pair by pair, adding the spread between the tasks' means to the spread within them.
-    """
-    pair = Window.partitionBy("a", "b")
-
-    def gap(side: str):
-        mean = F.col(f"mean_{side}")
-        return mean - F.sum(F.col("rows") * mean).over(pair) / F.sum("rows").over(pair)
-
-    def pooled(first: str, second: str):
-        return F.sum(F.expr(f"moment_{first}{second} + rows * gap_{first} * gap_{second}"))
-
-    both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
-    correlation = F.try_divide(pooled("a", "b"), F.sqrt(pooled("a", "a")) * F.sqrt(pooled("b", "b")))
-    return (
-        frame.select(pack(columns))
-        .mapInArrow(lambda batches: _task_moments(batches, len(columns)), _MOMENTS_SCHEMA)
-        .unionByName(_all_pairs(frame, len(columns)), allowMissingColumns=True)
-        .withColumns({"gap_a": gap("a"), "gap_b": gap("b")})
-        .groupBy("a", "b")
-        .agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
-            F.when(both_vary, F.round(correlation, 6)).alias("correlation"),
-        )
-        .select(
-            column_names(columns, "a").alias("column_a"),
-            column_names(columns, "b").alias("column_b"),
-            "row_count",
-            "correlation",
-        )
-    )
-
-
-_MOMENTS_SCHEMA = (
-    "a int, b int, rows bigint, moment_ab double, moment_aa double, moment_bb double, "
-    "mean_a double, mean_b double, low_a double, low_b double, high_a double, high_b double"
-)
-
-
-def _all_pairs(frame: DataFrame, width: int) -> DataFrame:
-    """The column pairs without figures, which keeps the matrix whole when no row is complete."""
-    firsts = frame.sparkSession.range(0, width - 1, numPartitions=1).selectExpr("int(id) AS a")
-    return firsts.selectExpr("a", f"explode(sequence(a + 1, {width - 1})) AS b")
-
-
-def _task_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    rows, origin = 0, None
-    sums, products = np.zeros(width), np.zeros((width, width))
-    low, high = np.full(width, np.inf), np.full(width, -np.inf)
-    for batch in batches:
-        block = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-        block = block[np.isfinite(block).all(axis=1)]
-        if not len(block):
-            continue
-        low, high = np.minimum(low, block.min(axis=0)), np.maximum(high, block.max(axis=0))
-        # Measuring from near the mean keeps the digits of a column that varies little around a large level.
-        origin = block.mean(axis=0) if origin is None else origin
-        block -= origin
-        rows += len(block)
-        sums += block.sum(axis=0)
-        products += block.T @ block
-    if rows:
-        a, b = (index.astype("int32") for index in np.triu_indices(width, 1))
-        moments, means = products - np.outer(sums, sums) / rows, origin + sums / rows
-        figures = {"a": a, "b": b, "rows": np.full(len(a), rows)}
-        figures |= {"moment_ab": moments[a, b], "moment_aa": moments[a, a], "moment_bb": moments[b, b]}
-        for name, per_column in (("mean", means), ("low", low), ("high", high)):
-            figures |= {f"{name}_a": per_column[a], f"{name}_b": per_column[b]}
-        yield pa.record_batch(figures)

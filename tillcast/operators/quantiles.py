@@ -1,101 +1,107 @@
 """Quartiles, box-plot figures and outliers, without ever gathering a group's values in one place."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import is_finite
 from tillcast.operators.lookups import attach
 from tillcast.operators.ranking import running_total
-from tillcast.operators.reshape import stack_dimensions
+from tillcast.operators.reshape import name_columns, stack_columns, stack_dimensions
+from tillcast.operators.staging import in_bounded_tasks
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# A sketch of this accuracy misses a rank by at most one in this many of the group's values.
-ACCURACY = 10_000
+# An estimated quartile misses its rank by at most this share of the group's values, plus one.
+RANK_ERROR = 0.0001
 
 # How far a box plot's fences lie beyond the quartiles, in interquartile ranges.
 FENCE_REACH = 1.5
 
-# The sketches of one group are merged by up to this many tasks.
-_MERGE_TASKS = 256
+# Bands per factor of e. Each is about 0.4% wide, and all finite doubles together fill fewer than 364,000.
+_BAND_DENSITY = 256
 
 
-def sketched_quartiles(value: str, accuracy: int = ACCURACY) -> list[Column]:
-    """Aggregates: the three quartiles from one sketch, each an actual value within the sketch's rank error."""
-    sketch = F.percentile_approx(value, list(QUARTILES.values()), accuracy)
+def sketched_quartiles(value: str, rank_error: float = RANK_ERROR) -> list[Column]:
+    """Aggregates: the three quartiles from one sketch, each an actual value within the rank error."""
+    # The sketch gets half of the allowance, as it rounds both the rank sought and its own error upwards.
+    sketch = F.percentile_approx(value, list(QUARTILES.values()), round(2 / rank_error))
     return [sketch[place].alias(name) for place, name in enumerate(QUARTILES)]
 
 
-def approx_quartiles(frame: DataFrame, value: str, by: Sequence[str] = (), accuracy: int = ACCURACY) -> DataFrame:
+def approx_quartiles(frame: DataFrame, value: str, by: Sequence[str] = (), rank_error: float = RANK_ERROR) -> DataFrame:
     """Per group, in one pass: the exact count and range, and sketched quartiles."""
+    return _sketch(in_bounded_tasks(frame), value, by, rank_error)
+
+
+def approx_column_quartiles(frame: DataFrame, columns: Sequence[str], rank_error: float = RANK_ERROR) -> DataFrame:
+    """``approx_quartiles`` of many columns, one row per ``feature``."""
+    figures = _sketch(stack_columns(in_bounded_tasks(frame), columns), "value", ["position"], rank_error)
+    return name_columns(figures, columns, "feature").fillna({"value_count": 0}).drop("position")
+
+
+def _sketch(frame: DataFrame, value: str, by: Sequence[str], rank_error: float) -> DataFrame:
     return (
         frame.where(is_finite(value))
         .groupBy(*by)
         .agg(
             F.count("*").alias("value_count"),
             F.min(value).alias("min_value"),
-            *sketched_quartiles(value, accuracy),
+            *sketched_quartiles(value, rank_error),
             F.max(value).alias("max_value"),
         )
     )
 
 
-def exact_quartiles(frame: DataFrame, value: str, by: Sequence[str], accuracy: int = ACCURACY) -> DataFrame:
+def exact_quartiles(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Per group with non-null keys: the count, and quartiles interpolated linearly between sorted values.
 
-    Spark's ``percentile`` holds a whole group in one task. Here a sketch first brackets each quartile. Moving
-    every value outside the brackets onto a bracket's edge keeps the order, and so the quartiles, but leaves
-    few distinct values: these are counted before the shuffle and ranked by a distributed running total.
-    ``accuracy`` trades the size of the sketches against the width of the brackets and never changes a result.
+    Spark's ``percentile`` holds a whole group in one task. Here a first pass counts the values in narrow bands,
+    which tells in which bands the quartiles lie. A second pass counts the distinct values of just those bands, and
+    a distributed running total finds the ones at the wanted places.
     """
-    values = frame.where(is_finite(value)).select(*by, value)
-    counts = (
-        attach(values, _brackets(values, value, by, accuracy), by)
-        .groupBy(*by, "value_count", _onto_brackets(F.col(value), accuracy).alias(value))
+    band = F.floor(_BAND_DENSITY * F.signum(value) * F.log1p(F.abs(value)))
+    values = frame.where(is_finite(value)).select(*by, value, band.alias("_band"))
+    candidates = (
+        attach(values, _quartile_bands(values, by), [*by, "_band"])
+        .groupBy(*by, "value_count", "_before_band", value)
         .agg(F.count("*").alias("_copies"))
     )
     return (
-        running_total(counts, "_copies", [value], by, "_values_so_far")
+        running_total(candidates, "_copies", [value], [*by, "_before_band"], "_within_band")
         .groupBy(*by, "value_count")
         .agg(*(_interpolate(value, share).alias(name) for name, share in QUARTILES.items()))
     )
 
 
-def _brackets(values: DataFrame, value: str, by: Sequence[str], accuracy: int) -> DataFrame:
-    # One part of the margin absorbs the sketch's error; the others cover the neighbours to interpolate between.
-    margin = 4 / accuracy
-    shares = [share + side for share in QUARTILES.values() for side in (-margin, margin)]
-    # A quantile of the whole lies between the least and the greatest of that quantile over any slices.
-    edges = []
-    for place, name in enumerate(QUARTILES):
-        edges.append(F.min(F.col("_edges")[2 * place]).alias(f"_{name}_low"))
-        edges.append(F.max(F.col("_edges")[2 * place + 1]).alias(f"_{name}_high"))
-    return (
-        values.withColumn("_slice", F.spark_partition_id() % _MERGE_TASKS)
-        .groupBy(*by, "_slice")
-        .agg(F.count("*").alias("_rows"), F.percentile_approx(value, shares, accuracy).alias("_edges"))
-        .groupBy(*by)
-        .agg(F.sum("_rows").alias("value_count"), *edges)
-    )
+def _place(share: float) -> Column:
+    """Where a quantile stands among the group's sorted values, counted from 0."""
+    return share * (F.col("value_count") - 1)
 
 
-def _onto_brackets(value: Column, accuracy: int) -> Column:
-    # In a small group the margin is less than a row wide, so all its values stay.
-    moved = F.when(F.col("value_count") <= accuracy, value)
-    for name in QUARTILES:
-        moved = moved.when(value <= F.col(f"_{name}_high"), F.greatest(value, F.col(f"_{name}_low")))
-    return moved.otherwise(F.col("_q3_high"))
+def _quartile_bands(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's up to six bands with a value next to a quartile, and how many values precede each."""
+    before, size = F.col("_before_band"), F.col("count")
+    group = Window.partitionBy(*by)
+    near_quartile = ((_place(share) > before - 1) & (_place(share) < before + size) for share in QUARTILES.values())
+    return (
+        values.groupBy(*by, "_band")
+        .count()
+        .withColumn("_before_band", F.sum(size).over(group.orderBy("_band")) - size)
+        .withColumn("value_count", F.sum(size).over(group))
+        .where(reduce(or_, near_quartile))
+        .drop("count")
+    )
 
 
 def _interpolate(value: str, share: float) -> Column:
-    position = share * (F.col("value_count") - 1)
-    below, above = (
-        F.min(F.when(F.col("_values_so_far") > place, F.col(value)))
-        for place in (F.floor(position), F.ceil(position))
-    )
-    return below + (above - below) * (position - F.floor(position))
+    place = _place(share)
+    values_so_far = F.col("_before_band") + F.col("_within_band")
+    below, above = (F.min(F.when(values_so_far > whole, F.col(value))) for whole in (F.floor(place), F.ceil(place)))
+    return below + (above - below) * (place - F.floor(place))
 
 
 def with_fences(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -108,10 +114,11 @@ def with_fences(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 def box_summaries(frame: DataFrame, value: str, dimensions: Sequence[str]) -> DataFrame:
     """Box-plot figures for every non-null category, and for all rows as dimension ``all``, category ``*``."""
     by = ["dimension", "category"]
-    stacked = stack_dimensions(frame.withColumn("all", F.lit("*")), ["all", *dimensions], [value])
+    with_overall = frame.select(value, F.lit("*").alias("all"), *dimensions)
+    stacked = stack_dimensions(with_overall, ["all", *dimensions], [value]).dropna(subset="category")
     is_inside = F.col(value).between(F.col("fence_low"), F.col("fence_high"))
     return (
-        with_fences(stacked.where(F.col("category").isNotNull()), value, by)
+        with_fences(stacked, value, by)
         .groupBy(*by, "value_count", *QUARTILES)
         .agg(
             F.min(F.when(is_inside, F.col(value))).alias("whisker_low"),

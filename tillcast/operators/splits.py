@@ -7,25 +7,25 @@ after a task is retried.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.hashing import row_hash, uniform_draw
-from tillcast.operators.ranking import running_total
+from tillcast.functions.hashing import uniform_draw
 from tillcast.schema import SEED
 
 TRAIN, TEST = "train", "test"
 
 
-def _with_side(frame: DataFrame, is_test: Column) -> DataFrame:
+def with_side(frame: DataFrame, is_test: Column) -> DataFrame:
+    """Add ``side``: test where the condition holds, and train elsewhere."""
     return frame.withColumn("side", F.when(is_test, TEST).otherwise(TRAIN))
 
 
 def holdout_split(frame: DataFrame, key: str, one_in: int = 5) -> DataFrame:
     """Add ``side``: test where the key is divisible by ``one_in``. Any other tool can reproduce this split."""
-    return _with_side(frame, F.col(key) % one_in == 0)
+    return with_side(frame, F.col(key) % one_in == 0)
 
 
 def random_split(frame: DataFrame, key: str, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``side``, drawn at random for each key."""
-    return _with_side(frame, uniform_draw(key, seed, "side") < test_share)
+    return with_side(frame, uniform_draw(key, seed, "side") < test_share)
 
 
 def random_folds(frame: DataFrame, key: str, folds: int = 3, seed: int = SEED) -> DataFrame:
@@ -45,13 +45,3 @@ def side_sizes(frame: DataFrame) -> DataFrame:
         F.count_if(F.col("side") == TEST).alias("test_rows"),
         F.count("*").alias("total_rows"),
     )
-
-
-def with_content_keys(frame: DataFrame, key: str) -> DataFrame:
-    """Give keyless rows a key to draw by, which does not depend on their order or their files.
-
-    The key hashes a row's values with its number among equal rows, so that copies are drawn independently.
-    """
-    hashed = frame.withColumns({"_content": row_hash(frame.columns), "_row": F.monotonically_increasing_id()})
-    numbered = running_total(hashed, F.lit(1), ["_row"], ["_content"], "_copy")
-    return numbered.select(F.xxhash64("_content", "_copy").alias(key), "*").drop("_content", "_row", "_copy")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from tillcast.functions.numbers import quoted
-from tillcast.session import shared_dir
+from tillcast.session import PARTIAL_RESULTS, shared_dir
 
 _BYTES_PER_FIELD = 16
 
@@ -35,4 +35,14 @@ def measure(stored: DataFrame) -> Staged:
 
 
 def stage(frame: DataFrame) -> Staged:
+    """Pin a frame and measure it."""
     return measure(pin(frame))
+
+
+def in_bounded_tasks(frame: DataFrame) -> DataFrame:
+    """All rows, in a bounded number of partitions and without a shuffle.
+
+    For aggregates whose partial result is large, such as a sketch or a matrix: a task sums up many input splits,
+    so the work of merging the tasks' results does not grow with the table.
+    """
+    return frame.coalesce(PARTIAL_RESULTS.of(frame.sparkSession))

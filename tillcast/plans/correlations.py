@@ -2,15 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.operators.correlation import (
-    complete_case_matrix,
-    pairwise_matrix,
-    rank_features,
-    scatter_grids,
-    top_features,
-    top_features_per_group,
-)
+from tillcast.operators.correlation import rank_features, scatter_grids, top_features, top_features_per_group
 from tillcast.operators.evaluation import line_fits
+from tillcast.operators.matrices import complete_case_matrix, pairwise_matrix
 from tillcast.operators.splits import holdout_split, sides
 from tillcast.schema import MEASURES
 from tillcast.sources.tables import read_restaurants

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.dates import DATE_FEATURES
 from tillcast.operators.binning import histogram
-from tillcast.operators.quantiles import approx_quartiles, box_summaries, outliers
-from tillcast.operators.reshape import column_names, name_columns, stack_columns, stack_dimensions
+from tillcast.operators.quantiles import approx_column_quartiles, approx_quartiles, box_summaries, outliers
+from tillcast.operators.reshape import column_names, stack_columns, stack_dimensions
 from tillcast.operators.summaries import describe_columns, moments, with_date_features
 from tillcast.schema import DIMENSIONS, MEASURES
 from tillcast.sources.tables import read_restaurants
@@ -35,9 +35,7 @@ def category_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of every measure, beside its exact count and range."""
-    cells = stack_columns(read_restaurants(spark, data_dir), MEASURES)
-    quartiles = approx_quartiles(cells, "value", ["position"])
-    return name_columns(quartiles, MEASURES, "feature").fillna({"value_count": 0}).drop("position")
+    return approx_column_quartiles(read_restaurants(spark, data_dir), MEASURES)
 
 
 def revenue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import DATE_FEATURES
 from tillcast.operators.binning import histogram
-from tillcast.operators.correlation import leading_features, pairwise_matrix, rank_features, scatter_grids
+from tillcast.operators.correlation import leading_features, rank_features, scatter_grids
+from tillcast.operators.matrices import pairwise_matrix
 from tillcast.operators.profiles import ranked_category_profiles, ranked_combinations
 from tillcast.operators.quantiles import box_summaries, sketched_quartiles
 from tillcast.operators.reshape import stack_dimensions, union_all
+from tillcast.operators.staging import in_bounded_tasks
 from tillcast.operators.summaries import describe_columns, mean_by, moments, with_date_features
 from tillcast.plans.categories import FORMAT, format_grid
 from tillcast.plans.correlations import CHARTED, IN_MATRIX, LISTED
@@ -25,7 +27,7 @@ def write_exploration(restaurants: DataFrame, output: Folder) -> dict[str, DataF
         {
             "revenue_correlations": lambda: rank_features(restaurants, "revenue", MEASURES),
             "box_summaries": lambda: box_summaries(dated, "revenue", DIMENSIONS),
-            "revenue_summary": lambda: moments(dated, "revenue", *sketched_quartiles("revenue")),
+            "revenue_summary": lambda: moments(in_bounded_tasks(dated), "revenue", *sketched_quartiles("revenue")),
             "revenue_histogram": lambda: histogram(dated, "revenue"),
             "category_profiles": lambda: ranked_category_profiles(dated, "revenue", DIMENSIONS),
             "date_feature_summary": lambda: describe_columns(dated, DATE_FEATURES),

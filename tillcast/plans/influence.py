@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import DATE_FEATURES
 from tillcast.learning import influence
 from tillcast.learning.experiments import Trial
-from tillcast.learning.models import BOOSTED, FOREST, LINEAR, Recipe
+from tillcast.learning.recipes import STANDARD_LINEUP, Lineup
 from tillcast.operators.correlation import rank_features
 from tillcast.operators.reshape import union_all
 from tillcast.plans.correlations import LISTED
@@ -23,17 +22,6 @@ from tillcast.sources.tables import read_restaurants
 TOP_SLOTS, TOP_FEATURES, TOP_COEFFICIENTS = 25, 20, 15
 
 
-class Explained(NamedTuple):
-    """The recipes of the three models whose weights are read."""
-
-    forest: Recipe = FOREST
-    boosted: Recipe = BOOSTED
-    linear: Recipe = LINEAR
-
-
-EXPLAINED = Explained()
-
-
 def slot_importances(trial: Trial) -> DataFrame:
     """The slots that a tree model relies on most."""
     weights = trial.weights()
@@ -87,30 +75,33 @@ def explain_revenue_drivers(
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
-    recipes: Explained = EXPLAINED,
+    lineup: Lineup = STANDARD_LINEUP,
 ) -> DataFrame:
     """Name the factors with the greatest impact on revenue in the forest, the boosted trees and the linear model."""
-    forest, boosted, linear = holdout_experiment(spark, data_dir, model_dir).trials(recipes)
+    experiment = holdout_experiment(spark, data_dir, model_dir)
+    forest, boosted, linear = experiment.trials([lineup.forest, lineup.boosted, lineup.linear])
     return leading_factors([forest, boosted], linear, Folder.for_job(spark, "explain_revenue_drivers", output_dir))
 
 
 def forest_slot_importances(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, recipes: Explained = EXPLAINED
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, lineup: Lineup = STANDARD_LINEUP
 ) -> DataFrame:
     """List the 25 slots that the forest relies on most, with single cities, brands and service types kept apart."""
-    return slot_importances(holdout_experiment(spark, data_dir, model_dir).trial(recipes.forest))
+    return slot_importances(holdout_experiment(spark, data_dir, model_dir).trial(lineup.forest))
 
 
-def linear_coefficients(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def linear_coefficients(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, lineup: Lineup = STANDARD_LINEUP
+) -> DataFrame:
     """List the linear model's intercept and all its coefficients by name, in dollars per unit."""
-    return coefficients(holdout_experiment(spark, data_dir, model_dir).trial(LINEAR))
+    return coefficients(holdout_experiment(spark, data_dir, model_dir).trial(lineup.linear))
 
 
 def driver_group_shares(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, recipes: Explained = EXPLAINED
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, lineup: Lineup = STANDARD_LINEUP
 ) -> DataFrame:
     """Weigh the unnamed measures against city, brand, service type and age in both tree ensembles."""
-    trials = holdout_experiment(spark, data_dir, model_dir).trials([recipes.forest, recipes.boosted])
+    trials = holdout_experiment(spark, data_dir, model_dir).trials([lineup.forest, lineup.boosted])
     shares = union_all(
         influence.source_shares(trial.weights(), RESTAURANT_ROLES).select(F.lit(trial.name).alias("model"), "*")
         for trial in trials
@@ -119,13 +110,14 @@ def driver_group_shares(
 
 
 def consensus_revenue_drivers(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, recipes: Explained = EXPLAINED
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, lineup: Lineup = STANDARD_LINEUP
 ) -> DataFrame:
     """Rank every measure by correlation and by each of three models, and count the top lists that it makes."""
-    trials = holdout_experiment(spark, data_dir, model_dir).trials(recipes)
+    recipes = {"forest": lineup.forest, "boosted": lineup.boosted, "linear": lineup.linear}
+    trials = holdout_experiment(spark, data_dir, model_dir).trials(list(recipes.values()))
     correlations = rank_features(read_restaurants(spark, data_dir), "revenue", MEASURES)
     rankings = [correlations.selectExpr("feature", "feature_rank AS correlation_rank")]
-    for kind, trial in zip(recipes._fields, trials):
+    for kind, trial in zip(recipes, trials):
         ranked = influence.rank_measures(trial.weights(), f"{kind}_rank")
         rankings.append(ranked.selectExpr("slot_name AS feature", f"{kind}_rank"))
 

@@ -1,7 +1,7 @@
 """From raw CSV exports to a typed table.
 
 The ``export_lines`` table archives the exports line by line. Jobs that work on files first restore them to
-``<output_dir>/exports``; to load files that are already on disk, see ``tillcast.sources.exports``.
+``<output_dir>/exports``. For files that are already on disk, use ``import_restaurants``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,23 @@ from pyspark.sql import functions as F
 from tillcast.functions.numbers import pack
 from tillcast.operators.summaries import mean_by, with_date_features
 from tillcast.schema import DIMENSIONS, MEASURES
+from tillcast.session import separate_session
 from tillcast.sources.exports import archived_lines, infer_column_types, load_exports, rejected_lines, restore_files
 from tillcast.sources.folders import Folder
-from tillcast.sources.tables import read_table
+from tillcast.sources.tables import read_table, table_file
+
+
+def import_restaurants(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
+    """Load the CSV files under ``input_dir`` as the ``restaurants`` table of a data folder, and return it.
+
+    The exports have no key, so each record is numbered as it is read. That takes no shuffle, and a retried task
+    reads the same lines in the same order and gives them the same numbers.
+    """
+
+    def numbered(records: DataFrame) -> DataFrame:
+        return records.select(F.monotonically_increasing_id().alias("record_id"), "*")
+
+    return load_exports(input_dir, Folder(spark, str(data_dir)), table_file("restaurants"), numbered)
 
 
 def restore_exports(data_dir: str, output: Folder) -> str:
@@ -44,20 +58,20 @@ def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_working_table(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
     """The loaded records with their date features, built under ``work_dir`` unless a finished build is there.
 
-    All state lies in files, so a new session or process picks up where an earlier one stopped.
+    All state lies in files, so a new session or process picks up where an earlier one stopped. The date features
+    are derived from the text dates while loading, and afresh from the parsed dates on every opening.
     """
 
     def build(attempt: Folder) -> None:
-        records = load_exports(restore_exports(data_dir, attempt), attempt)
-        attempt.write_table("dated_records", with_date_features(records))
+        load_exports(restore_exports(data_dir, attempt), attempt, "dated_records", with_date_features)
 
-    return with_date_features(Folder(spark, work_dir).build_once(build).read_table("dated_records"))
+    return with_date_features(Folder(spark, str(work_dir)).build_once(build).read_table("dated_records"))
 
 
 def reload_after_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the working table, reopen it in a session that knows only its folder, and sum it up by month opened."""
+    """Build the working table in one session, reopen it in another from its files alone, and sum it up by month."""
     work_dir = Folder.for_job(spark, "reload_after_restart", output_dir).path
-    open_working_table(spark, data_dir, work_dir)
-    restored = open_working_table(spark.newSession(), data_dir, work_dir)
+    open_working_table(separate_session(spark), data_dir, work_dir)
+    restored = open_working_table(spark, data_dir, work_dir)
     ages = F.min("days_open").alias("min_days_open"), F.max("days_open").alias("max_days_open")
     return mean_by(restored, ["open_year", "open_month"], "revenue", *ages)

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.learning.encoding import Encoder, index_usage
+from tillcast.operators.quality import is_usable
 from tillcast.operators.reshape import stack_dimensions
 from tillcast.operators.splits import holdout_split, random_folds, random_split, side_sizes, sides
 from tillcast.schema import DIMENSIONS, RESTAURANT_ROLES, SEED
+from tillcast.session import concurrently
 from tillcast.sources.folders import Folder
 from tillcast.sources.tables import read_restaurants, read_table
 
@@ -69,15 +71,21 @@ def one_hot_planned_restaurants(spark: SparkSession, data_dir: str) -> DataFrame
 def prepare_model_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the usable restaurants into labelled feature vectors, encoded as the training side dictates.
 
-    Writes the tables ``examples`` and ``slots``, and reports how many rows each side has and how many it lost.
+    Writes the name of every slot to ``slots``, and reports how many rows each side has and how many it lost.
     """
     split = holdout_split(read_restaurants(spark, data_dir), "record_id")
-    encoder = Encoder.learn(sides(split)[0], RESTAURANT_ROLES)
-    examples = encoder.examples(split, keep=["side"]).withColumn("features", vector_to_array(F.col("features")))
-
     output = Folder.for_job(spark, "prepare_model_inputs", output_dir)
-    examples = output.write_tables({"examples": lambda: examples, "slots": encoder.slots})["examples"]
-    given, usable = (side_sizes(rows).first().asDict() for rows in (split, examples))
-    skipped = {side: given[side] - usable[side] for side in given}
-    output.report("row_counts", {"given": given, "usable": usable, "skipped": skipped})
-    return examples
+
+    def learn_slots() -> Encoder:
+        train, _ = sides(split)
+        encoder = Encoder.learn(train, RESTAURANT_ROLES)
+        output.write_table("slots", encoder.slots())
+        return encoder
+
+    def report_rows() -> None:
+        parts = {"given": split, "skipped": split.where(~is_usable(RESTAURANT_ROLES))}
+        output.report("row_counts", {name: side_sizes(rows).first().asDict() for name, rows in parts.items()})
+
+    encoder, _ = concurrently(spark, [learn_slots, report_rows])
+    examples = encoder.vectorize(encoder.usable_inputs(split, keep=["record_id", "side", "revenue"]))
+    return examples.withColumn("features", vector_to_array(F.col("features")))

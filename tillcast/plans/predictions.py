@@ -1,7 +1,8 @@
 """Fitting revenue models, comparing them on held-out restaurants, and applying one to planned restaurants.
 
 Restaurants whose ``record_id`` is divisible by 5 are held out. Fitted models and their test predictions are kept
-in ``model_dir``, where later jobs on the same rows find them. Without one, they last for the Spark application.
+in ``model_dir``, where later jobs find them as long as the table's files and the model's settings are unchanged.
+Without a ``model_dir``, they are kept for the jobs of the same Spark application.
 """
 
 from collections.abc import Sequence
@@ -10,61 +11,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.learning.experiments import Experiment, Trial, best_trial, comparison
-from tillcast.learning.models import BOOSTED, COMPARED, FOREST, LINEAR, TREE, Recipe, saved_model
+from tillcast.learning.models import saved_model
+from tillcast.learning.recipes import STANDARD_LINEUP, Lineup
 from tillcast.operators.evaluation import fit_grid, residual_histogram, residual_stats, scorecard, with_residuals
 from tillcast.operators.lookups import attach
 from tillcast.operators.splits import holdout_split
 from tillcast.schema import RESTAURANT_ROLES
 from tillcast.sources.folders import Folder
-from tillcast.sources.tables import read_restaurants, read_table
+from tillcast.sources.tables import read_restaurants, read_table, table_version
 
 
 def holdout_experiment(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Experiment:
     """The experiment on the restaurants table that all modelling jobs share."""
+    restaurants = read_restaurants(spark, data_dir)
     store = Folder(spark, str(model_dir)) if model_dir else Folder.of_application(spark) / "models"
-    return Experiment(holdout_split(read_restaurants(spark, data_dir), "record_id"), store)
+    return Experiment(holdout_split(restaurants, "record_id"), store / f"holdout-{table_version(restaurants)}")
 
 
-def held_out_predictions(
-    spark: SparkSession, data_dir: str, recipe: Recipe, model_dir: str | None = None
-) -> DataFrame:
-    """Any recipe's prediction and residual for each usable held-out restaurant."""
-    predictions = holdout_experiment(spark, data_dir, model_dir).trial(recipe).predictions()
-    return with_residuals(predictions.select("record_id", "revenue", "prediction"), "revenue")
+def _held_out_errors(trial: Trial) -> DataFrame:
+    return with_residuals(trial.predictions().select("record_id", "revenue", "prediction"), "revenue")
 
 
-def linear_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def linear_predictions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, lineup: Lineup = STANDARD_LINEUP
+) -> DataFrame:
     """Predict held-out revenue with an elastic-net linear model, the baseline."""
-    return held_out_predictions(spark, data_dir, LINEAR, model_dir)
+    return _held_out_errors(holdout_experiment(spark, data_dir, model_dir).trial(lineup.linear))
 
 
-def tree_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def tree_predictions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, lineup: Lineup = STANDARD_LINEUP
+) -> DataFrame:
     """Predict held-out revenue with one decision tree."""
-    return held_out_predictions(spark, data_dir, TREE, model_dir)
+    return _held_out_errors(holdout_experiment(spark, data_dir, model_dir).trial(lineup.tree))
 
 
-def forest_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Predict held-out revenue with a random forest."""
-    return held_out_predictions(spark, data_dir, FOREST, model_dir)
+def forest_predictions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, lineup: Lineup = STANDARD_LINEUP
+) -> DataFrame:
+    """Predict held-out revenue by averaging the trees of a random forest."""
+    return _held_out_errors(holdout_experiment(spark, data_dir, model_dir).trial(lineup.forest))
 
 
-def boosted_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Predict held-out revenue with gradient-boosted trees."""
-    return held_out_predictions(spark, data_dir, BOOSTED, model_dir)
+def boosted_predictions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, lineup: Lineup = STANDARD_LINEUP
+) -> DataFrame:
+    """Predict held-out revenue with boosted trees, each of which corrects those before it."""
+    return _held_out_errors(holdout_experiment(spark, data_dir, model_dir).trial(lineup.boosted))
 
 
 def compare_models(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, recipes: Sequence[Recipe] = COMPARED
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, lineup: Lineup = STANDARD_LINEUP
 ) -> DataFrame:
     """Fit the four models on one split, give each one's held-out RMSE, MAE and R2, and mark the best."""
-    return comparison(holdout_experiment(spark, data_dir, model_dir).trials(recipes)).drop("mean_residual")
+    return comparison(holdout_experiment(spark, data_dir, model_dir).trials(lineup)).drop("mean_residual")
 
 
 def model_scorecard_text(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, recipes: Sequence[Recipe] = COMPARED
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, lineup: Lineup = STANDARD_LINEUP
 ) -> DataFrame:
     """Give the comparison of the four models as text with dollar amounts, ready for a report."""
-    return scorecard(comparison(holdout_experiment(spark, data_dir, model_dir).trials(recipes)), "model")
+    return scorecard(comparison(holdout_experiment(spark, data_dir, model_dir).trials(lineup)), "model")
 
 
 def write_diagnostics(trials: Sequence[Trial], output: Folder) -> DataFrame:
@@ -87,25 +94,31 @@ def best_model_diagnostics(
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
-    recipes: Sequence[Recipe] = COMPARED,
+    lineup: Lineup = STANDARD_LINEUP,
 ) -> DataFrame:
     """Count the held-out errors of the best model in 40 bins, beside their mean and spread.
 
     Also writes its actual against predicted revenue as a grid.
     """
-    trials = holdout_experiment(spark, data_dir, model_dir).trials(recipes)
+    trials = holdout_experiment(spark, data_dir, model_dir).trials(lineup)
     return write_diagnostics(trials, Folder.for_job(spark, "best_model_diagnostics", output_dir))
 
 
 def score_planned_restaurants(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = BOOSTED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    lineup: Lineup = STANDARD_LINEUP,
 ) -> DataFrame:
     """Predict the revenue of planned restaurants with boosted trees fitted on all existing ones.
 
-    The model is saved under ``model`` and applied as loaded from there; the result is written to ``predictions``.
-    A proposal with an invalid date or a gap in its measures stays in the result, unscored.
+    The model is applied as loaded from ``scoring_model`` under ``model_dir``, or else under ``output_dir``. Only the
+    first run with that folder fits it, so proposals scored at different times stay comparable. The result is
+    written to ``predictions``. A proposal with an invalid date or a gap in its measures stays in it, unscored.
     """
     output = Folder.for_job(spark, "score_planned_restaurants", output_dir)
-    model = saved_model(read_restaurants(spark, data_dir), recipe, RESTAURANT_ROLES, output / "model")
+    store = Folder(spark, str(model_dir)) if model_dir else output
+    model = saved_model(read_restaurants(spark, data_dir), lineup.boosted, RESTAURANT_ROLES, store / "scoring_model")
     planned = read_table(spark, data_dir, "planned_restaurants")
     return output.write_table("predictions", model.score(planned, keep=["plan_id", "city"]))

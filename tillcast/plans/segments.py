@@ -58,7 +58,7 @@ def cluster_feature_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_contrast(clusters.assign(scaler.with_points(restaurants)), MEASURES)
 
 
-def segment_map(members: DataFrame) -> DataFrame:
+def _map_cells(members: DataFrame) -> DataFrame:
     """Each segment's restaurants counted on one shared grid of the two principal components."""
     return (
         with_grid_cells(members, "pc1", "pc2")
@@ -88,7 +88,7 @@ def write_segments(restaurants: DataFrame, features: Sequence[str], output: Fold
         {
             "profile": lambda: clusters.profile(members, "revenue"),
             "components": lambda: components.table(output.spark, scaler.features),
-            "map": lambda: segment_map(members),
+            "map": lambda: _map_cells(members),
         }
     )
 
@@ -98,3 +98,10 @@ def segment_restaurants(spark: SparkSession, data_dir: str, output_dir: str | No
     restaurants = read_restaurants(spark, data_dir)
     output = Folder.for_job(spark, "segment_restaurants", output_dir)
     return write_segments(restaurants, _top_measures(restaurants), output)["members"]
+
+
+def segment_map_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count each segment's restaurants on a 40 by 40 map, which shows how well the segments stand apart."""
+    restaurants = read_restaurants(spark, data_dir)
+    output = Folder.for_job(spark, "segment_map_grid", output_dir)
+    return write_segments(restaurants, _top_measures(restaurants), output)["map"]

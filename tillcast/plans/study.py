@@ -6,22 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.learning.experiments import Experiment, Trial, Tuning, comparison
-from tillcast.learning.models import COMPARED, Recipe
-from tillcast.learning.tuning import DEPTH_SEARCH, Search
+from tillcast.learning.recipes import DEPTH_SEARCH, STANDARD_LINEUP, Lineup, Search
 from tillcast.operators.correlation import leading_features
 from tillcast.operators.evaluation import prediction_rollups, scorecard
 from tillcast.operators.lookups import attach
 from tillcast.operators.profiles import best_combination, league_tables
 from tillcast.operators.quality import quality_findings, row_faults
-from tillcast.operators.splits import random_split, side_sizes, with_content_keys
+from tillcast.operators.splits import random_split, side_sizes
 from tillcast.plans.exploration import write_exploration
 from tillcast.plans.influence import coefficients, leading_factors, slot_importances
-from tillcast.plans.ingest import restore_exports
+from tillcast.plans.ingest import import_restaurants, restore_exports
 from tillcast.plans.predictions import write_diagnostics
 from tillcast.plans.segments import SEGMENT_FEATURES, write_segments
 from tillcast.schema import DIMENSIONS, RESTAURANT_ROLES
 from tillcast.session import concurrently
-from tillcast.sources.exports import load_exports
 from tillcast.sources.folders import Folder
 
 
@@ -29,29 +27,26 @@ def run_study(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    recipes: Sequence[Recipe] = COMPARED,
+    lineup: Lineup = STANDARD_LINEUP,
     search: Search = DEPTH_SEARCH,
 ) -> DataFrame:
     """Load the CSV files under ``input_dir``, explore, segment and model them, and return the summary.
 
-    All models share one random 80/20 split. ``recipes`` are those of the linear model, the single tree, the forest
-    and the boosted trees, in that order. Under ``output_dir`` appear:
+    All models share one random 80/20 split. Under ``output_dir`` appear:
 
-    - ``load``: the typed records, the quarantined lines and the load report
-    - ``restaurants``: the records with their key and side
+    - ``data``: the restaurants table, on which any other job can be run, the quarantined lines and the load report
     - ``quality``, ``exploration`` and ``segments``: what the data looks like
     - ``models``: each fitted model with its test predictions
     - ``findings``: errors, importances, coefficients, and predicted and actual revenue by category
     - ``summary`` and ``scorecard``: one row per model, as figures and as text
     """
-    output = Folder.for_job(spark, "revenue_study", output_dir)
-    records = with_content_keys(load_exports(input_dir, output / "load"), "record_id")
-    restaurants = output.write_table("restaurants", random_split(records, "record_id"))
+    output = Folder(spark, str(output_dir))
+    restaurants = random_split(import_restaurants(spark, input_dir, (output / "data").path), "record_id")
 
     experiment = Experiment(restaurants, output / "models")
     trials, tuning, _ = concurrently(
         spark,
-        [lambda: experiment.trials(recipes), lambda: experiment.tune(search), lambda: _describe(restaurants, output)],
+        [lambda: experiment.trials(lineup), lambda: experiment.tune(search), lambda: _describe(restaurants, output)],
     )
     _write_findings(restaurants, trials, tuning, output / "findings")
 
@@ -60,10 +55,16 @@ def run_study(
     return output.write_tables(builders)["summary"]
 
 
-def revenue_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def revenue_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lineup: Lineup = STANDARD_LINEUP,
+    search: Search = DEPTH_SEARCH,
+) -> DataFrame:
     """Run the whole study on the archived exports: each model's errors, and the best-earning combination."""
     output = Folder.for_job(spark, "revenue_study", output_dir)
-    return run_study(spark, restore_exports(data_dir, output), output.path)
+    return run_study(spark, restore_exports(data_dir, output), output.path, lineup, search)
 
 
 def _describe(restaurants: DataFrame, output: Folder) -> None:

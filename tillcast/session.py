@@ -1,7 +1,8 @@
 """The Spark session: building one, reading the library's settings from it, and sharing it among threads."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import TypeVar
@@ -11,6 +12,9 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_OWN_PREFIX = "spark.tillcast."
+_CHOOSING_DIR = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -23,13 +27,19 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+# The largest lookup table that is broadcast.
 BROADCAST_BYTES = Setting("spark.tillcast.broadcastBytes", 32 * 1024 * 1024)
+# The most rows of one group that a single task sorts, joins or writes.
 TASK_ROWS = Setting("spark.tillcast.taskRows", 500_000)
+# The most sketches or matrices that are merged into one result.
+PARTIAL_RESULTS = Setting("spark.tillcast.partialResults", 10_000)
+# How many independent steps of a job run at once.
 CONCURRENT_JOBS = Setting("spark.tillcast.concurrentJobs", 10)
+# The longest feature vector that is handed to a model.
 MAX_SLOTS = Setting("spark.tillcast.maxSlots", 200_000)
 
 
-def build_session(app_name: str, master: str | None = None, settings: dict | None = None) -> SparkSession:
+def build_session(app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session suited to these jobs. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(
         map={
@@ -44,6 +54,15 @@ def build_session(app_name: str, master: str | None = None, settings: dict | Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster and with the same settings, but with a state of its own."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith(_OWN_PREFIX) or session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -51,19 +70,20 @@ def shared_dir(spark: SparkSession) -> str:
     unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tillcast-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    with _CHOOSING_DIR:
+        if context.getCheckpointDir() is None:
+            if not named and context.master.partition("[")[0] != "local":
+                raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tillcast-"))
+    return named or context.getCheckpointDir()
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run independent steps at once, so that their Spark jobs share the cluster, and return their results."""
+    """Run independent steps at once, so that their Spark jobs share the cluster, and return their results.
+
+    Once a step is found to have failed, those that have not begun are dropped.
+    """
+    in_callers_job_group = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(CONCURRENT_JOBS.of(spark)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in futures]
+        return list(pool.map(lambda step: step(), in_callers_job_group))

@@ -4,7 +4,7 @@ The functions share one shape, *lines*: a DataFrame with ``line_text``, ``is_hea
 where a line came from. Lines may come from a folder of files or from an archive table, at rest or streaming.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ from tillcast.functions.csv_lines import (
     raw_fields,
 )
 from tillcast.operators.reshape import name_columns, stack_columns
+from tillcast.operators.staging import pin
 from tillcast.schema import EXPORT_HEADER, RECORD_SCHEMA
-from tillcast.session import TASK_ROWS
+from tillcast.session import TASK_ROWS, concurrently
 from tillcast.sources.folders import Folder
 
 _HEADER_PATTERN = r"(?i)\A\x{FEFF}?" + ",".join(f'"?{name}"?' for name in EXPORT_HEADER) + r"\z"
@@ -34,11 +35,15 @@ def archived_lines(archive: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Lines from all files under a folder. A header is known by its text, so large files can be split."""
-    return spark.read.text(str(input_dir), recursiveFileLookup=True).select(
+    """Lines from all files under a folder. A header is known by its text, so large files can be split.
+
+    A line ends with LF or CRLF. A carriage return anywhere else is part of its field.
+    """
+    text = F.rtrim("value", F.lit("\r"))
+    return spark.read.text(str(input_dir), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("line_text"),
-        F.col("value").rlike(_HEADER_PATTERN).alias("is_header"),
+        text.alias("line_text"),
+        text.rlike(_HEADER_PATTERN).alias("is_header"),
     )
 
 
@@ -107,32 +112,37 @@ def skipped_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~_holds_data())
 
 
-def load_exports(input_dir: str, output: Folder) -> DataFrame:
-    """Load a folder of exports into the typed table ``records``, and return that table.
+def load_exports(
+    input_dir: str,
+    output: Folder,
+    table: str = "records",
+    extend: Callable[[DataFrame], DataFrame] = lambda records: records,
+) -> DataFrame:
+    """Load a folder of exports into a typed table and return it. ``extend`` may add columns on the way.
 
     Lines that do not fit go to ``quarantine`` and never stop the load. ``load_report.json`` accounts for every
     line, and ``schema.json`` lists the columns.
     """
     lines = read_lines(output.spark, input_dir)
-    tables = output.write_tables(
-        {
-            "records": lambda: accepted_records(lines),
-            "quarantine": lambda: rejected_lines(lines),
-        }
+    records, left_out = concurrently(
+        output.spark,
+        [lambda: output.write_table(table, extend(accepted_records(lines))), lambda: _set_aside(lines, output)],
     )
-    skipped = skipped_lines(lines).agg(F.count_if("is_header"), F.count_if(~F.col("is_header"))).first()
-    output.write_json("schema", dict(tables["records"].dtypes))
-    output.report(
-        "load_report",
-        {
-            "columns": len(RECORD_SCHEMA),
-            "loaded_rows": tables["records"].count(),
-            "rejected_lines": tables["quarantine"].count(),
-            "header_lines": skipped[0],
-            "empty_lines": skipped[1],
-        },
+    output.write_json("schema", dict(records.dtypes))
+    output.report("load_report", {"columns": len(records.columns), "loaded_rows": records.count(), **left_out})
+    return records
+
+
+def _set_aside(lines: DataFrame, output: Folder) -> dict[str, int]:
+    """Quarantine the rejected lines and count all that are not loaded, from one read of the files."""
+    left_out = pin(lines.where(~_is_accepted()))
+    output.write_table("quarantine", rejected_lines(left_out))
+    counts = left_out.agg(
+        F.count_if(_holds_data()).alias("rejected_lines"),
+        F.count_if("is_header").alias("header_lines"),
+        F.count_if(F.col("line_text") == "").alias("empty_lines"),
     )
-    return tables["records"]
+    return counts.first().asDict()
 
 
 def infer_column_types(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,25 +4,38 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.schema import TABLE_SCHEMAS
 
 
+def table_file(name: str) -> str:
+    """What a table is called within a data folder. It may be one file or a folder of files."""
+    return f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one of the tables that ``tillcast.schema`` declares."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{table_file(name)}")
 
 
 def read_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the table that most jobs work on."""
     return read_table(spark, data_dir, "restaurants")
 
 
+def table_version(table: DataFrame) -> str:
+    """For a table as read, a text that changes when a file is added, removed or rewritten. Reads no column."""
+    file_hash = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return table.where("_metadata.row_index = 0").agg(F.hex(F.bit_xor(file_hash))).first()[0] or "empty"
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read a table as a stream of its files, oldest first."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a single file only if it is named by a pattern, which serves a folder just as well.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{table_file(name)}}}")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

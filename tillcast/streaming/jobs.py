@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import finite
-from tillcast.learning.models import LINEAR, saved_model
+from tillcast.learning.models import saved_model
+from tillcast.learning.recipes import LINEAR
 from tillcast.operators.evaluation import error_metrics, with_residuals
 from tillcast.operators.profiles import category_profiles
 from tillcast.operators.reshape import union_all

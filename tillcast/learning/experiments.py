@@ -54,8 +54,9 @@ class Trial:
 
 @dataclass(frozen=True)
 class Tuning:
-    """The outcome of a search: every candidate's cross-validated error, and the winner refitted."""
+    """The outcome of a search: every candidate's error by fold and on average, and the winner refitted."""
 
+    fold_errors: DataFrame
     candidates: DataFrame
     winner: Trial
 
@@ -94,17 +95,21 @@ class Experiment:
         """Several trials side by side, on rows that are encoded once."""
         return concurrently(self._folder.spark, (partial(self.trial, recipe) for recipe in recipes))
 
-    def tune(self, search: Search) -> Tuning:
-        """Cross-validate on the training side alone, then refit the best candidate on all of it."""
+    def cross_validate(self, search: Search) -> DataFrame:
+        """Every candidate's RMSE on every fold of the training side. The test side takes no part."""
 
-        def cross_validate(attempt: Folder) -> None:
+        def measure(attempt: Folder) -> None:
             train, _ = sides(self._split)
-            errors = attempt.write_table("fold_errors", fold_errors(train, search, self._roles))
-            attempt.write_table("candidates", candidate_errors(errors))
+            attempt.write_table("fold_errors", fold_errors(train, search, self._roles))
+
+        return self._entry("search", search.identity()).build_once(measure).read_table("fold_errors")
 
-        candidates = self._entry("search", search.identity()).build_once(cross_validate).read_table("candidates")
+    def tune(self, search: Search) -> Tuning:
+        """Cross-validate, then refit the best candidate on the whole training side."""
+        errors = self.cross_validate(search)
+        candidates = candidate_errors(errors)
         best = candidates.where("is_best").first()
-        return Tuning(candidates, self.trial(search.candidate(best.max_depth, best.tree_count)))
+        return Tuning(errors, candidates, self.trial(search.candidate(best.max_depth, best.tree_count)))
 
     def _entry(self, title: str, identity: tuple) -> Folder:
         digest = hashlib.sha256(repr((identity, self._roles, __version__)).encode()).hexdigest()

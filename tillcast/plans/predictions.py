@@ -74,10 +74,14 @@ def model_scorecard_text(
     return scorecard(comparison(holdout_experiment(spark, data_dir, model_dir).trials(lineup)), "model")
 
 
+def _winner(trials: Sequence[Trial]) -> Trial:
+    """The best trial. Where none could be measured, none has predictions, and any yields the same empty tables."""
+    return best_trial(trials) or trials[0]
+
+
 def write_diagnostics(trials: Sequence[Trial], output: Folder) -> DataFrame:
     """Write ``residuals`` and ``actual_vs_predicted`` for the best of the trials, and return the former."""
-    # Where no trial could be measured, none has predictions and the tables are empty.
-    winner = best_trial(trials) or trials[0]
+    winner = _winner(trials)
     predictions = winner.predictions()
 
     def residuals() -> DataFrame:
@@ -104,6 +108,14 @@ def best_model_diagnostics(
     return write_diagnostics(trials, Folder.for_job(spark, "best_model_diagnostics", output_dir))
 
 
+def best_model_fit_grid(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, lineup: Lineup = STANDARD_LINEUP
+) -> DataFrame:
+    """Count the held-out restaurants on a 40 by 40 grid of actual revenue and the best model's prediction."""
+    trials = holdout_experiment(spark, data_dir, model_dir).trials(lineup)
+    return fit_grid(_winner(trials).predictions(), "revenue")
+
+
 def score_planned_restaurants(
     spark: SparkSession,
     data_dir: str,

@@ -88,6 +88,7 @@ def _write_findings(restaurants: DataFrame, trials: Sequence[Trial], tuning: Tun
             "slot_importances": lambda: slot_importances(forest),
             "coefficients": lambda: coefficients(linear),
             "tuning": tuning.summary,
+            "fold_errors": lambda: tuning.fold_errors,
             "predicted_revenue": lambda: prediction_rollups(tuning.winner.predictions(), "revenue", DIMENSIONS),
             "actual_revenue": lambda: league_tables(restaurants, "revenue", DIMENSIONS),
         }

@@ -40,6 +40,7 @@ STATEMENTS = {
     quality.unusable_records: quality_sql.UNUSABLE_RECORDS,
     distributions.revenue_moments: distributions_sql.REVENUE_MOMENTS,
     distributions.describe_numeric_columns: distributions_sql.COLUMN_DESCRIPTIONS,
+    distributions.feature_quartiles_approx: distributions_sql.FEATURE_QUARTILES,
     distributions.revenue_histogram: distributions_sql.REVENUE_HISTOGRAM,
     distributions.feature_histograms: distributions_sql.FEATURE_HISTOGRAMS,
     distributions.revenue_box_summaries: distributions_sql.BOX_SUMMARIES,
@@ -82,6 +83,7 @@ STATEMENTS = {
 SIZE_SENSITIVE = [
     ingest.load_restaurant_csv,
     ingest.infer_csv_schema,
+    distributions.feature_quartiles_approx,
     distributions.feature_histograms,
     distributions.revenue_box_summaries,
     distributions.city_revenue_outliers,

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.catalog import JOBS, accepts, purpose
+from tillcast.catalog import JOBS, Job, accepts, purpose
 from tillcast.plans.ingest import import_restaurants
 from tillcast.plans.quality import preview_restaurants
 from tillcast.plans.study import run_study
@@ -23,6 +23,12 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _job(name: str) -> Job:
+    if name not in JOBS:
+        raise argparse.ArgumentTypeError(f"there is no job {name!r}; see 'tillcast jobs'")
+    return JOBS[name]
+
+
 def _parser() -> argparse.ArgumentParser:
     on_spark = argparse.ArgumentParser(add_help=False)
     on_spark.add_argument("--master", help="where Spark runs, such as local[8]; leave out under spark-submit")
@@ -37,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("jobs", help="list the jobs")
 
     run = commands.add_parser("run", parents=[on_spark], help="run one job on a data folder")
-    run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'tillcast jobs'")
+    run.add_argument("job", type=_job, help="a name from 'tillcast jobs'")
     run.add_argument("data_dir", help="the folder with the Parquet tables")
     run.add_argument("--result", metavar="DIR", help="write the whole result there as Parquet")
     run.add_argument("--output-dir", metavar="DIR", help="where the job puts its further tables and reports")
@@ -57,11 +63,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _job_options(arguments: argparse.Namespace) -> dict[str, str]:
-    return {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name, None))}
+    return {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name))}
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    result = JOBS[arguments.job](spark, arguments.data_dir, **_job_options(arguments))
+    result = arguments.job(spark, arguments.data_dir, **_job_options(arguments))
     if not arguments.result:
         return result
     result.write.parquet(arguments.result)
@@ -84,9 +90,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         width = max(map(len, JOBS))
         print("\n".join(f"{name:{width}}  {purpose(job)}" for name, job in JOBS.items()))
         return
-    for option in _job_options(arguments):
-        if not accepts(JOBS[arguments.job], option):
-            parser.error(f"{arguments.job} takes no --{option.replace('_', '-')}")
+    if arguments.command == "run":
+        for option in _job_options(arguments):
+            if not accepts(arguments.job, option):
+                parser.error(f"{arguments.job.__name__} takes no --{option.replace('_', '-')}")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)

@@ -20,6 +20,7 @@ CSV_OPTIONS = {"quote": '"', "escape": '"'}
 VALUE_TYPES = ("int", "bigint", "double", "date", "string")
 
 _DIGITS_OF_ANY_INT = 9
+_SMALL_COUNTS = [str(count) for count in range(100)]
 
 # All quantifiers are possessive, so matching takes linear time and little stack on any line.
 _NUMBER = r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN)"
@@ -33,9 +34,10 @@ def _number_flags(schema: StructType) -> list[bool]:
 
 def fits_schema(line: Column | str, schema: StructType) -> Column:
     """Whether a line has exactly the schema's fields, with each number empty, NaN or a decimal number."""
-    first, *rest = (_NUMBER_FIELD if is_number else _ANY_FIELD for is_number in _number_flags(schema))
-    runs = "".join(f"(?:,{field}){{{len(list(run))}}}+" for field, run in groupby(rest))
-    return as_column(line).rlike(rf"\A{first}{runs}\z")
+    *others, last = (_NUMBER_FIELD if is_number else _ANY_FIELD for is_number in _number_flags(schema))
+    # Plain digits suit any column and fill most fields, so trying them first nearly halves the time.
+    runs = "".join(rf"(?>\d++,|{field},){{{len(list(run))}}}+" for field, run in groupby(others))
+    return as_column(line).rlike(rf"\A{runs}{last}\z")
 
 
 def raw_fields(line: Column | str) -> Column:
@@ -59,7 +61,7 @@ def _fits_bits(whole: Column, bits: int) -> Column:
 def narrowest_type(text: Column | str) -> Column:
     """The place in ``VALUE_TYPES`` of the first type that fits an untrimmed text value."""
     text = as_column(text)
-    # Comparing with the limits is far quicker than a cast that fails.
+    # Looking up the commonest values is far quicker than a pattern, and comparing with limits than a failing cast.
     whole = text.try_cast("decimal(38,0)")
     whole_number = (
         F.when((F.octet_length(text) <= _DIGITS_OF_ANY_INT) | _fits_bits(whole, 32), VALUE_TYPES.index("int"))
@@ -67,7 +69,8 @@ def narrowest_type(text: Column | str) -> Column:
         .otherwise(VALUE_TYPES.index("double"))
     )
     return (
-        F.when(text.rlike(r"\A[+-]?+\d++\z"), whole_number)
+        F.when(text.isin(_SMALL_COUNTS), VALUE_TYPES.index("int"))
+        .when(text.rlike(r"\A[+-]?+\d++\z"), whole_number)
         .when(text.rlike(rf"\A{_NUMBER}\z"), VALUE_TYPES.index("double"))
         .when(strict_date(text).isNotNull(), VALUE_TYPES.index("date"))
         .otherwise(VALUE_TYPES.index("string"))

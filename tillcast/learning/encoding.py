@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
-from itertools import accumulate
+from itertools import accumulate, starmap
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -172,6 +172,17 @@ class Encoder:
         assembled = VectorAssembler(inputCols=[*indicators, "_vector"], outputCol="features").transform(parts)
         return assembled.drop(*self._index_columns(), *codes, *indicators, "_numbers", "_vector")
 
+    def flatten(self, inputs: DataFrame) -> DataFrame:
+        """Like ``vectorize``, but ``features`` is a plain array with every slot written out, for any tool to read."""
+
+        def indicators(name: str, size: int) -> Column:
+            # Sliding a window over zeros, a one and zeros puts the one at the index, or outside for an unknown value.
+            zeros = F.array_repeat(F.lit(0.0), size)
+            return F.slice(F.concat(zeros, F.lit([1.0]), zeros), size + 1 - F.col(f"{name}_index"), size)
+
+        features = F.concat(*starmap(indicators, self.sizes.items()), "_numbers")
+        return inputs.withColumn("features", features).drop(*self._index_columns(), "_numbers")
+
     def _index_columns(self) -> list[str]:
         return [f"{name}_index" for name in self.sizes]
 

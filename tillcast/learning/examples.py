@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.learning.encoding import Encoder
 from tillcast.operators.splits import side_sizes, sides
 from tillcast.operators.staging import pin
 from tillcast.schema import Roles
+from tillcast.session import CONCURRENT_JOBS
 
 _MOST_ROWS_PER_TASK = 250_000
 
@@ -21,6 +22,16 @@ _ROWS_WORTH_A_TASK = 2_500
 _TASKS_FOR_SPLIT_SEARCH = 4
 
 
+def fits_at_once(spark: SparkSession, rows: int) -> int:
+    """How many fits on this many rows should run side by side.
+
+    Each fit caches its own copy of the rows. Small fits share the cores that one alone would leave idle; a fit that
+    fills the cluster has it, and its memory, to itself.
+    """
+    capacity = spark.sparkContext.defaultParallelism * _MOST_ROWS_PER_TASK
+    return max(1, min(CONCURRENT_JOBS.of(spark), capacity // max(rows, 1)))
+
+
 def in_fitting_order(frame: DataFrame, key: str, rows: int, concurrent_fits: int = 1) -> DataFrame:
     """A frame of about ``rows`` rows, spread by key over as many partitions as suits a fit, and sorted in each.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast import __version__
-from tillcast.learning.examples import Examples
+from tillcast.learning.examples import Examples, fits_at_once
 from tillcast.learning.models import FittedModel
 from tillcast.learning.recipes import Recipe, Search
 from tillcast.learning.tuning import candidate_errors, fold_errors
@@ -92,8 +92,10 @@ class Experiment:
         return trial
 
     def trials(self, recipes: Sequence[Recipe]) -> list[Trial]:
-        """Several trials side by side, on rows that are encoded once."""
-        return concurrently(self._folder.spark, (partial(self.trial, recipe) for recipe in recipes))
+        """Several trials on rows that are encoded once, side by side as far as the cluster has room."""
+        spark = self._folder.spark
+        room = fits_at_once(spark, self._split.count())
+        return concurrently(spark, (partial(self.trial, recipe) for recipe in recipes), room)
 
     def cross_validate(self, search: Search) -> DataFrame:
         """Every candidate's RMSE on every fold of the training side. The test side takes no part."""

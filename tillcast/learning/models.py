@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,9 @@ from tillcast.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
 
+# Fewer rows than this are all repeated alike. Otherwise a tree's random sample may be empty, and it predicts 0.
+_FEWEST_ROWS = 25
+
 
 @dataclass(frozen=True)
 class FittedModel:
@@ -39,6 +43,9 @@ class FittedModel:
             return cls(examples.encoder, None)
         is_linear = recipe.estimator is regression.LinearRegression
         train = _without_constants(examples.train) if is_linear else examples.train
+        if examples.train_rows < _FEWEST_ROWS:
+            copies = F.array_repeat(F.lit(0), math.ceil(_FEWEST_ROWS / examples.train_rows))
+            train = train.withColumn("_copy", F.explode(copies))
         estimator = recipe.estimator(labelCol=examples.encoder.roles.label, **recipe.settings)
         return cls(examples.encoder, estimator.fit(train))
 

@@ -2,12 +2,12 @@
 
 import math
 from functools import partial
-from itertools import chain, product
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.learning.examples import Examples
+from tillcast.learning.examples import Examples, fits_at_once
 from tillcast.learning.models import FittedModel
 from tillcast.learning.recipes import Search
 from tillcast.operators.ranking import rank_few
@@ -21,28 +21,31 @@ def fold_errors(train: DataFrame, search: Search, roles: Roles) -> DataFrame:
     """The RMSE of every candidate on every fold, with encodings and trees fitted without that fold.
 
     Boosting adds one tree at a time, so a smaller ensemble is the start of a larger one: one fit per fold and depth
-    gives the errors of all tree counts, where ``CrossValidator`` would fit and encode for each. The fits run side by
-    side. A fold without usable rows has a null error.
+    gives the errors of all tree counts, where ``CrossValidator`` would fit and encode for each. As many fits run side
+    by side as the cluster has room for. A fold without usable rows has a null error.
     """
     spark = train.sparkSession
     dealt = random_folds(train, roles.key, search.folds)
-    fits = list(product(search.depths, range(search.folds)))
-
-    def hold_out(fold: int) -> Examples:
-        return Examples.prepare(with_side(dealt, F.col("fold") == fold), roles, concurrent_fits=len(fits))
-
-    folds = concurrently(spark, (partial(hold_out, fold) for fold in range(search.folds)))
-
-    def measure(depth: int, fold: int) -> list[tuple]:
-        examples = folds[fold]
-        if not (examples.train_rows and examples.test_rows):
-            return [(depth, trees, fold, None) for trees in search.tree_counts]
-        model = FittedModel.fit(search.candidate(depth, max(search.tree_counts)), examples)
-        squared_errors = model.predictor.evaluateEachIteration(examples.test, "squared")
-        return [(depth, trees, fold, math.sqrt(squared_errors[trees - 1])) for trees in search.tree_counts]
-
-    rows = chain.from_iterable(concurrently(spark, (partial(measure, *fit) for fit in fits)))
-    return small_frame(spark, rows, "max_depth int, tree_count int, fold int, rmse double")
+    room = fits_at_once(spark, train.count())
+    depths_at_once = min(room, len(search.depths))
+    folds_at_once = min(room // depths_at_once, search.folds)
+
+    def validate(fold: int) -> list[tuple]:
+        examples = Examples.prepare(with_side(dealt, F.col("fold") == fold), roles, folds_at_once * depths_at_once)
+        fits = (partial(_errors_by_tree_count, examples, search, depth) for depth in search.depths)
+        by_depth = zip(search.depths, concurrently(spark, fits, depths_at_once))
+        return [(depth, trees, fold, rmse) for depth, errors in by_depth for trees, rmse in errors.items()]
+
+    by_fold = concurrently(spark, (partial(validate, fold) for fold in range(search.folds)), folds_at_once)
+    return small_frame(spark, chain(*by_fold), "max_depth int, tree_count int, fold int, rmse double")
+
+
+def _errors_by_tree_count(examples: Examples, search: Search, depth: int) -> dict[int, float | None]:
+    if not (examples.train_rows and examples.test_rows):
+        return dict.fromkeys(search.tree_counts)
+    model = FittedModel.fit(search.candidate(depth, max(search.tree_counts)), examples)
+    squared_errors = model.predictor.evaluateEachIteration(examples.test, "squared")
+    return {trees: math.sqrt(squared_errors[trees - 1]) for trees in search.tree_counts}
 
 
 def candidate_errors(errors: DataFrame) -> DataFrame:

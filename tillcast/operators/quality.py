@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import strict_date
-from tillcast.functions.hashing import row_hash
+from tillcast.functions.hashing import fingerprint, possible_gaps
 from tillcast.functions.numbers import all_finite, as_column, is_finite, pack
 from tillcast.operators.reshape import column_names, name_columns, stack_columns, union_all
 from tillcast.schema import Roles
 from tillcast.sources.tables import small_frame
 
+_WHOLE_TABLE = "*"
+
 
 def schema_profile(frame: DataFrame) -> DataFrame:
     """One row per column: its place from 1, its name, its type and whether it may hold nulls."""
@@ -45,36 +47,48 @@ def gap_counts(frame: DataFrame) -> DataFrame:
     return name_columns(counts, frame.columns, "column_name").select("column_name", *faults).fillna(0)
 
 
-def equal_row_sets(
-    frame: DataFrame, columns: Sequence[str], *figures: Column, show: Sequence[str] = ()
-) -> DataFrame:
-    """One row per set of rows equal in ``columns``: those of them to ``show``, its ``copies`` and any ``figures``.
+def duplicate_sets(frame: DataFrame, key: str, show: Sequence[str] = ()) -> DataFrame:
+    """One row per set of rows that differ in ``key`` alone: its first and last key, ``copies`` and columns to ``show``.
 
-    Rows are grouped by a 128-bit fingerprint, so the shuffle carries 16 bytes of a row in place of all its
-    columns. Among a trillion different rows, the chance that any two share one is about 1 in 10^15.
+    Rows are grouped by fingerprint, so the shuffle carries a few bytes of a row in place of all its columns.
     """
-    fingerprint = [row_hash(columns, seed).alias(f"_hash{seed}") for seed in (0, 1)]
-    sets = frame.groupBy(*fingerprint, *show).agg(F.count("*").alias("copies"), *figures)
-    return sets.drop("_hash0", "_hash1")
-
-
-def table_shape(frame: DataFrame) -> DataFrame:
-    """One row: the numbers of rows, columns, distinct rows and duplicate rows."""
-    rows, distinct_rows = F.coalesce(F.sum("copies"), F.lit(0)), F.count("*")
-    return equal_row_sets(frame, frame.columns).agg(
-        rows.alias("rows"),
-        F.lit(len(frame.columns)).cast("bigint").alias("columns"),
-        distinct_rows.alias("distinct_rows"),
-        (rows - distinct_rows).alias("duplicate_rows"),
+    ends = {f"first_{key}": F.min(key), f"last_{key}": F.max(key)}
+    return (
+        frame.groupBy(*fingerprint(frame.drop(key).schema), *show)
+        .agg(*(end.alias(name) for name, end in ends.items()), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .select(*ends, "copies", *show)
     )
 
 
 def quality_findings(frame: DataFrame) -> DataFrame:
-    """The table's shape (under column ``*``) and the columns with nulls or NaN, as measure and amount."""
-    shape = table_shape(frame).withColumn("column_name", F.lit("*"))
-    gaps = gap_counts(frame).selectExpr("column_name", "null_count AS missing", "nan_count AS nan")
-    shape, gaps = (part.unpivot("column_name", None, "measure", "amount") for part in (shape, gaps))
-    return union_all([shape, gaps.where("amount > 0")]).select("measure", "column_name", "amount")
+    """The table's shape (under column ``*``) and the columns with nulls or NaN, as measure and amount.
+
+    A fingerprint lists its row's gaps, so the one scan that finds the duplicates counts the gaps as well.
+    """
+    rows, sets = F.col("_rows"), F.col("_sets")
+    totals = (
+        frame.groupBy(*fingerprint(frame.schema))
+        .count()
+        .select("count", F.explode(F.array_append(F.split("_gaps", ","), _WHOLE_TABLE)).alias("mark"))
+        .groupBy("mark")
+        .agg(F.sum("count").alias("_rows"), F.count("*").alias("_sets"))
+    )
+    shape = [(_WHOLE_TABLE, name, _WHOLE_TABLE) for name in ("rows", "columns", "distinct_rows", "duplicate_rows")]
+    findings = small_frame(
+        frame.sparkSession, shape + possible_gaps(frame.schema), "mark string, measure string, column_name string"
+    )
+    amount = (
+        F.when(F.col("measure") == "columns", len(frame.columns))
+        .when(F.col("measure") == "distinct_rows", sets)
+        .when(F.col("measure") == "duplicate_rows", rows - sets)
+        .otherwise(rows)
+    )
+    return (
+        findings.join(F.broadcast(totals), "mark", "left")
+        .where(rows.isNotNull() | (F.col("mark") == _WHOLE_TABLE))
+        .select("measure", "column_name", F.coalesce(amount, F.lit(0)).alias("amount"))
+    )
 
 
 def is_usable(roles: Roles) -> Column:

@@ -1,6 +1,7 @@
 """Quartiles, box-plot figures and outliers, without ever gathering a group's values in one place."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.numbers import is_finite
 from tillcast.operators.lookups import attach
 from tillcast.operators.ranking import running_total
-from tillcast.operators.reshape import name_columns, stack_columns, stack_dimensions
-from tillcast.operators.staging import in_bounded_tasks
+from tillcast.operators.reshape import name_columns, stack_columns, stack_dimensions, union_all
+from tillcast.operators.staging import Staged, in_bounded_tasks, stage
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -21,8 +22,8 @@ RANK_ERROR = 0.0001
 # How far a box plot's fences lie beyond the quartiles, in interquartile ranges.
 FENCE_REACH = 1.5
 
-# Bands per factor of e. Each is about 0.4% wide, and all finite doubles together fill fewer than 364,000.
-_BAND_DENSITY = 256
+# Veltkamp's splitting with this factor rounds a double to nine significant bits, unless the product overflows.
+_SPLITTER, _LARGEST_SPLIT = 2.0**44 + 1, 1e290
 
 
 def sketched_quartiles(value: str, rank_error: float = RANK_ERROR) -> list[Column]:
@@ -33,27 +34,9 @@ def sketched_quartiles(value: str, rank_error: float = RANK_ERROR) -> list[Colum
 
 
 def approx_quartiles(frame: DataFrame, value: str, by: Sequence[str] = (), rank_error: float = RANK_ERROR) -> DataFrame:
-    """Per group, in one pass: the exact count and range, and sketched quartiles."""
-    return _sketch(in_bounded_tasks(frame), value, by, rank_error)
-
-
-def approx_column_quartiles(frame: DataFrame, columns: Sequence[str], rank_error: float = RANK_ERROR) -> DataFrame:
-    """``approx_quartiles`` of many columns, one row per ``feature``."""
-    figures = _sketch(stack_columns(in_bounded_tasks(frame), columns), "value", ["position"], rank_error)
-    return name_columns(figures, columns, "feature").fillna({"value_count": 0}).drop("position")
-
-
-def _sketch(frame: DataFrame, value: str, by: Sequence[str], rank_error: float) -> DataFrame:
-    return (
-        frame.where(is_finite(value))
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min(value).alias("min_value"),
-            *sketched_quartiles(value, rank_error),
-            F.max(value).alias("max_value"),
-        )
-    )
+    """Per group, in one pass: the exact count and sketched quartiles."""
+    groups = in_bounded_tasks(frame).where(is_finite(value)).groupBy(*by)
+    return groups.agg(F.count("*").alias("value_count"), *sketched_quartiles(value, rank_error))
 
 
 def exact_quartiles(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -63,18 +46,32 @@ def exact_quartiles(frame: DataFrame, value: str, by: Sequence[str]) -> DataFram
     which tells in which bands the quartiles lie. A second pass counts the distinct values of just those bands, and
     a distributed running total finds the ones at the wanted places.
     """
-    band = F.floor(_BAND_DENSITY * F.signum(value) * F.log1p(F.abs(value)))
-    values = frame.where(is_finite(value)).select(*by, value, band.alias("_band"))
-    candidates = (
-        attach(values, _quartile_bands(values, by), [*by, "_band"])
-        .groupBy(*by, "value_count", "_before_band", value)
-        .agg(F.count("*").alias("_copies"))
-    )
-    return (
-        running_total(candidates, "_copies", [value], [*by, "_before_band"], "_within_band")
+    bands = stage(_quartile_bands(frame, value, by))
+    groups = _candidates(bands, frame, value, by).groupBy(*by, "value_count")
+    return groups.agg(*(_interpolate(value, share).alias(name) for name, share in QUARTILES.items()))
+
+
+def column_quartiles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ``feature``: its count, its range, and the actual values at or just below its quartiles.
+
+    Works like ``exact_quartiles``, which on hundreds of columns is several times quicker than a sketch for each.
+    The first pass settles counts, ratings and flags, whose bands hold one value each, so the second reads only
+    the remaining columns.
+    """
+    by = ["position"]
+    bands = stage(_quartile_bands(stack_columns(frame, columns), "value", by))
+    unsettled = sorted({row.position for row in _mixed(bands).frame.select(*by).collect()}) or [0]
+    cells = stack_columns(frame, [columns[position] for position in unsettled])
+    figures = (
+        _candidates(bands, cells.withColumn("position", F.get(F.lit(unsettled), "position")), "value", by)
         .groupBy(*by, "value_count")
-        .agg(*(_interpolate(value, share).alias(name) for name, share in QUARTILES.items()))
+        .agg(
+            F.min("min_value").alias("min_value"),
+            *(_value_at("value", F.floor(_place(share))).alias(name) for name, share in QUARTILES.items()),
+            F.max("max_value").alias("max_value"),
+        )
     )
+    return name_columns(figures, columns, "feature").fillna({"value_count": 0}).drop("position")
 
 
 def _place(share: float) -> Column:
@@ -82,25 +79,64 @@ def _place(share: float) -> Column:
     return share * (F.col("value_count") - 1)
 
 
-def _quartile_bands(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's up to six bands with a value next to a quartile, and how many values precede each."""
-    before, size = F.col("_before_band"), F.col("count")
+def _banded(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """The finite values, each with its ``_band``. There are 256 from one power of two to the next, at any scale."""
+    clamped = F.greatest(F.least(value, F.lit(_LARGEST_SPLIT)), F.lit(-_LARGEST_SPLIT))
+    band = clamped * _SPLITTER - (clamped * _SPLITTER - clamped)
+    return frame.where(is_finite(value)).select(*by, value, band.alias("_band"))
+
+
+def _quartile_bands(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Each group's up to six bands with a value next to a quartile, beside the group's count and range.
+
+    A band holds the sorted values from place ``_start`` to before ``_end``, which range from ``_low`` to ``_high``.
+    """
     group = Window.partitionBy(*by)
-    near_quartile = ((_place(share) > before - 1) & (_place(share) < before + size) for share in QUARTILES.values())
+    end = F.sum("_size").over(group.orderBy("_band"))
+    is_near = ((_place(share) > F.col("_start") - 1) & (_place(share) < F.col("_end")) for share in QUARTILES.values())
     return (
-        values.groupBy(*by, "_band")
-        .count()
-        .withColumn("_before_band", F.sum(size).over(group.orderBy("_band")) - size)
-        .withColumn("value_count", F.sum(size).over(group))
-        .where(reduce(or_, near_quartile))
-        .drop("count")
+        _banded(frame, value, by)
+        .groupBy(*by, "_band")
+        .agg(F.count("*").alias("_size"), F.min(value).alias("_low"), F.max(value).alias("_high"))
+        .withColumns(
+            {
+                "_start": end - F.col("_size"),
+                "_end": end,
+                "value_count": F.sum("_size").over(group),
+                "min_value": F.min("_low").over(group),
+                "max_value": F.max("_high").over(group),
+            }
+        )
+        .where(reduce(or_, is_near))
+    )
+
+
+def _mixed(bands: Staged) -> Staged:
+    """The bands that hold more than one distinct value."""
+    return replace(bands, frame=bands.frame.where("_low < _high"))
+
+
+def _candidates(bands: Staged, frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """The distinct values in the bands, each with ``_end``: how many of its group's values are no greater."""
+    copies = (
+        attach(_banded(frame, value, by), _mixed(bands), [*by, "_band"])
+        .groupBy(*by, "value_count", "_start", value)
+        .agg(F.count("*").alias("_copies"))
+    )
+    inside = running_total(copies, "_copies", [value], [*by, "_start"], "_within_band")
+    return union_all(
+        [inside.withColumn("_end", F.expr("_start + _within_band")), bands.frame.withColumnRenamed("_high", value)]
     )
 
 
+def _value_at(value: str, place: Column) -> Column:
+    """Aggregate over candidates: the value at a whole place."""
+    return F.min(F.when(F.col("_end") > place, F.col(value)))
+
+
 def _interpolate(value: str, share: float) -> Column:
     place = _place(share)
-    values_so_far = F.col("_before_band") + F.col("_within_band")
-    below, above = (F.min(F.when(values_so_far > whole, F.col(value))) for whole in (F.floor(place), F.ceil(place)))
+    below, above = _value_at(value, F.floor(place)), _value_at(value, F.ceil(place))
     return below + (above - below) * (place - F.floor(place))
 
 

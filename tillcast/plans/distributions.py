@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.dates import DATE_FEATURES
 from tillcast.operators.binning import histogram
-from tillcast.operators.quantiles import approx_column_quartiles, approx_quartiles, box_summaries, outliers
+from tillcast.operators.quantiles import approx_quartiles, box_summaries, column_quartiles, outliers
 from tillcast.operators.reshape import column_names, stack_columns, stack_dimensions
 from tillcast.operators.summaries import describe_columns, moments, with_date_features
 from tillcast.schema import DIMENSIONS, MEASURES
@@ -24,18 +24,18 @@ def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of revenue in one pass, each within a ten-thousandth of the rows of its true rank."""
-    return approx_quartiles(read_restaurants(spark, data_dir), "revenue").drop("min_value", "max_value")
+    return approx_quartiles(read_restaurants(spark, data_dir), "revenue")
 
 
 def category_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of revenue for every city, brand and service type, in one pass."""
     stacked = stack_dimensions(read_restaurants(spark, data_dir), DIMENSIONS, ["revenue"])
-    return approx_quartiles(stacked, "revenue", ["dimension", "category"]).drop("min_value", "max_value")
+    return approx_quartiles(stacked, "revenue", ["dimension", "category"])
 
 
 def feature_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of every measure, beside its exact count and range."""
-    return approx_column_quartiles(read_restaurants(spark, data_dir), MEASURES)
+    """Give every measure's count, range and quartiles, each an actual value within one place of its true rank."""
+    return column_quartiles(read_restaurants(spark, data_dir), MEASURES)
 
 
 def revenue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

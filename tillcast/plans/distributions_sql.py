@@ -41,6 +41,17 @@ LEFT JOIN (SELECT * FROM cells WHERE isfinite(value)) USING (column_name)
 GROUP BY column_name
 """
 
+FEATURE_QUARTILES = f"""
+WITH {CELLS},
+lined_up AS (
+    SELECT feature, count(value) AS n, list(value ORDER BY value) AS sorted
+    FROM features LEFT JOIN cells USING (feature) GROUP BY feature
+)
+SELECT feature, n AS value_count, sorted[1] AS min_value, sorted[(n - 1) // 4 + 1] AS q1,
+       sorted[(n - 1) // 2 + 1] AS median, sorted[3 * (n - 1) // 4 + 1] AS q3, sorted[-1] AS max_value
+FROM lined_up
+"""
+
 REVENUE_HISTOGRAM = f"""
 WITH revenues AS (SELECT revenue FROM restaurants WHERE isfinite(revenue)),
 span AS (SELECT min(revenue) AS lo, max(revenue) AS hi FROM revenues HAVING count(*) > 0),

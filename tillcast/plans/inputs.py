@@ -1,6 +1,5 @@
 """Preparing for modelling: splits, folds, category numberings and feature vectors."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,5 +86,4 @@ def prepare_model_inputs(spark: SparkSession, data_dir: str, output_dir: str | N
         output.report("row_counts", {name: side_sizes(rows).first().asDict() for name, rows in parts.items()})
 
     encoder, _ = concurrently(spark, [learn_slots, report_rows])
-    examples = encoder.vectorize(encoder.usable_inputs(split, keep=["record_id", "side", "revenue"]))
-    return examples.withColumn("features", vector_to_array(F.col("features")))
+    return encoder.flatten(encoder.usable_inputs(split, keep=["record_id", "side", "revenue"]))

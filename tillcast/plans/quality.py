@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.quality import (
-    equal_row_sets,
+    duplicate_sets,
     gap_counts,
     is_usable,
     quality_findings,
@@ -12,7 +12,7 @@ from tillcast.operators.quality import (
     schema_profile,
 )
 from tillcast.operators.splits import holdout_split
-from tillcast.schema import DATA_COLUMNS, DIMENSIONS, MEASURES, RESTAURANT_ROLES
+from tillcast.schema import DIMENSIONS, MEASURES, RESTAURANT_ROLES
 from tillcast.sources.folders import Folder
 from tillcast.sources.tables import read_restaurants
 
@@ -49,14 +49,7 @@ def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that were received more than once, with their first and last receipt numbers."""
-    sets = equal_row_sets(
-        read_restaurants(spark, data_dir),
-        DATA_COLUMNS,
-        F.min("record_id").alias("first_record_id"),
-        F.max("record_id").alias("last_record_id"),
-        show=["city", "brand"],
-    )
-    return sets.where("copies > 1").select("first_record_id", "last_record_id", "copies", "city", "brand")
+    return duplicate_sets(read_restaurants(spark, data_dir), "record_id", show=["city", "brand"])
 
 
 def unusable_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -48,6 +48,8 @@ def build_session(app_name: str, master: str | None = None, settings: Mapping[st
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Recording a call site for every column expression dominates the planning of wide queries.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Few enough rows for a batch of 200 columns to stay in the processor's cache.
+            "spark.sql.parquet.columnarReaderBatchSize": "512",
             **(settings or {}),
         }
     )
@@ -79,11 +81,11 @@ def shared_dir(spark: SparkSession) -> str:
     return named or context.getCheckpointDir()
 
 
-def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run independent steps at once, so that their Spark jobs share the cluster, and return their results.
+def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int | None = None) -> list[Result]:
+    """Run independent steps side by side, so that their Spark jobs share the cluster, and return their results.
 
     Once a step is found to have failed, those that have not begun are dropped.
     """
     in_callers_job_group = [inheritable_thread_target(spark)(step) for step in steps]
-    with ThreadPoolExecutor(CONCURRENT_JOBS.of(spark)) as pool:
+    with ThreadPoolExecutor(at_once or CONCURRENT_JOBS.of(spark)) as pool:
         return list(pool.map(lambda step: step(), in_callers_job_group))

@@ -1,6 +1,3 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from tests import odd_tables
@@ -11,9 +8,6 @@ from tillcast.session import BROADCAST_BYTES, TASK_ROWS, build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    # Python workers import the package too, wherever the tests are started from.
-    paths = [str(Path(__file__).parents[1]), os.environ.get("PYTHONPATH")]
-    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     session = build_session("tillcast-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -29,6 +23,27 @@ def cramped_spark(spark):
     return session
 
 
+@pytest.fixture(params=["spark", "cramped_spark"])
+def either_spark(request):
+    """Runs a test once with the strategies for small tables and once with those for large ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory):
+    """Odd tables with enough restaurants to learn from."""
+    tables = {"restaurants": odd_tables.restaurants(count=1500), "planned_restaurants": odd_tables.planned_restaurants()}
+    return write_tables(tmp_path_factory.mktemp("learnable"), tables, files=3)
+
+
+@pytest.fixture(scope="session")
+def unusable_dir(tmp_path_factory):
+    """Odd tables in which every restaurant lacks a measure."""
+    restaurants = [row | {"x50": None} for row in odd_tables.restaurants(count=30)]
+    tables = {"restaurants": restaurants, "planned_restaurants": odd_tables.planned_restaurants()}
+    return write_tables(tmp_path_factory.mktemp("unusable"), tables)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables.all_tables(), files=3)

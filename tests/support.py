@@ -7,12 +7,22 @@ from pathlib import Path
 from uuid import uuid4
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from tillcast.learning.recipes import BOOSTED, FOREST, TREE, Lineup, Search
 from tillcast.schema import TABLE_SCHEMAS
 
+# Models that suit tables of a few hundred rows. ``test_accuracy`` covers the standard ones.
+SMALL_LINEUP = Lineup(
+    tree=TREE.with_settings(maxDepth=4),
+    forest=FOREST.with_settings(numTrees=12, maxDepth=5),
+    boosted=BOOSTED.with_settings(maxIter=5, maxDepth=3),
+)
+SMALL_SEARCH = Search(depths=(1, 3), tree_counts=(2, 4), folds=3)
+
 
 def supplied_tables(scale):
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -39,6 +49,22 @@ def run_sql(statement, data_dir):
         return connection.sql(statement).to_arrow_table()
 
 
+def read_pandas(data_dir, name="restaurants"):
+    return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pandas()
+
+
+def to_pandas(frame, *index):
+    """A result as a pandas frame, indexed and sorted by the given columns."""
+    return frame.toArrow().to_pandas().set_index(list(index)).sort_index()
+
+
+def errors_of(actual, predicted):
+    """RMSE, MAE and R2 by their definitions."""
+    residual = np.asarray(actual) - np.asarray(predicted)
+    squared = np.mean(residual**2)
+    return [math.sqrt(squared), np.mean(np.abs(residual)), 1 - squared / np.var(actual)]
+
+
 def read_json(path):
     return json.loads(Path(path).read_text())
 

@@ -32,7 +32,8 @@ def either_spark(request):
 @pytest.fixture(scope="session")
 def learnable_dir(tmp_path_factory):
     """Odd tables with enough restaurants to learn from."""
-    tables = {"restaurants": odd_tables.restaurants(count=1500), "planned_restaurants": odd_tables.planned_restaurants()}
+    restaurants = odd_tables.restaurants(count=1500)
+    tables = {"restaurants": restaurants, "planned_restaurants": odd_tables.planned_restaurants()}
     return write_tables(tmp_path_factory.mktemp("learnable"), tables, files=3)
 
 

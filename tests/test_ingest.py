@@ -38,6 +38,22 @@ def test_files_of_any_make_load_to_the_rows_they_were_written_from(spark, tmp_pa
     }
 
 
+def test_files_with_other_columns_are_refused(spark, tmp_path):
+    swapped = HEADER.replace("City,Brand", "Brand,City")
+    (tmp_path / "export.csv").write_text(f"{swapped}\n{odd_tables.csv_line(odd_tables.plain_restaurant(1))}")
+    with pytest.raises(ValueError, match="header"):
+        ingest.import_restaurants(spark, tmp_path / "export.csv", tmp_path / "data")
+
+
+def test_a_long_export_is_restored_as_headered_parts_in_order(cramped_spark, tmp_path):
+    lines = [f"line {number}" for number in range(40)]
+    data_dir = write_tables(tmp_path / "data", {"export_lines": odd_tables.archive({"long.csv": lines})[::-1]}, files=3)
+    ingest.restore_exports(data_dir, Folder(cramped_spark, str(tmp_path)))
+    parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("exports/**/part-*"))]
+    assert [part[0] for part in parts] == [HEADER] * 3
+    assert [line for part in parts for line in part[1:]] == lines
+
+
 def test_every_line_is_accounted_for(spark, odd_dir, tmp_path):
     ingest.load_restaurant_csv(spark, odd_dir, tmp_path)
     texts = {line["line_id"]: line["line_text"] for line in odd_tables.export_lines()}
@@ -84,7 +100,8 @@ def test_a_build_that_died_is_not_trusted(spark, tmp_path, monkeypatch):
         ingest.reload_after_restart(spark, data_dir, work_dir)
 
     write_tables(data_dir, {"export_lines": lines[50:]})
-    assert_matches_sql(ingest.reload_after_restart(spark, data_dir, work_dir), ingest_sql.RECORDS_BY_MONTH_OPENED, data_dir)
+    by_month = ingest.reload_after_restart(spark, data_dir, work_dir)
+    assert_matches_sql(by_month, ingest_sql.RECORDS_BY_MONTH_OPENED, data_dir)
 
 
 def test_complete_and_unusable_records_make_up_the_table(spark, odd_dir, tmp_path):

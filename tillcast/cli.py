@@ -84,6 +84,7 @@ def _run_study(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that ``argv``, or else the process's arguments, describe."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "jobs":

@@ -84,11 +84,13 @@ class Encoder:
         return cls(pin(_number_by_frequency(counts)), roles)
 
     def save(self, folder: Folder) -> None:
+        """Write the vocabulary and the columns' roles."""
         folder.write_table("vocabulary", self._vocabulary.frame)
         folder.write_json("roles", asdict(self.roles))
 
     @classmethod
     def load(cls, folder: Folder) -> Encoder:
+        """The encoder that ``save`` wrote."""
         saved = folder.read_json("roles")
         roles = Roles(**{role: tuple(value) if isinstance(value, list) else value for role, value in saved.items()})
         return cls(folder.read_table("vocabulary"), roles)

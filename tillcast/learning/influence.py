@@ -17,6 +17,7 @@ from tillcast.sources.tables import small_frame
 
 
 def direction(weight: str) -> Column:
+    """``+`` for a weight that raises the label, ``-`` for any other."""
     return F.when(F.col(weight) > 0, "+").otherwise("-")
 
 

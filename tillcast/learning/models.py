@@ -67,6 +67,7 @@ class FittedModel:
 
     @property
     def intercept(self) -> float | None:
+        """The constant term of a linear model; None for any other."""
         return getattr(self.predictor, "intercept", None)
 
     def weights(self) -> DataFrame:
@@ -81,6 +82,7 @@ class FittedModel:
         return slots.join(small_frame(slots.sparkSession, enumerate(values), "slot int, weight double"), "slot")
 
     def save(self, folder: Folder) -> None:
+        """Write all that scoring needs: the encoder, the MLlib model and its kind."""
         self.encoder.save(folder)
         if self.predictor is not None:
             self.predictor.write().session(folder.spark).save((folder / "predictor").path)
@@ -88,6 +90,7 @@ class FittedModel:
 
     @classmethod
     def load(cls, folder: Folder) -> FittedModel:
+        """The model that ``save`` wrote."""
         kind = folder.read_json("model")["class"]
         predictor = getattr(regression, kind).load((folder / "predictor").path) if kind else None
         return cls(Encoder.load(folder), predictor)

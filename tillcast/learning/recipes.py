@@ -20,6 +20,7 @@ class Recipe:
     settings: Mapping[str, float]
 
     def with_settings(self, **changes: float) -> Recipe:
+        """The same recipe with some of MLlib's parameters changed or added."""
         return replace(self, settings={**self.settings, **changes})
 
     def identity(self) -> tuple:
@@ -71,6 +72,7 @@ class Search:
     folds: int
 
     def candidate(self, depth: int, tree_count: int) -> Recipe:
+        """The recipe for one point of the grid."""
         return replace(BOOSTED.with_settings(maxDepth=depth, maxIter=tree_count), name="Cross-Validated GBT")
 
     def identity(self) -> tuple:

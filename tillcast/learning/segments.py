@@ -39,6 +39,7 @@ class Scaler:
 
     @classmethod
     def fit(cls, frame: DataFrame, features: Sequence[str]) -> Scaler:
+        """Learn every feature's mean and deviation in one pass."""
         described = describe_columns(frame.where(all_finite(pack(features))), features)
         by_name = {row.column_name: row for row in described.collect()}
         means = tuple(by_name[name].mean_value for name in features)
@@ -46,6 +47,7 @@ class Scaler:
         return cls(tuple(features), means, deviations, by_name[features[0]].value_count)
 
     def complete_rows(self, frame: DataFrame) -> DataFrame:
+        """The rows whose features are all finite."""
         return frame.where(all_finite(pack(self.features)))
 
     def scores(self) -> list[Column]:

@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import pack
 from tillcast.operators.summaries import mean_by, with_date_features
-from tillcast.schema import DIMENSIONS, MEASURES
+from tillcast.schema import DIMENSIONS, EXPORT_HEADER, MEASURES
 from tillcast.session import separate_session
-from tillcast.sources.exports import archived_lines, infer_column_types, load_exports, rejected_lines, restore_files
+from tillcast.sources.exports import (
+    archived_lines,
+    infer_column_types,
+    load_exports,
+    read_lines,
+    rejected_lines,
+    restore_files,
+)
 from tillcast.sources.folders import Folder
 from tillcast.sources.tables import read_table, table_file
 
@@ -22,6 +29,9 @@ def import_restaurants(spark: SparkSession, input_dir: str, data_dir: str) -> Da
     The exports have no key, so each record is numbered as it is read. That takes no shuffle, and a retried task
     reads the same lines in the same order and gives them the same numbers.
     """
+    if read_lines(spark, input_dir).where("is_header").isEmpty():
+        expected = ",".join([*EXPORT_HEADER[:6], "...", EXPORT_HEADER[-1]])
+        raise ValueError(f"No file under {input_dir} has the header {expected}.")
 
     def numbered(records: DataFrame) -> DataFrame:
         return records.select(F.monotonically_increasing_id().alias("record_id"), "*")

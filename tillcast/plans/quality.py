@@ -31,7 +31,7 @@ def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | No
     The receipt number is no data column and takes no part. Writes the columns' types to ``schema.json``.
     """
     records = read_restaurants(spark, data_dir).drop("record_id")
-    Folder.for_job(spark, "data_quality_report", output_dir).write_json("schema", dict(records.dtypes))
+    Folder.for_job(spark, "data_quality_report", output_dir).report("schema", dict(records.dtypes))
     return quality_findings(records)
 
 

@@ -24,6 +24,7 @@ class Setting:
     default: int
 
     def of(self, spark: SparkSession) -> int:
+        """The session's value, or else the default."""
         return int(spark.conf.get(self.key, str(self.default)))
 
 
@@ -38,21 +39,23 @@ CONCURRENT_JOBS = Setting("spark.tillcast.concurrentJobs", 10)
 # The longest feature vector that is handed to a model.
 MAX_SLOTS = Setting("spark.tillcast.maxSlots", 200_000)
 
+_SUITED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a call site for every column expression dominates the planning of wide queries.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Few enough rows for a batch of 200 columns to stay in the processor's cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Slices of a wide table, and jobs that begin alike, then share compiled code that has already warmed up.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session suited to these jobs. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            # Recording a call site for every column expression dominates the planning of wide queries.
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            # Few enough rows for a batch of 200 columns to stay in the processor's cache.
-            "spark.sql.parquet.columnarReaderBatchSize": "512",
-            **(settings or {}),
-        }
-    )
+    """Get a session suited to these jobs, which also run in any other. Leave ``master`` out under ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_SUITED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -81,7 +84,9 @@ def shared_dir(spark: SparkSession) -> str:
     return named or context.getCheckpointDir()
 
 
-def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int | None = None) -> list[Result]:
+def concurrently(
+    spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int | None = None
+) -> list[Result]:
     """Run independent steps side by side, so that their Spark jobs share the cluster, and return their results.
 
     Once a step is found to have failed, those that have not begun are dropped.

@@ -28,6 +28,9 @@ _HEADER_PATTERN = r"(?i)\A\x{FEFF}?" + ",".join(f'"?{name}"?' for name in EXPORT
 # The CSV reader needs a limit on the fields of a line, surplus ones included.
 _MOST_FIELDS = 1_000_000
 
+# Restored files come in enough parts to even out among the tasks, unless that would make them tiny.
+_PARTS_PER_CORE, _FEWEST_LINES_PER_PART = 8, 5_000
+
 
 def archived_lines(archive: DataFrame) -> DataFrame:
     """Lines from a table that holds each with its ``file_name`` and ``line_no``."""
@@ -50,25 +53,23 @@ def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 def restore_files(archive: DataFrame, target: Folder) -> str:
     """Write an archive table back out as CSV files, and return their folder.
 
-    A long export becomes several headered parts, so that no single task has to write all of it.
+    A long export becomes several headered parts, so that no task has to write much more than its share.
     """
-    headers = archive.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
-    header = headers.agg(F.min("line_text")).first()[0]
-    if header is None:
-        header = ",".join(EXPORT_HEADER)
+    spark, header, lines = target.spark, ",".join(EXPORT_HEADER), archive.count()
+    if not lines:
         target.write_text("header.csv", header)
-    part = F.floor(F.col("line_no") / TASK_ROWS.of(target.spark))
+    share = lines // (_PARTS_PER_CORE * spark.sparkContext.defaultParallelism)
+    lines_per_part = min(TASK_ROWS.of(spark), max(share, _FEWEST_LINES_PER_PART))
+
     in_file_order = Window.partitionBy("file_name", "part").orderBy("line_no", "line_id")
-    text = F.concat_ws(
-        "\n", F.when(F.col("opens_part"), header), F.when(~F.col("is_header"), F.col("line_text"))
-    )
+    needs_header = F.col("opens_part") & ~F.col("is_header")
     (
         archived_lines(archive)
-        .withColumn("part", part)
+        .withColumn("part", F.floor(F.col("line_no") / lines_per_part))
         .withColumn("opens_part", F.row_number().over(in_file_order) == 1)
         .where(F.col("opens_part") | ~F.col("is_header"))
         .sortWithinPartitions("file_name", "part", "line_no", "line_id")
-        .select("file_name", "part", text.alias("text"))
+        .select("file_name", "part", F.concat_ws("\n", F.when(needs_header, header), "line_text").alias("text"))
         .write.partitionBy("file_name", "part")
         .text((target / "files").path)
     )

@@ -42,6 +42,7 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def new_child(self, prefix: str) -> Folder:
+        """A subfolder whose name no other run will choose."""
         return self / f"{prefix}-{uuid4().hex[:12]}"
 
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
@@ -59,17 +60,21 @@ class Folder:
         return dict(zip(builders, concurrently(self.spark, (partial(write, name) for name in builders))))
 
     def read_table(self, name: str) -> DataFrame:
+        """A table that ``write_table`` wrote."""
         return self.spark.read.parquet((self / name).path)
 
     def write_text(self, file_name: str, text: str) -> None:
+        """Write a small UTF-8 file, without a Spark job."""
         file_system, path = (self / file_name)._resolve()
         with closing(file_system.create(path, False)) as stream:
             stream.write(text.encode())
 
     def write_json(self, name: str, content: Mapping) -> None:
+        """Write ``<name>.json``."""
         self.write_text(f"{name}.json", json.dumps(content, indent=1))
 
     def read_json(self, name: str) -> dict:
+        """What ``write_json`` wrote."""
         file_system, path = (self / f"{name}.json")._resolve()
         with closing(file_system.open(path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
@@ -80,10 +85,12 @@ class Folder:
         self.write_json(name, figures)
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         file_system, path = self._resolve()
         return file_system.exists(path)
 
     def mark_finished(self) -> None:
+        """Record that everything in this folder has been written."""
         self.write_text(_FINISHED, "")
 
     def last_finished_child(self) -> Folder | None:

@@ -50,6 +50,7 @@ _SUITED_SETTINGS = {
     # Slices of a wide table, and jobs that begin alike, then share compiled code that has already warmed up.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -13,7 +13,8 @@ from tillcast.schema import DIMENSIONS, RESTAURANT_ROLES
 from tillcast.sources.exports import accepted_records, archived_lines, rejected_lines, skipped_lines
 from tillcast.sources.folders import Folder
 from tillcast.sources.tables import read_restaurants, stream_table
-from tillcast.streaming.sinks import AppendTable, CurrentTable, catch_up, state_on_disk
+from tillcast.streaming.sinks import AppendTable, CurrentTable, catch_up
+from tillcast.streaming.state import once_each, state_on_disk
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,12 +71,10 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str |
     A forecast counts on its own day however late it comes, so there is no watermark and no id is ever forgotten.
     That state grows with the log and is therefore held on disk.
     """
-    forecasts = (
-        with_residuals(stream_table(spark, data_dir, "revenue_forecasts"), "revenue")
-        .select("forecast_id", "model_name", F.to_date("booked_at").alias("booked_day"), "revenue", "prediction")
-        .dropDuplicates(["forecast_id"])
+    deliveries = with_residuals(stream_table(spark, data_dir, "revenue_forecasts"), "revenue").select(
+        "forecast_id", "model_name", F.to_date("booked_at").alias("booked_day"), "revenue", "prediction"
     )
-    errors = error_metrics(forecasts, "revenue", ["model_name", "booked_day"]).drop("r2")
+    errors = error_metrics(once_each(deliveries, "forecast_id"), "revenue", ["model_name", "booked_day"]).drop("r2")
     table = CurrentTable(errors, Folder.for_job(spark, "stream_forecast_errors", output_dir), "daily_errors")
     with state_on_disk(spark):
         catch_up(table)

@@ -7,8 +7,9 @@ from tests.support import assert_same_rows, tuples
 from tillcast.sources.exports import accepted_records, rejected_lines
 from tillcast.sources.tables import small_frame
 
-TEXT_PIECES = ['"', '"', '""', ",", " ", "\t", "\r", "\\", "#", "'", "a", "é", "🍔", " ", "\x85", "null"]
-NUMBERS = ["", '""', "7", "-0.5", '"+3."', ".5e-3", "NaN", '"NaN"', "007"] * 4 + [" 7", "7 ", "-NaN", "1_0", '"7"7', "٧"]
+TEXT_PIECES = ['"', '"', '""', ",", " ", "\t", "\r", "\\", "#", "'", "a", "é", "🍔", chr(0x2028), "\x85", "null"]
+NUMBERS = ["", '""', "7", "-0.5", '"+3."', ".5e-3", "NaN", '"NaN"', "007"] * 4
+NUMBERS += [" 7", "7 ", "-NaN", "1_0", '"7"7', "٧"]
 
 
 def split_fields(line):

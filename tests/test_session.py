@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from tillcast.operators.staging import pin
-from tillcast.session import TASK_ROWS, concurrently, separate_session, shared_dir
+from tillcast.session import TASK_ROWS, concurrently, separate_session, shared_dir, size_shuffles
 from tillcast.sources.folders import Folder
 
 
@@ -64,5 +64,14 @@ def test_a_failing_step_fails_the_job(spark):
         concurrently(spark, [lambda: 1, lambda: 1 / 0])
 
 
+def test_shuffles_grow_with_the_input_unless_the_session_has_chosen(spark):
+    key, session = "spark.sql.shuffle.partitions", spark.newSession()
+    session.conf.unset(key)
+    size_shuffles(session, 2**40)
+    assert session.conf.get(key) == "4096"
+    size_shuffles(session, 0)
+    assert session.conf.get(key) == "4096"
+
+
 def test_a_separate_session_keeps_the_settings(cramped_spark):
     assert TASK_ROWS.of(separate_session(cramped_spark)) == TASK_ROWS.of(cramped_spark) != TASK_ROWS.default

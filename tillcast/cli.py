@@ -10,7 +10,8 @@ from tillcast.catalog import JOBS, Job, accepts, purpose
 from tillcast.plans.ingest import import_restaurants
 from tillcast.plans.quality import preview_restaurants
 from tillcast.plans.study import run_study
-from tillcast.session import build_session
+from tillcast.session import build_session, size_shuffles
+from tillcast.sources.folders import Folder
 
 _JOB_OPTIONS = ("output_dir", "model_dir")
 _SHOWN_CHARACTERS = 40
@@ -44,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[on_spark], help="run one job on a data folder")
     run.add_argument("job", type=_job, help="a name from 'tillcast jobs'")
-    run.add_argument("data_dir", help="the folder with the Parquet tables")
+    run.add_argument("input_dir", metavar="data_dir", help="the folder with the Parquet tables")
     run.add_argument("--result", metavar="DIR", help="write the whole result there as Parquet")
     run.add_argument("--output-dir", metavar="DIR", help="where the job puts its further tables and reports")
     run.add_argument("--model-dir", metavar="DIR", help="where fitted models are kept for later jobs")
@@ -67,7 +68,7 @@ def _job_options(arguments: argparse.Namespace) -> dict[str, str]:
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    result = arguments.job(spark, arguments.data_dir, **_job_options(arguments))
+    result = arguments.job(spark, arguments.input_dir, **_job_options(arguments))
     if not arguments.result:
         return result
     result.write.parquet(arguments.result)
@@ -100,4 +101,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillcast").setLevel(logging.INFO)
     settings = {"spark.driver.memory": arguments.memory, **dict(arguments.conf)}
     spark = build_session(f"tillcast {arguments.command}", arguments.master, settings)
+    size_shuffles(spark, Folder(spark, arguments.input_dir).size())
     arguments.action(spark, arguments).show(arguments.show, truncate=_SHOWN_CHARACTERS)

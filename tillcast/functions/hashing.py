@@ -1,43 +1,15 @@
-"""Row fingerprints and random draws that depend on a row's content alone, never on where it is stored."""
-
-from typing import NamedTuple
+"""Fingerprints and random draws that depend on a row's content alone, never on where it is stored."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
-
-from tillcast.functions.numbers import quoted
-
-
-class Gap(NamedTuple):
-    """One way in which a column can lack its value: ``missing`` or ``nan``. The ``mark`` is its short name."""
-
-    mark: str
-    kind: str
-    column_name: str
-
-
-def possible_gaps(schema: StructType) -> list[Gap]:
-    """Any column can be missing, and a floating-point one can be NaN."""
-    gaps = [("missing", field.name) for field in schema]
-    gaps += [("nan", field.name) for field in schema if isinstance(field.dataType, (DoubleType, FloatType))]
-    return [Gap(str(number), *gap) for number, gap in enumerate(gaps)]
 
 
-def fingerprint(schema: StructType) -> list[Column]:
-    """Three short columns that tell rows apart: 128 bits of hash, and ``_gaps``, the marks of the row's gaps.
+def fingerprint(*values: Column | str) -> list[Column]:
+    """128 bits of hash as two columns. Of a trillion different rows, any two share them with a chance of 1 in 10^15.
 
-    Spark's hash passes over nulls, so only the gaps tell ``(null, 1)`` from ``(1, null)``. Among a trillion
-    different rows, the chance that any two share a fingerprint is about 1 in 10^15.
+    Spark's hash passes over nulls, so this alone does not tell ``(null, 1)`` from ``(1, null)``.
     """
-    values = ", ".join(map(quoted, schema.names))
-    tests = {"missing": "isnull", "nan": "isnan"}
-    marks = (f"if({tests[gap.kind]}({quoted(gap.column_name)}), '{gap.mark}', NULL)" for gap in possible_gaps(schema))
-    return [
-        F.expr(f"xxhash64(0, {values}) AS _hash0"),
-        F.expr(f"xxhash64(1, {values}) AS _hash1"),
-        F.expr(f"concat_ws(',', {', '.join(marks)}) AS _gaps"),
-    ]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"_hash{seed}") for seed in (0, 1)]
 
 
 def uniform_draw(key: Column | str, seed: int, purpose: str) -> Column:

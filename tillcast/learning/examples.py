@@ -37,11 +37,13 @@ def in_fitting_order(frame: DataFrame, key: str, rows: int, concurrent_fits: int
 
     MLlib samples by position, so the fixed order makes a seeded fit independent of the input's files. Every pass
     sends a large block of statistics from every task, so tasks grow with the square root of the rows until the
-    cores are busy, and then only to limit their size.
+    cores are busy, and then only to limit their size, by whole waves so that no core idles at the end of a pass.
     """
     cores = math.ceil(frame.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
     worthwhile = max(_TASKS_FOR_SPLIT_SEARCH, math.ceil(math.sqrt(rows / _ROWS_WORTH_A_TASK)))
     tasks = max(min(cores, worthwhile), math.ceil(rows / _MOST_ROWS_PER_TASK))
+    if tasks > cores:
+        tasks = math.ceil(tasks / cores) * cores
     return frame.repartition(tasks, key).sortWithinPartitions(key)
 
 

@@ -50,6 +50,8 @@ def _errors_by_tree_count(examples: Examples, search: Search, depth: int) -> dic
 
 def candidate_errors(errors: DataFrame) -> DataFrame:
     """Each candidate's RMSE averaged over the folds. The lowest ``is_best``; ties go to the smaller model."""
-    averages = errors.groupBy("max_depth", "tree_count").agg(F.avg("rmse").alias("avg_rmse"))
+    # Decimals add up alike in any order, so candidates with the same fold errors tie on every run.
+    average = F.avg(F.col("rmse").try_cast("decimal(34,12)")).cast("double")
+    averages = errors.groupBy("max_depth", "tree_count").agg(average.alias("avg_rmse"))
     ranked = rank_few(averages, [F.asc_nulls_last("avg_rmse"), "max_depth", "tree_count"], [], "_rank")
     return ranked.withColumn("is_best", F.col("_rank") == 1).drop("_rank")

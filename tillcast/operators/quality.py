@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import strict_date
-from tillcast.functions.hashing import fingerprint, possible_gaps
-from tillcast.functions.numbers import all_finite, as_column, is_finite, pack
-from tillcast.operators.reshape import column_names, name_columns, stack_columns
+from tillcast.functions.hashing import fingerprint
+from tillcast.functions.numbers import all_finite, as_column, is_finite, pack, quoted
+from tillcast.operators.reshape import column_names, name_columns
 from tillcast.schema import Roles
 from tillcast.sources.tables import small_frame
 
-_WHOLE_TABLE = "*"
+# The kinds of gap, and the mark under which all rows are counted.
+_NULL, _NAN, _INFINITE, _WHOLE_TABLE = range(4)
 
 
 def schema_profile(frame: DataFrame) -> DataFrame:
@@ -25,36 +26,51 @@ def schema_profile(frame: DataFrame) -> DataFrame:
     return small_frame(frame.sparkSession, rows, schema)
 
 
+def _other_than_floats(frame: DataFrame) -> list[str]:
+    return [name for name, data_type in frame.dtypes if data_type not in ("double", "float")]
+
+
+def _with_gaps(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the columns as one array of numbers, ``_cells``, and ``_gaps``: the position and kind of each faulty cell.
+
+    A column that cannot hold NaN or infinity takes part as a number that is null where the column is. A loop over
+    the array is several times quicker than an expression for each column, and only faulty rows are searched.
+    """
+    others = _other_than_floats(frame)
+    cells = (f"nvl2({quoted(name)}, 0D, NULL)" if name in others else quoted(name) for name in columns)
+
+    def gap(cell: Column, position: Column) -> Column:
+        kind = F.when(F.isnull(cell), _NULL).when(F.isnan(cell), _NAN).otherwise(_INFINITE)
+        return F.when(~is_finite(cell), F.struct(position.alias("position"), kind.alias("kind")))
+
+    gaps = F.when(all_finite("_cells"), F.array()).otherwise(F.array_compact(F.transform("_cells", gap)))
+    return frame.withColumn("_cells", F.expr(f"array({', '.join(cells)})")).withColumn("_gaps", gaps)
+
+
 def gap_counts(frame: DataFrame) -> DataFrame:
     """For every column, the number of null, NaN and infinite values."""
-    # A column that cannot hold NaN or infinity takes part as a number that is null where the column is.
-    stand_ins = {
-        name: F.when(as_column(name).isNotNull(), 0.0)
-        for name, data_type in frame.dtypes
-        if data_type not in ("double", "float")
-    }
-    faults = {
-        "null_count": F.isnull("value"),
-        "nan_count": F.isnan("value"),
-        "infinite_count": F.isnotnull("value") & ~F.isnan("value"),
-    }
+    kinds = {"null_count": _NULL, "nan_count": _NAN, "infinite_count": _INFINITE}
     counts = (
-        stack_columns(frame.withColumns(stand_ins), frame.columns)
-        .where(~is_finite("value"))
+        _with_gaps(frame, frame.columns)
+        .select(F.inline_outer("_gaps"))
         .groupBy("position")
-        .agg(*(F.count_if(fault).alias(name) for name, fault in faults.items()))
+        .agg(*(F.count_if(F.col("kind") == kind).alias(name) for name, kind in kinds.items()))
     )
-    return name_columns(counts, frame.columns, "column_name").select("column_name", *faults).fillna(0)
+    return name_columns(counts, frame.columns, "column_name").select("column_name", *kinds).fillna(0)
 
 
-def duplicate_sets(frame: DataFrame, key: str, show: Sequence[str] = ()) -> DataFrame:
-    """One row per set of rows that differ in ``key`` alone: its first and last key, ``copies`` and columns to ``show``.
+def _equal_rows(frame: DataFrame, ignored: Sequence[str] = (), show: Sequence[str] = ()) -> GroupedData:
+    """The sets of equal rows. They are grouped by fingerprint, so a few bytes are shuffled in place of a row."""
+    compared = frame.drop(*ignored)
+    hashes = fingerprint("_cells", *map(as_column, _other_than_floats(compared)))
+    return _with_gaps(frame, compared.columns).groupBy(*hashes, "_gaps", *show)
 
-    Rows are grouped by fingerprint, so the shuffle carries a few bytes of a row in place of all its columns.
-    """
+
+def duplicate_sets(frame: DataFrame, key: str, show: Sequence[str] = ()) -> DataFrame:
+    """One row per set of rows that differ in ``key`` alone: first and last key, ``copies`` and columns to ``show``."""
     ends = {f"first_{key}": F.min(key), f"last_{key}": F.max(key)}
     return (
-        frame.groupBy(*fingerprint(frame.drop(key).schema), *show)
+        _equal_rows(frame, [key], show)
         .agg(*(end.alias(name) for name, end in ends.items()), F.count("*").alias("copies"))
         .where("copies > 1")
         .select(*ends, "copies", *show)
@@ -64,20 +80,20 @@ def duplicate_sets(frame: DataFrame, key: str, show: Sequence[str] = ()) -> Data
 def quality_findings(frame: DataFrame) -> DataFrame:
     """The table's shape (under column ``*``) and the columns with nulls or NaN, as measure and amount.
 
-    A fingerprint lists its row's gaps, so the one scan that finds the duplicates counts the gaps as well.
+    Each set of equal rows counts once for the whole table and once for each of its gaps, so one scan serves both.
     """
     rows, sets = F.col("_rows"), F.col("_sets")
+    whole_table = F.expr(f"named_struct('position', 0, 'kind', {_WHOLE_TABLE})")
     totals = (
-        frame.groupBy(*fingerprint(frame.schema))
+        _equal_rows(frame)
         .count()
-        .select("count", F.explode(F.array_append(F.split("_gaps", ","), _WHOLE_TABLE)).alias("mark"))
-        .groupBy("mark")
+        .select("count", F.inline(F.array_append("_gaps", whole_table)))
+        .groupBy("position", "kind")
         .agg(F.sum("count").alias("_rows"), F.count("*").alias("_sets"))
     )
-    shape = [(_WHOLE_TABLE, name, _WHOLE_TABLE) for name in ("rows", "columns", "distinct_rows", "duplicate_rows")]
-    findings = small_frame(
-        frame.sparkSession, shape + possible_gaps(frame.schema), "mark string, measure string, column_name string"
-    )
+    possible = [(0, _WHOLE_TABLE, measure, "*") for measure in ("rows", "columns", "distinct_rows", "duplicate_rows")]
+    for position, name in enumerate(frame.columns):
+        possible += [(position, _NULL, "missing", name), (position, _NAN, "nan", name)]
     amount = (
         F.when(F.col("measure") == "columns", len(frame.columns))
         .when(F.col("measure") == "distinct_rows", sets)
@@ -85,8 +101,9 @@ def quality_findings(frame: DataFrame) -> DataFrame:
         .otherwise(rows)
     )
     return (
-        findings.join(F.broadcast(totals), "mark", "left")
-        .where(rows.isNotNull() | (F.col("mark") == _WHOLE_TABLE))
+        small_frame(frame.sparkSession, possible, "position int, kind int, measure string, column_name string")
+        .join(F.broadcast(totals), ["position", "kind"], "left")
+        .where(rows.isNotNull() | (F.col("kind") == _WHOLE_TABLE))
         .select("measure", "column_name", F.coalesce(amount, F.lit(0)).alias("amount"))
     )
 

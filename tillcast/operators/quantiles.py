@@ -90,6 +90,7 @@ def _quartile_bands(frame: DataFrame, value: str, by: Sequence[str]) -> DataFram
     """Each group's up to six bands with a value next to a quartile, beside the group's count and range.
 
     A band holds the sorted values from place ``_start`` to before ``_end``, which range from ``_low`` to ``_high``.
+    The window sees bands, not rows: a few thousand as a rule, and about a million if every double occurs.
     """
     group = Window.partitionBy(*by)
     end = F.sum("_size").over(group.orderBy("_band"))

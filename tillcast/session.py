@@ -15,6 +15,11 @@ Result = TypeVar("Result")
 _OWN_PREFIX = "spark.tillcast."
 _CHOOSING_DIR = threading.Lock()
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 256 * 1024 * 1024
+# Beyond this, keeping track of a shuffle's blocks costs more than letting its tasks spill.
+_MOST_PARTITIONS = 32_000
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -60,6 +65,13 @@ def build_session(app_name: str, master: str | None = None, settings: Mapping[st
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Give a session that has not chosen its shuffle partitions enough of them for an input of this size."""
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))
+
+
 def separate_session(spark: SparkSession) -> SparkSession:
     """A session on the same cluster and with the same settings, but with a state of its own."""
     session = spark.newSession()

@@ -89,6 +89,11 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path; 0 if there is no such path."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength() if self.exists() else 0
+
     def mark_finished(self) -> None:
         """Record that everything in this folder has been written."""
         self.write_text(_FINISHED, "")

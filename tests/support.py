@@ -104,6 +104,8 @@ def _agree(left, right):
 def assert_same_rows(actual, expected):
     """The same rows in any order, with numbers equal up to floating-point error."""
     assert len(actual) == len(expected)
+    if sorted(map(repr, actual)) == sorted(map(repr, expected)):
+        return
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert _agree(got, wanted), f"{got} is not {wanted}"
 

@@ -37,6 +37,8 @@ def _parser() -> argparse.ArgumentParser:
     on_spark.add_argument(
         "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
+    on_spark.add_argument("--log-level", default="ERROR", metavar="LEVEL", help="of Spark's own messages (ERROR)")
+    on_spark.add_argument("--order-by", nargs="+", metavar="COLUMN", help="print the rows that come first by these")
     on_spark.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print (20)")
 
     parser = argparse.ArgumentParser(prog="tillcast", description="Revenue analysis and forecasting on Spark.")
@@ -101,5 +103,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillcast").setLevel(logging.INFO)
     settings = {"spark.driver.memory": arguments.memory, **dict(arguments.conf)}
     spark = build_session(f"tillcast {arguments.command}", arguments.master, settings)
+    spark.sparkContext.setLogLevel(arguments.log_level)
     size_shuffles(spark, Folder(spark, arguments.input_dir).size())
-    arguments.action(spark, arguments).show(arguments.show, truncate=_SHOWN_CHARACTERS)
+
+    result = arguments.action(spark, arguments)
+    shown = result.orderBy(arguments.order_by) if arguments.order_by else result
+    shown.show(arguments.show, truncate=_SHOWN_CHARACTERS)

@@ -61,14 +61,17 @@ FROM figures JOIN features USING (feature) WHERE correlation IS NOT NULL
 QUALIFY feature_rank <= 20
 """
 
+# Values are measured from their least, which keeps the digits of a feature that varies little around a large level.
 SINGLE_FEATURE_FITS = f"""
 WITH {CELLS},
-train AS (SELECT * FROM cells WHERE isfinite(revenue) AND record_id % 5 <> 0),
+train AS (
+    SELECT *, value - min(value) OVER (PARTITION BY feature) AS rise
+    FROM cells WHERE isfinite(revenue) AND record_id % 5 <> 0
+),
 test AS (SELECT * FROM cells WHERE isfinite(revenue) AND record_id % 5 = 0),
 lines AS (
-    SELECT feature, count(value) AS train_rows,
-           CASE WHEN min(value) < max(value) THEN regr_slope(revenue, value) END AS slope,
-           CASE WHEN min(value) < max(value) THEN regr_intercept(revenue, value) END AS intercept
+    SELECT feature, count(value) AS train_rows, CASE WHEN max(rise) > 0 THEN regr_slope(revenue, rise) END AS slope,
+           avg(revenue) - slope * avg(value) AS intercept
     FROM features LEFT JOIN train USING (feature) GROUP BY feature
 ),
 errors AS (SELECT *, revenue - intercept - slope * value AS miss FROM lines LEFT JOIN test USING (feature))

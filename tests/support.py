@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from tillcast.learning.recipes import BOOSTED, FOREST, TREE, Lineup, Search
@@ -25,6 +26,8 @@ SMALL_SEARCH = Search(depths=(1, 3), tree_counts=(2, 4), folds=3)
 
 
 def supplied_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -42,10 +45,8 @@ def write_tables(data_dir, tables, files=1):
 def run_sql(statement, data_dir):
     """The result of a DuckDB statement over a folder's tables, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

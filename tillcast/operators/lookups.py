@@ -26,7 +26,7 @@ def attach(rows: DataFrame, lookup: DataFrame | Staged, keys: Sequence[str], how
     if rows.isStreaming:
         # A stream's keys cannot be counted beforehand, but its source limits the size of each batch.
         return rows.join(lookup.frame.hint("merge"), list(keys), how)
-    return _salted_join(rows, lookup.frame, keys, how)
+    return salted_join(rows, lookup.frame, keys, how)
 
 
 def _attach_single_row(rows: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -36,11 +36,20 @@ def _attach_single_row(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_count: str | None = None
+) -> DataFrame:
+    """Join by shuffle, spreading the rows of each frequent key over as many tasks as they fill.
+
+    ``key_count`` names a column of ``lookup`` that says how many rows have its key, which saves counting them.
+    """
     key_hash = F.xxhash64(*keys)
+    if key_count:
+        counts = lookup.select(key_hash.alias("_key"), F.col(key_count).alias("count"))
+    else:
+        counts = rows.groupBy(key_hash.alias("_key")).count()
     hot_keys = pin(
-        rows.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / TASK_ROWS.of(rows.sparkSession)).cast("int").alias("_ways"))
+        counts.select("_key", F.ceil(F.col("count") / TASK_ROWS.of(rows.sparkSession)).cast("int").alias("_ways"))
         .where(F.col("_ways") > 1)
         .orderBy(F.desc("_ways"), "_key")
         .limit(_HOT_KEYS)

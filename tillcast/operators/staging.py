@@ -3,12 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tillcast.functions.numbers import quoted
 from tillcast.session import PARTIAL_RESULTS, shared_dir
 
 _BYTES_PER_FIELD = 16
+# A nested value takes no more memory than this for each character of its printed form.
+_BYTES_PER_NESTED_CHARACTER = 8
 
 
 @dataclass(frozen=True)
@@ -26,12 +28,19 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _varying_bytes(field: StructField) -> str | None:
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return f"octet_length({quoted(field.name)})"
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        return f"{_BYTES_PER_NESTED_CHARACTER}L * octet_length(CAST({quoted(field.name)} AS STRING))"
+    return None
+
+
 def measure(stored: DataFrame) -> Staged:
-    """Size up a stored frame of numbers and text."""
-    texts = [quoted(field.name) for field in stored.schema if isinstance(field.dataType, StringType)]
-    lengths = (f"coalesce(sum(octet_length({name})), 0)" for name in texts)
-    rows, *text_bytes = stored.selectExpr("count(*)", *lengths).first()
-    return Staged(stored, rows, rows * len(stored.schema) * _BYTES_PER_FIELD + sum(text_bytes))
+    """Size up a stored frame."""
+    lengths = (f"coalesce(sum({length}), 0)" for length in map(_varying_bytes, stored.schema) if length)
+    rows, *varying_bytes = stored.selectExpr("count(*)", *lengths).first()
+    return Staged(stored, rows, rows * len(stored.schema) * _BYTES_PER_FIELD + sum(varying_bytes))
 
 
 def stage(frame: DataFrame) -> Staged:

@@ -71,11 +71,11 @@ def test_a_very_long_word_does_not_underflow():
     assert Lattice(VOCABULARY, Texts.of(pa.array([b"a" * length]))).log_likelihoods() == pytest.approx([by_binet])
 
 
-@pytest.mark.parametrize("frequent_words", [0, 30, 250_000])
-def test_scores_equal_brute_force_however_many_words_are_looked_up_locally(spark, frequent_words):
+@pytest.mark.parametrize("frequent_bytes", [0, 1000, 10**6])
+def test_scores_equal_brute_force_however_many_words_are_looked_up_locally(spark, frequent_bytes):
     texts = [*ODD_TEXTS, "x" * 100, "x" * 100, *(prose(n, 60) for n in range(20))]
     scored = score_likelihood(
-        documents(spark, texts), VOCABULARY, F.col("doc_id") % 3 > 0, passes=0, frequent_words=frequent_words
+        documents(spark, texts), VOCABULARY, F.col("doc_id") % 3 > 0, passes=0, frequent_bytes=frequent_bytes
     )
     rows = in_id_order(scored)
     assert_baseline(rows, texts, [text for n, text in enumerate(texts) if n % 3])
@@ -87,7 +87,7 @@ def test_scores_equal_brute_force_however_many_words_are_looked_up_locally(spark
 def test_repeated_rows_count_in_training_and_are_not_scored_twice(spark):
     texts = ["rare and common", "common"]
     docs = documents(spark, texts)
-    rows = in_id_order(score_likelihood(docs.union(docs), VOCABULARY, F.lit(True), frequent_words=2))
+    rows = in_id_order(score_likelihood(docs.union(docs), VOCABULARY, F.lit(True), frequent_bytes=64))
     assert_baseline(rows, [text for text in texts for _ in range(2)], texts * 2)
 
 

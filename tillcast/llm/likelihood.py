@@ -26,8 +26,9 @@ from tillcast.operators.staging import pin
 _END = ""
 # The vocabulary's own scores weigh as much as this many pieces of training text.
 _PRIOR_MASS = 10_000.0
-# Bounds the table of frequent words in bytes as well as in rows.
-_LONGEST_FREQUENT_WORD = 64
+# What a word takes in the table of frequent ones beside its own bytes, and how finely that table's cut is chosen.
+_BYTES_PER_ENTRY = 28
+_USE_LEVEL_RATIO = 1.1
 # A lattice takes a few hundred bytes for each byte of its words.
 _LATTICE_BYTES = PORTION_BYTES // 16
 
@@ -96,6 +97,16 @@ def _word_figures(lexicon: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def _most_used(lexicon: DataFrame, budget: int) -> DataFrame:
+    """The words with the most uses, as many as fit so many bytes. A histogram finds the cut, so nothing is sorted."""
+    level = F.floor(F.log(_USE_LEVEL_RATIO, "uses"))
+    sizes = lexicon.groupBy(level).agg(F.sum(F.octet_length("word") + _BYTES_PER_ENTRY)).collect()
+    for too_rare, size in sorted(sizes, reverse=True):
+        if (budget := budget - size) < 0:
+            return lexicon.where(level > too_rare)
+    return lexicon
+
+
 def _document_figures(texts: DataFrame, frequent: pa.Table, all_words: DataFrame) -> DataFrame:
     """For each distinct ``row``, the number of its tokens and the sums of their figures."""
 
@@ -129,7 +140,7 @@ def score_likelihood(
     key: str = "doc_id",
     text: str = "text",
     passes: int = 2,
-    frequent_words: int = 250_000,
+    frequent_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Add the log10 probability of every whole text, learning from all documents for which ``is_training`` is true.
 
@@ -141,8 +152,8 @@ def score_likelihood(
     - ``n_tokens``, ``n_known`` and ``train_tokens``: the text's tokens, those of them seen in training, and all tokens
       of the training rows.
 
-    A null text is empty, and so one token long. Repeated rows all count in training and get equal scores. The number of
-    ``frequent_words`` that are looked up without a shuffle changes no result.
+    A null text is empty, and so one token long. Repeated rows all count in training and get equal scores.
+    ``frequent_bytes`` bounds the table of words that are looked up without a shuffle, and changes no result.
     """
     texts = docs.select(
         row_key(key, text).alias("row"),
@@ -158,8 +169,7 @@ def score_likelihood(
     train_tokens, distinct = lexicon.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
     vocabulary = adapt_vocabulary(vocabulary, lexicon, passes)
 
-    short_words = lexicon.where((F.octet_length("word") <= _LONGEST_FREQUENT_WORD) & (F.col("uses") > 1))
-    frequent = _word_figures(short_words.orderBy(F.desc("uses"), "word").limit(frequent_words), vocabulary).toArrow()
+    frequent = _word_figures(_most_used(lexicon, frequent_bytes), vocabulary).toArrow().combine_chunks()
     figures = _document_figures(texts.drop("is_training"), frequent, _word_figures(lexicon, vocabulary))
     return unpacked(
         packed(docs, row=row_key(key, text)).join(figures, "row"),

@@ -208,7 +208,7 @@ def mark_contamination(
 
     counts = _corpus_counts(texts, HashFilter.of(shingles, "token"), lengths)
     prefixes = stage(_prefixes(shingles.frame, counts, _as_written(containment)))
-    probes = _probes(texts, HashFilter.of(prefixes, "token"), lengths, window_words)
+    probes = pin(_probes(texts, HashFilter.of(prefixes, "token"), lengths, window_words))
     matches = pin(_verified(attach(probes, prefixes, ["token"]), verbatim=containment == 1))
 
     items = (

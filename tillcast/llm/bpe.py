@@ -8,7 +8,7 @@ its root. A merge changes three leaves, so a piece of n bytes takes O(n log n) s
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
@@ -179,37 +179,29 @@ class PairTrees:
                 update(before, rank_of(ids[before], merged))
 
 
+def packed_ids(ids: pa.ListArray) -> pa.Array:
+    """Lists of ids as little-endian unsigned 32-bit integers, the form in which trainers read them."""
+    return Texts(ids.flatten().to_numpy().astype("<u4").view(np.uint8), 4 * list_bounds(ids)).to_arrow()
+
+
 def token_ids(text: str, codec: BytePairCodec) -> Column:
     """The ids of a whole text, without special tokens. Null counts as empty, and has no ids."""
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([codec.encode(some) for some in column_portions(texts, 4 * PORTION_BYTES)])
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(codec.encode, column_portions(texts, 2 * PORTION_BYTES))
 
     return encode(valid_text(text))
 
 
-def _or_no_ids(ids: str) -> Column:
-    return F.coalesce(ids, F.array().cast("array<int>"))
-
-
 def decoded_bytes(ids: str, codec: BytePairCodec) -> Column:
     """The bytes that an array of ids stands for; none for null. Cast them to string for the text."""
 
     @F.arrow_udf("binary")
-    def decode(id_lists: pa.Array) -> pa.Array:
-        some_rows = portions(id_lists.value_lengths().to_numpy(), PORTION_BYTES)
-        return pa.concat_arrays([codec.decode(id_lists[rows]) for rows in some_rows])
-
-    return decode(_or_no_ids(ids))
-
-
-def packed_ids(ids: str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the form in which trainers read them."""
-
-    @F.arrow_udf("binary")
-    def pack(id_lists: pa.Array) -> pa.Array:
-        values = id_lists.flatten().to_numpy().astype("<i4", copy=False)
-        return Texts(values.view(np.uint8), 4 * list_bounds(id_lists)).to_arrow()
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in batches:
+            for rows in portions(id_lists.value_lengths().to_numpy(), PORTION_BYTES):
+                yield codec.decode(id_lists[rows])
 
-    return pack(_or_no_ids(ids))
+    return decode(F.coalesce(ids, F.array().cast("array<int>")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.numbers import quoted
 from tillcast.llm.bpe import token_ids
 from tillcast.llm.decontamination import mark_contamination
-from tillcast.llm.jobs import TOXIC_FROM, read_corpus_table, round_trip_digests, standard_codec
+from tillcast.llm.jobs import TOXIC_FROM, encode_with_digests, read_corpus_table, standard_codec
 from tillcast.llm.repeats import remove_repeats
 from tillcast.llm.simhash import group_by_simhash
 from tillcast.llm.toxicity import fit_toxicity, score_toxicity
@@ -58,9 +58,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``doc_id`` and ``token_ids``, with digests of the ids and of their decoding. Null has no ids."""
-    codec = standard_codec()
-    encoded = docs.select("doc_id", token_ids("text", codec).alias("token_ids"))
-    return encoded.select("*", *round_trip_digests("token_ids", codec))
+    return encode_with_digests(docs, standard_codec())
 
 
 STAGES = [

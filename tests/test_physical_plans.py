@@ -5,6 +5,8 @@ import re
 import pytest
 
 from tests.support import executed_plan
+from tillcast.operators import staging
+from tillcast.operators.quantiles import group_quartiles
 from tillcast.plans import categories, correlations, distributions, forecasts, inputs, openings, quality
 from tillcast.schema import DATA_COLUMNS, MEASURES
 
@@ -60,3 +62,13 @@ def test_duplicates_are_combined_first_and_shuffled_without_their_measures(plan_
 
 def test_each_task_keeps_only_its_best_rows_of_a_group(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(correlations.top_features_per_city))
+
+
+def test_quartiles_of_many_groups_are_counted_in_hash_tables_that_never_fall_back_on_sorting(spark, monkeypatch):
+    plans, pin = [], staging.pin
+    monkeypatch.setattr(staging, "pin", lambda frame: plans.append(executed_plan(frame)) or pin(frame))
+    rows = spark.range(5000).selectExpr("nullif(string(id % 500), '0') AS name", "double(id) AS value")
+    quartiles = group_quartiles(rows, "value", ["name"])
+    plans.append(executed_plan(quartiles))
+    assert quartiles.count() == 500 and "Range" in plans[0]
+    assert not re.search("ObjectHashAggregate|SortAggregate", "".join(plans))

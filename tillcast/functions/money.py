@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import finite
 
+# From here on a double is a whole number, so there is nothing to round, and scaling it up could overflow.
+_WITHOUT_FRACTION = 2.0**52
+
 
 def in_cents(amount: Column | str) -> Column:
     """A finite dollar amount in cents, kept to a millionth of a dollar; null for any other.
 
-    Whole cents become whole numbers, which doubles add exactly and in any order. An average that lies on
-    half a cent therefore stays there, and does not fall to either side with the partitioning.
+    Whole cents become whole numbers, which doubles add exactly and in any order up to a total of 90 trillion dollars.
+    An average that lies on half a cent therefore stays there, and does not fall to either side with the partitioning.
+    Larger totals keep about 15 digits.
     """
-    return F.rint(finite(amount) * 1e6) / 1e4
+    amount = finite(amount)
+    return F.when(F.abs(amount) < _WITHOUT_FRACTION, F.rint(amount * 1e6) / 1e4).otherwise(amount * 100)
 
 
 def in_dollars(cents: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Quartiles, box-plot figures and outliers, without ever gathering a group's values in one place."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 from operator import or_
@@ -33,10 +33,10 @@ def sketched_quartiles(value: str, rank_error: float = RANK_ERROR) -> list[Colum
     return [sketch[place].alias(name) for place, name in enumerate(QUARTILES)]
 
 
-def approx_quartiles(frame: DataFrame, value: str, by: Sequence[str] = (), rank_error: float = RANK_ERROR) -> DataFrame:
-    """Per group, in one pass: the exact count and sketched quartiles."""
-    groups = in_bounded_tasks(frame).where(is_finite(value)).groupBy(*by)
-    return groups.agg(F.count("*").alias("value_count"), *sketched_quartiles(value, rank_error))
+def approx_quartiles(frame: DataFrame, value: str, rank_error: float = RANK_ERROR) -> DataFrame:
+    """In one pass: the exact count and sketched quartiles."""
+    values = in_bounded_tasks(frame).where(is_finite(value))
+    return values.agg(F.count("*").alias("value_count"), *sketched_quartiles(value, rank_error))
 
 
 def exact_quartiles(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -46,11 +46,31 @@ def exact_quartiles(frame: DataFrame, value: str, by: Sequence[str]) -> DataFram
     which tells in which bands the quartiles lie. A second pass counts the distinct values of just those bands, and
     a distributed running total finds the ones at the wanted places.
     """
-    bands = stage(_quartile_bands(frame, value, by))
+    bands = stage(_bands_near(frame, value, by, map(_place, QUARTILES.values())))
     groups = _candidates(bands, frame, value, by).groupBy(*by, "value_count")
     return groups.agg(*(_interpolate(value, share).alias(name) for name, share in QUARTILES.items()))
 
 
+def values_at(frame: DataFrame, value: str, by: Sequence[str], places: Mapping[str, Column]) -> DataFrame:
+    """Per group, null keys included: the count, and the values at some places of its sorted finite values.
+
+    The places count from 0 and are expressions of ``value_count``. Works like ``exact_quartiles``.
+    """
+    keyed = frame.select(F.struct(*by).alias("_group"), value)
+    bands = stage(_bands_near(keyed, value, ["_group"], places.values()))
+    groups = _candidates(bands, keyed, value, ["_group"]).groupBy("_group", "value_count")
+    found = groups.agg(*(_value_at(value, place).alias(name) for name, place in places.items()))
+    return found.select("_group.*", "value_count", *places)
+
+
+def group_quartiles(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Per group: the count, and the actual values at or just below its quartiles.
+
+    A sketch per group would take one pass instead of two, but beyond 128 groups Spark sorts all rows to feed them.
+    """
+    return values_at(frame, value, by, {name: F.floor(_place(share)) for name, share in QUARTILES.items()})
+
+
 def column_quartiles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ``feature``: its count, its range, and the actual values at or just below its quartiles.
 
@@ -59,7 +79,7 @@ def column_quartiles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     the remaining columns.
     """
     by = ["position"]
-    bands = stage(_quartile_bands(stack_columns(frame, columns), "value", by))
+    bands = stage(_bands_near(stack_columns(frame, columns), "value", by, map(_place, QUARTILES.values())))
     unsettled = sorted({row.position for row in _mixed(bands).frame.select(*by).collect()}) or [0]
     cells = stack_columns(frame, [columns[position] for position in unsettled])
     figures = (
@@ -86,15 +106,15 @@ def _banded(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return frame.where(is_finite(value)).select(*by, value, band.alias("_band"))
 
 
-def _quartile_bands(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Each group's up to six bands with a value next to a quartile, beside the group's count and range.
+def _bands_near(frame: DataFrame, value: str, by: Sequence[str], places: Iterable[Column]) -> DataFrame:
+    """Each group's few bands with a value next to one of the places, beside the group's count and range.
 
     A band holds the sorted values from place ``_start`` to before ``_end``, which range from ``_low`` to ``_high``.
     The window sees bands, not rows: a few thousand as a rule, and about a million if every double occurs.
     """
     group = Window.partitionBy(*by)
     end = F.sum("_size").over(group.orderBy("_band"))
-    is_near = ((_place(share) > F.col("_start") - 1) & (_place(share) < F.col("_end")) for share in QUARTILES.values())
+    is_near = ((place > F.col("_start") - 1) & (place < F.col("_end")) for place in places)
     return (
         _banded(frame, value, by)
         .groupBy(*by, "_band")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.dates import DATE_FEATURES
 from tillcast.operators.binning import histogram
-from tillcast.operators.quantiles import approx_quartiles, box_summaries, column_quartiles, outliers
+from tillcast.operators.quantiles import approx_quartiles, box_summaries, column_quartiles, group_quartiles, outliers
 from tillcast.operators.reshape import column_names, stack_columns, stack_dimensions
 from tillcast.operators.summaries import describe_columns, moments, with_date_features
 from tillcast.schema import DIMENSIONS, MEASURES
@@ -28,9 +28,9 @@ def revenue_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of revenue for every city, brand and service type, in one pass."""
+    """Give the quartiles of revenue for every city, brand and service type, each within one place of its rank."""
     stacked = stack_dimensions(read_restaurants(spark, data_dir), DIMENSIONS, ["revenue"])
-    return approx_quartiles(stacked, "revenue", ["dimension", "category"])
+    return group_quartiles(stacked, "revenue", ["dimension", "category"])
 
 
 def feature_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 import re
 
 from tests.support import assert_same_rows, tuples
-from tillcast.sources.exports import accepted_records, rejected_lines
+from tillcast.sources.exports import rejected_lines, sorted_lines
 from tillcast.sources.tables import small_frame
 
 TEXT_PIECES = ['"', '"', '""', ",", " ", "\t", "\r", "\\", "#", "'", "a", "é", "🍔", chr(0x2028), "\x85", "null"]
@@ -48,7 +48,7 @@ def test_random_lines_are_sorted_and_read_as_by_hand(spark):
     texts = [random_line(draw) for _ in range(3000)]
     rows = [(number, text, False) for number, text in enumerate(texts)]
     lines = small_frame(spark, rows, "number int, line_text string, is_header boolean")
-    accepted = accepted_records(lines, keep=["number"])
+    accepted = sorted_lines(lines).where("outcome = 'accepted'").select("number", "record.*")
     records = {number: values for number, *values in tuples(accepted.select(*accepted.columns[:7], "x200"))}
 
     rejected = []

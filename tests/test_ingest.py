@@ -10,8 +10,10 @@ from tests import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, read_json, run_sql, tuples, write_tables
 from tillcast.plans import ingest, ingest_sql, quality
 from tillcast.schema import DATA_COLUMNS, EXPORT_HEADER
+from tillcast.sources.export_files import read_exports, restore_files
 from tillcast.sources.exports import infer_column_types
 from tillcast.sources.folders import Folder
+from tillcast.sources.tables import read_table
 
 HEADER = ",".join(EXPORT_HEADER)
 
@@ -38,20 +40,20 @@ def test_files_of_any_make_load_to_the_rows_they_were_written_from(spark, tmp_pa
     }
 
 
-def test_files_with_other_columns_are_refused(spark, tmp_path):
-    swapped = HEADER.replace("City,Brand", "Brand,City")
-    (tmp_path / "export.csv").write_text(f"{swapped}\n{odd_tables.csv_line(odd_tables.plain_restaurant(1))}")
+def test_an_import_without_any_fitting_header_is_refused(spark, tmp_path):
+    foreign = HEADER.replace("City", "Town")
+    (tmp_path / "export.csv").write_text(f"{foreign}\n{odd_tables.csv_line(odd_tables.plain_restaurant(1))}")
     with pytest.raises(ValueError, match="header"):
         ingest.import_restaurants(spark, tmp_path / "export.csv", tmp_path / "data")
 
 
-def test_a_long_export_is_restored_as_headered_parts_in_order(cramped_spark, tmp_path):
+def test_a_long_export_is_restored_as_parts_that_make_up_the_file(spark, tmp_path):
     lines = [f"line {number}" for number in range(40)]
     data_dir = write_tables(tmp_path / "data", {"export_lines": odd_tables.archive({"long.csv": lines})[::-1]}, files=3)
-    ingest.restore_exports(data_dir, Folder(cramped_spark, str(tmp_path)))
-    parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("exports/**/part-*"))]
-    assert [part[0] for part in parts] == [HEADER] * 3
-    assert [line for part in parts for line in part[1:]] == lines
+    restore_files(read_table(spark, data_dir, "export_lines"), Folder(spark, str(tmp_path)), lines_per_part=16)
+    parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("files/**/part-*"))]
+    assert list(map(len, parts)) == [1, 14, 16, 10]
+    assert [line for part in parts for line in part] == [HEADER, *lines]
 
 
 def test_every_line_is_accounted_for(spark, odd_dir, tmp_path):
@@ -84,7 +86,8 @@ def test_one_odd_value_widens_a_column(spark, tmp_path):
     expected, *lines = zip(*columns)
     names = [f"c.{number}" for number in range(len(columns))]
     (tmp_path / "sample.csv").write_text("\n".join(",".join(fields) for fields in [names, *lines]))
-    assert sorted(tuples(infer_column_types(spark, tmp_path))) == list(zip(range(1, 12), names, expected))
+    types = infer_column_types(*read_exports(spark, tmp_path))
+    assert sorted(tuples(types)) == list(zip(range(1, 12), names, expected))
 
 
 def test_the_working_table_reopens_from_its_own_files(spark, odd_dir, tmp_path):

@@ -25,7 +25,8 @@ _SMALL_COUNTS = [str(count) for count in range(100)]
 # All quantifiers are possessive, so matching takes linear time and little stack on any line.
 _NUMBER = r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN)"
 _NUMBER_FIELD = rf'(?:{_NUMBER}|"{_NUMBER}?+(?:"|\z))?+'
-_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,]*+'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_ANY_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,]*+'
 
 
 def _number_flags(schema: StructType) -> list[bool]:
@@ -42,7 +43,30 @@ def fits_schema(line: Column | str, schema: StructType) -> Column:
 
 def raw_fields(line: Column | str) -> Column:
     """The fields of a line as written, quotes included. A trailing comma adds an empty field."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_ANY_FIELD})"), 1)
+    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_ANY_FIELD})"), 1)
+    return F.when(as_column(line).contains('"'), by_pattern).otherwise(F.split(line, ","))
+
+
+def unquoted(field: Column | str) -> Column:
+    """The value of a raw field. One with text after its closing quote stays as written."""
+    field, enclosed = as_column(field), rf'\A"({_QUOTED_TEXT})"?+\z'
+    content = F.replace(F.regexp_extract(field, enclosed, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(enclosed), content).otherwise(field)
+
+
+def header_names(header: Column | str) -> Column:
+    """The names in a header line, without a leading byte order mark."""
+    return F.transform(raw_fields(F.regexp_replace(header, r"\A\x{FEFF}", "")), lambda field: unquoted(field))
+
+
+def reordered(fields: Column | str, places: Column) -> Column:
+    """A line of the raw fields at the given places. A quote left open is closed, as it may no longer come last."""
+
+    def closed(field: Column) -> Column:
+        is_open = field.startswith('"') & field.rlike(rf'\A"{_QUOTED_TEXT}\z')
+        return F.when(is_open, F.concat(field, F.lit('"'))).otherwise(field)
+
+    return F.array_join(F.transform(places, lambda place: closed(F.get(fields, place))), ",")
 
 
 def first_bad_number(fields: Column | str, schema: StructType) -> Column:

@@ -11,32 +11,25 @@ from tillcast.functions.numbers import pack
 from tillcast.operators.summaries import mean_by, with_date_features
 from tillcast.schema import DIMENSIONS, EXPORT_HEADER, MEASURES
 from tillcast.session import separate_session
-from tillcast.sources.exports import (
-    archived_lines,
-    infer_column_types,
-    load_exports,
-    read_lines,
-    rejected_lines,
-    restore_files,
-)
+from tillcast.sources.export_files import Exports, read_exports, restore_files
+from tillcast.sources.exports import archived_lines, file_layouts, infer_column_types, load_exports, rejected_lines
 from tillcast.sources.folders import Folder
 from tillcast.sources.tables import read_table, table_file
 
 
-def import_restaurants(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
+def import_restaurants(spark: SparkSession, input_dir: str, data_dir: str, by_header: bool = True) -> DataFrame:
     """Load the CSV files under ``input_dir`` as the ``restaurants`` table of a data folder, and return it.
 
-    The exports have no key, so each record is numbered as it is read. That takes no shuffle, and a retried task
-    reads the same lines in the same order and gives them the same numbers.
+    Each file's fields are bound by the names in its own header, and a file whose header does not fit is quarantined
+    whole. Without ``by_header`` they are taken by position. The exports have no key, so a record is numbered by its
+    file and line, the same way on any cluster.
     """
-    if read_lines(spark, input_dir).where("is_header").isEmpty():
-        expected = ",".join([*EXPORT_HEADER[:6], "...", EXPORT_HEADER[-1]])
-        raise ValueError(f"No file under {input_dir} has the header {expected}.")
-
-    def numbered(records: DataFrame) -> DataFrame:
-        return records.select(F.monotonically_increasing_id().alias("record_id"), "*")
-
-    return load_exports(input_dir, Folder(spark, str(data_dir)), table_file("restaurants"), numbered)
+    lines, headers = read_exports(spark, input_dir)
+    layouts = file_layouts(headers) if by_header else None
+    if layouts and layouts.frame.where("layout.refusal IS NULL").isEmpty():
+        expected = ", ".join([*EXPORT_HEADER[:6], "...", EXPORT_HEADER[-1]])
+        raise ValueError(f"No file under {input_dir} has a header that names {expected}.")
+    return load_exports(lines, Folder(spark, str(data_dir)), table_file("restaurants"), ["record_id"], layouts)
 
 
 def restore_exports(data_dir: str, output: Folder) -> str:
@@ -44,20 +37,36 @@ def restore_exports(data_dir: str, output: Folder) -> str:
     return restore_files(read_table(output.spark, data_dir, "export_lines"), output / "exports")
 
 
+def _restored(data_dir: str, output: Folder) -> Exports:
+    return read_exports(output.spark, restore_exports(data_dir, output))
+
+
 def load_restaurant_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the exports into the typed table ``records``, setting lines that do not fit aside in ``quarantine``.
 
     Returns the table as read back, with the measures gathered in one array.
     """
     output = Folder.for_job(spark, "load_restaurant_csv", output_dir)
-    records = load_exports(restore_exports(data_dir, output), output)
+    records = load_exports(_restored(data_dir, output).lines, output)
     return records.select("revenue", *DIMENSIONS, "open_date", pack(MEASURES).alias("features"))
 
 
+def import_exports_by_header(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Combine the exports into one typed table by each file's own header names, whatever their order.
+
+    A file without exactly one header that names every column once goes to ``quarantine`` whole, as do the lines that
+    do not fit their header. ``file_report`` accounts for the lines of every file.
+    """
+    output = Folder.for_job(spark, "import_exports_by_header", output_dir)
+    lines, headers = _restored(data_dir, output)
+    records = load_exports(lines, output, keep=["file_name"], layouts=file_layouts(headers))
+    return records.select("file_name", "revenue", *DIMENSIONS, "open_date", pack(MEASURES).alias("features"))
+
+
 def infer_csv_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the type of every column of the exports from their content, without a declared schema."""
     output = Folder.for_job(spark, "infer_csv_schema", output_dir)
-    return infer_column_types(spark, restore_exports(data_dir, output))
+    return output.write_table("column_types", infer_column_types(*_restored(data_dir, output)))
 
 
 def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +82,7 @@ def open_working_table(spark: SparkSession, data_dir: str, work_dir: str) -> Dat
     """
 
     def build(attempt: Folder) -> None:
-        load_exports(restore_exports(data_dir, attempt), attempt, "dated_records", with_date_features)
+        load_exports(_restored(data_dir, attempt).lines, attempt, "dated_records", extend=with_date_features)
 
     return with_date_features(Folder(spark, str(work_dir)).build_once(build).read_table("dated_records"))
 

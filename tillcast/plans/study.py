@@ -29,10 +29,12 @@ def run_study(
     output_dir: str,
     lineup: Lineup = STANDARD_LINEUP,
     search: Search = DEPTH_SEARCH,
+    by_header: bool = True,
 ) -> DataFrame:
     """Load the CSV files under ``input_dir``, explore, segment and model them, and return the summary.
 
-    All models share one random 80/20 split. Under ``output_dir`` appear:
+    The files are read as by ``import_restaurants``. All models share one random 80/20 split, which depends on
+    nothing but the files and the seed. Under ``output_dir`` appear:
 
     - ``data``: the restaurants table, on which any other job can be run, the quarantined lines and the load report
     - ``quality``, ``exploration`` and ``segments``: what the data looks like
@@ -41,7 +43,7 @@ def run_study(
     - ``summary`` and ``scorecard``: one row per model, as figures and as text
     """
     output = Folder(spark, str(output_dir))
-    restaurants = random_split(import_restaurants(spark, input_dir, (output / "data").path), "record_id")
+    restaurants = random_split(import_restaurants(spark, input_dir, (output / "data").path, by_header), "record_id")
 
     experiment = Experiment(restaurants, output / "models")
     trials, tuning, _ = concurrently(
@@ -64,7 +66,7 @@ def revenue_study(
 ) -> DataFrame:
     """Run the whole study on the archived exports: each model's errors, and the best-earning combination."""
     output = Folder.for_job(spark, "revenue_study", output_dir)
-    return run_study(spark, restore_exports(data_dir, output), output.path, lineup, search)
+    return run_study(spark, restore_exports(data_dir, output), output.path, lineup, search, by_header=False)
 
 
 def _describe(restaurants: DataFrame, output: Folder) -> None:

@@ -1,12 +1,15 @@
 """Raw CSV exports: sorting their lines, loading the good ones and explaining the bad ones.
 
-The functions share one shape, *lines*: a DataFrame with ``line_text``, ``is_header`` and any columns that say
-where a line came from. Lines may come from a folder of files or from an archive table, at rest or streaming.
+The functions share one shape, *lines*: a DataFrame with ``line_text``, ``is_header`` and any columns that say where a
+line came from. Lines may come from a folder of files or from an archive table, at rest or streaming, and the same rules
+hold for all: only the first line of a file is a header, only a line without any character is empty, and no field is
+trimmed or spans lines.
 """
 
+import string
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.csv_lines import (
@@ -14,22 +17,23 @@ from tillcast.functions.csv_lines import (
     VALUE_TYPES,
     first_bad_number,
     fits_schema,
+    header_names,
     narrowest_type,
     raw_fields,
+    reordered,
+    unquoted,
 )
-from tillcast.operators.reshape import name_columns, stack_columns
-from tillcast.operators.staging import pin
-from tillcast.schema import EXPORT_HEADER, RECORD_SCHEMA
-from tillcast.session import TASK_ROWS, concurrently
+from tillcast.operators.lookups import attach
+from tillcast.operators.reshape import name_columns
+from tillcast.operators.staging import Staged, stage
+from tillcast.schema import DIMENSIONS, EXPORT_HEADER, RECORD_SCHEMA
 from tillcast.sources.folders import Folder
 
-_HEADER_PATTERN = r"(?i)\A\x{FEFF}?" + ",".join(f'"?{name}"?' for name in EXPORT_HEADER) + r"\z"
+ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
-# The CSV reader needs a limit on the fields of a line, surplus ones included.
-_MOST_FIELDS = 1_000_000
-
-# Restored files come in enough parts to even out among the tasks, unless that would make them tiny.
-_PARTS_PER_CORE, _FEWEST_LINES_PER_PART = 8, 5_000
+_FAULT_TYPE = "struct<field_count: int, reason: string, bad_column: string>"
+# The layout of a file whose fields stand in the schema's own order.
+_BY_POSITION = f"struct({len(RECORD_SCHEMA)} AS width, CAST(NULL AS array<int>) AS places, string(NULL) AS refusal)"
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:
@@ -37,133 +41,136 @@ def archived_lines(archive: DataFrame) -> DataFrame:
     return archive.withColumn("is_header", F.col("line_no") == 1)
 
 
-def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Lines from all files under a folder. A header is known by its text, so large files can be split.
+def file_layouts(headers: DataFrame) -> Staged:
+    """From each ``file_name`` and its ``header``, the ``layout`` by which its lines are read.
 
-    A line ends with LF or CRLF. A carriage return anywhere else is part of its field.
+    That is the header's ``width``, the ``places`` of the schema's columns if they differ from the usual ones, and the
+    reason for a ``refusal``. A header must name each column once, in any ASCII case; further columns are ignored.
     """
-    text = F.rtrim("value", F.lit("\r"))
-    return spark.read.text(str(input_dir), lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        text.alias("line_text"),
-        text.rlike(_HEADER_PATTERN).alias("is_header"),
+    wanted, names = F.split(F.lit(",".join(EXPORT_HEADER).lower()), ","), F.col("names")
+    refusal = (
+        F.when(names.isNull(), "no_single_header")
+        .when(F.size(F.array_except(wanted, names)) > 0, "missing_columns")
+        .when(F.size(F.filter(names, lambda name: F.array_contains(wanted, name))) > F.size(wanted), "repeated_columns")
     )
+    places = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+    layout = F.struct(F.size(names).alias("width"), F.when(names != wanted, places).alias("places"), "refusal")
+    lowered = F.translate("header", string.ascii_uppercase, string.ascii_lowercase)
+    named = headers.withColumn("names", header_names(lowered)).withColumn("refusal", refusal)
+    return stage(named.select("file_name", layout.alias("layout")))
 
 
-def restore_files(archive: DataFrame, target: Folder) -> str:
-    """Write an archive table back out as CSV files, and return their folder.
+def sorted_lines(lines: DataFrame, layouts: Staged | None = None) -> DataFrame:
+    """Add each line's ``outcome``, with its typed ``record`` if it is accepted or its ``fault`` if it is rejected.
 
-    A long export becomes several headered parts, so that no task has to write much more than its share.
+    A line is matched and parsed once. Its fields are taken by position, or else as the layout of its file says. Empty
+    fields become null and text stays as written. All lines of a refused file are rejected.
     """
-    spark, header, lines = target.spark, ",".join(EXPORT_HEADER), archive.count()
-    if not lines:
-        target.write_text("header.csv", header)
-    share = lines // (_PARTS_PER_CORE * spark.sparkContext.defaultParallelism)
-    lines_per_part = min(TASK_ROWS.of(spark), max(share, _FEWEST_LINES_PER_PART))
-
-    in_file_order = Window.partitionBy("file_name", "part").orderBy("line_no", "line_id")
-    needs_header = F.col("opens_part") & ~F.col("is_header")
-    (
-        archived_lines(archive)
-        .withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-        .withColumn("opens_part", F.row_number().over(in_file_order) == 1)
-        .where(F.col("opens_part") | ~F.col("is_header"))
-        .sortWithinPartitions("file_name", "part", "line_no", "line_id")
-        .select("file_name", "part", F.concat_ws("\n", F.when(needs_header, header), "line_text").alias("text"))
-        .write.partitionBy("file_name", "part")
-        .text((target / "files").path)
+    laid_out = attach(lines, layouts, ["file_name"]) if layouts else lines.withColumn("layout", F.expr(_BY_POSITION))
+    width, places, refusal = (F.col("layout")[name] for name in ("width", "places", "refusal"))
+    in_schema_order = F.when(places.isNull(), F.col("line_text")).when(
+        F.size("fields") == width, reordered("fields", places)
     )
-    return target.path
-
-
-def _holds_data() -> Column:
-    return ~F.col("is_header") & (F.col("line_text") != "")
-
-
-def _is_accepted() -> Column:
-    return _holds_data() & fits_schema("line_text", RECORD_SCHEMA)
-
-
-def accepted_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The lines that fit the schema, as typed columns. Empty fields become null; text stays as written."""
-    record = F.from_csv("line_text", RECORD_SCHEMA.toDDL(), CSV_OPTIONS)
-    return lines.where(_is_accepted()).select(*keep, record.alias("record")).select(*keep, "record.*")
-
-
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The data lines that do not fit the schema, unchanged, with ``field_count``, ``reason`` and ``bad_column``."""
-    count, expected = F.size("fields"), len(RECORD_SCHEMA)
-    reason = F.when(count < expected, "too_few_fields").when(count > expected, "too_many_fields")
+    outcome = (
+        F.when(refusal.isNotNull(), REJECTED)
+        .when(F.col("is_header") | (F.col("line_text") == ""), SKIPPED)
+        .when(fits_schema("in_schema_order", RECORD_SCHEMA), ACCEPTED)
+        .otherwise(REJECTED)
+    )
+    count = F.size(raw_fields("line_text"))
+    misfit = F.coalesce(refusal, F.when(count < width, "too_few_fields").when(count > width, "too_many_fields"))
+    fault = F.struct(
+        count.alias("field_count"),
+        F.coalesce(misfit, F.lit("bad_number")).alias("reason"),
+        F.when(misfit.isNull(), first_bad_number(raw_fields("in_schema_order"), RECORD_SCHEMA)).alias("bad_column"),
+    )
+    record = F.from_csv("in_schema_order", RECORD_SCHEMA.toDDL(), CSV_OPTIONS)
     return (
-        lines.where(_holds_data() & ~fits_schema("line_text", RECORD_SCHEMA))
-        .withColumn("fields", raw_fields("line_text"))
-        .withColumns(
-            {
-                "field_count": count,
-                "reason": reason.otherwise("bad_number"),
-                "bad_column": F.when(count == expected, first_bad_number("fields", RECORD_SCHEMA)),
-            }
+        laid_out.withColumn("fields", F.when(places.isNotNull(), raw_fields("line_text")))
+        .withColumn("in_schema_order", in_schema_order)
+        .withColumn("outcome", outcome)
+        .select(
+            *lines.columns,
+            "outcome",
+            F.when(F.col("outcome") == ACCEPTED, record).alias("record"),
+            F.when(F.col("outcome") == REJECTED, fault).alias("fault"),
         )
-        .drop("fields", "is_header")
     )
 
 
-def skipped_lines(lines: DataFrame) -> DataFrame:
-    """Headers and empty lines."""
-    return lines.where(~_holds_data())
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The data lines that do not fit the schema, unchanged, with ``field_count``, ``reason`` and ``bad_column``."""
+    return sorted_lines(lines).where(F.col("outcome") == REJECTED).select(*lines.columns, "fault.*").drop("is_header")
 
 
 def load_exports(
-    input_dir: str,
+    lines: DataFrame,
     output: Folder,
     table: str = "records",
+    keep: Sequence[str] = (),
+    layouts: Staged | None = None,
     extend: Callable[[DataFrame], DataFrame] = lambda records: records,
 ) -> DataFrame:
-    """Load a folder of exports into a typed table and return it. ``extend`` may add columns on the way.
+    """Load lines into a typed table in one scan, and return it. ``keep`` and ``extend`` may add columns on the way.
 
-    Lines that do not fit go to ``quarantine`` and never stop the load. ``load_report.json`` accounts for every
-    line, and ``schema.json`` lists the columns.
+    Lines that do not fit go to ``quarantine`` and never stop the load. ``load_report.json`` accounts for every line,
+    and ``schema.json`` lists the columns. If ``file_name`` is kept, ``file_report`` accounts for every file.
     """
-    lines = read_lines(output.spark, input_dir)
-    records, left_out = concurrently(
-        output.spark,
-        [lambda: output.write_table(table, extend(accepted_records(lines))), lambda: _set_aside(lines, output)],
+    # So that one write serves all lines and the table gains no column, one that is left out borrows the text columns.
+    borrowed = dict(zip(("file_name", "line_text", "details"), DIMENSIONS))
+    is_loaded = F.col("outcome") == ACCEPTED
+    parsed = sorted_lines(lines, layouts).withColumn("details", F.to_json(F.struct("is_header", "fault")))
+    rows = extend(
+        parsed.select(*dict.fromkeys([*keep, *borrowed]), "outcome", "record.*")
+        .withColumns({own: F.when(is_loaded, F.col(own)).otherwise(F.col(name)) for name, own in borrowed.items()})
+        .select(*keep, *RECORD_SCHEMA.names, is_loaded.alias("is_loaded"))
     )
+    records, others = output.write_apart(table, rows, "is_loaded", "left_out")
+
+    details = F.from_json("details", f"is_header boolean, fault {_FAULT_TYPE}")
+    left_out = others.select(*borrowed.values()).toDF(*borrowed).withColumn("details", details).select("*", "details.*")
+    output.write_table("quarantine", left_out.where("fault IS NOT NULL").select("file_name", "line_text", "fault.*"))
+    if "file_name" in keep:
+        output.write_table("file_report", _lines_per_file(records, left_out))
+    counts = left_out.agg(
+        F.count("fault").alias("rejected_lines"),
+        F.count_if(F.isnull("fault") & F.col("is_header")).alias("header_lines"),
+        F.count_if(F.isnull("fault") & ~F.col("is_header")).alias("empty_lines"),
+    )
+    sizes = {"columns": len(records.columns), "loaded_rows": records.count()}
     output.write_json("schema", dict(records.dtypes))
-    output.report("load_report", {"columns": len(records.columns), "loaded_rows": records.count(), **left_out})
+    output.report("load_report", sizes | counts.first().asDict())
     return records
 
 
-def _set_aside(lines: DataFrame, output: Folder) -> dict[str, int]:
-    """Quarantine the rejected lines and count all that are not loaded, from one read of the files."""
-    left_out = pin(lines.where(~_is_accepted()))
-    output.write_table("quarantine", rejected_lines(left_out))
-    counts = left_out.agg(
-        F.count_if(_holds_data()).alias("rejected_lines"),
-        F.count_if("is_header").alias("header_lines"),
-        F.count_if(F.col("line_text") == "").alias("empty_lines"),
-    )
-    return counts.first().asDict()
+def _lines_per_file(records: DataFrame, left_out: DataFrame) -> DataFrame:
+    def lines(outcome: str) -> Column:
+        return F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_lines")
 
+    others = left_out.select("file_name", F.when(F.isnull("fault"), SKIPPED).otherwise(REJECTED))
+    outcomes = records.select("file_name", F.lit(ACCEPTED).alias("outcome")).union(others)
+    return outcomes.groupBy("file_name").agg(*map(lines, (ACCEPTED, REJECTED, SKIPPED)))
 
-def infer_column_types(spark: SparkSession, input_dir: str) -> DataFrame:
-    """For any folder of headered CSV files, the narrowest type that fits every value of each column.
+
+def infer_column_types(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """For the columns of the commonest header, the narrowest type that fits every value in their position.
 
     Unlike Spark's own inference this trims nothing and knows one date format, so a value that would load
     differently from how it is written makes its column text.
     """
-    table = spark.read.csv(
-        str(input_dir), header=True, recursiveFileLookup=True, maxColumns=_MOST_FIELDS, **CSV_OPTIONS
-    )
+    spellings = headers.dropna().groupBy(header_names("header").alias("names")).count()
+    commonest = spellings.orderBy(F.desc("count"), F.size("names").desc(), "names").first()
+    names = commonest.names if commonest else EXPORT_HEADER
     seen = (
-        stack_columns(table, table.columns, data_type="string", columns_per_scan=len(table.columns))
-        .where(F.col("value") != "")
-        .select("position", narrowest_type("value").alias("kind"))
+        lines.where(~F.col("is_header"))
+        .select(F.posexplode_outer(F.slice(raw_fields("line_text"), 1, len(names))).alias("position", "field"))
+        .select("position", unquoted("field").alias("value"))
+        .select("position", F.when(F.col("value") != "", narrowest_type("value")).alias("kind"))
         .groupBy("position")
         .agg(F.min("kind").alias("narrowest"), F.max("kind").alias("widest"))
     )
     one_type_fits = (F.col("widest") <= VALUE_TYPES.index("double")) | (F.col("narrowest") == F.col("widest"))
     inferred = F.when(one_type_fits, F.get(F.lit(list(VALUE_TYPES)), "widest")).otherwise("string")
-    return name_columns(seen, table.columns, "column_name").select(
+    return name_columns(seen, names, "column_name").select(
         (F.col("position") + 1).alias("column_no"), "column_name", inferred.alias("inferred_type")
     )

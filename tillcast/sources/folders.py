@@ -41,9 +41,9 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def new_child(self, prefix: str) -> Folder:
+    def new_child(self, prefix: str) -> OwnFolder:
         """A subfolder whose name no other run will choose."""
-        return self / f"{prefix}-{uuid4().hex[:12]}"
+        return OwnFolder(self.spark, (self / f"{prefix}-{uuid4().hex[:12]}").path)
 
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a table and return it as read back, so that later steps do not compute it again."""
@@ -51,6 +51,20 @@ class Folder:
         frame.write.parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
+    def write_apart(self, name: str, frame: DataFrame, flag: str, other_name: str) -> tuple[DataFrame, DataFrame]:
+        """In one pass, write the rows with a flag as one table and the rest as another, and return both."""
+        (file_system, target), both = (self / name)._resolve(), self / other_name
+        if file_system.exists(target):
+            raise FileExistsError(f"{target} already exists.")
+        frame.write.partitionBy(flag).parquet(both.path)
+        written = self.spark.read.schema(frame.schema).parquet(both.path)
+        others, flagged = written.where(f"NOT {flag}").drop(flag), both / f"{flag}=true"
+        if not flagged.exists():
+            return self.write_table(name, others.limit(0)), others
+        if not file_system.rename(flagged._resolve()[1], target):
+            raise OSError(f"Could not move {flagged.path} to {target}.")
+        return self.spark.read.schema(others.schema).parquet((self / name).path), others
+
     def write_tables(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and write independent tables side by side."""
 
@@ -123,3 +137,12 @@ class Folder:
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(Folder):
+    """A folder that this run has named and made itself. No other kind is ever removed."""
+
+    def remove(self) -> None:
+        """Delete the folder with all that this run wrote to it."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)

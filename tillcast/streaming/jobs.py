@@ -8,9 +8,8 @@ from tillcast.learning.models import saved_model
 from tillcast.learning.recipes import LINEAR
 from tillcast.operators.evaluation import error_metrics, with_residuals
 from tillcast.operators.profiles import category_profiles
-from tillcast.operators.reshape import union_all
 from tillcast.schema import DIMENSIONS, RESTAURANT_ROLES
-from tillcast.sources.exports import accepted_records, archived_lines, rejected_lines, skipped_lines
+from tillcast.sources.exports import ACCEPTED, REJECTED, SKIPPED, archived_lines, sorted_lines
 from tillcast.sources.folders import Folder
 from tillcast.sources.tables import read_restaurants, stream_table
 from tillcast.streaming.sinks import AppendTable, CurrentTable, catch_up
@@ -20,28 +19,18 @@ from tillcast.streaming.state import once_each, state_on_disk
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append arriving export lines to the typed table, and account for every line of every file.
 
-    Lines go to ``records``, to ``quarantine`` if they do not fit, or to ``skipped`` if they are headers or empty.
+    One query sorts each line once and writes it under ``lines``: typed to ``outcome=accepted``, unchanged and with its
+    fault to the quarantine ``outcome=rejected``, or to ``outcome=skipped`` if it is a header or empty. All three thus
+    always stand at the same line. Read them through ``lines``, which lists the finished files.
     """
-    output = Folder.for_job(spark, "stream_csv_ingest", output_dir)
-    lines = archived_lines(stream_table(spark, data_dir, "export_lines"))
-    origin = ["file_name", "line_no"]
-    tables = {
-        "accepted_rows": AppendTable(accepted_records(lines, keep=origin), output, "records"),
-        "rejected_rows": AppendTable(rejected_lines(lines), output, "quarantine"),
-        "skipped_rows": AppendTable(skipped_lines(lines).select(*origin, "is_header"), output, "skipped"),
-    }
-    catch_up(*tables.values())
-
-    def tally(outcome: str, written: DataFrame) -> DataFrame:
-        revenue = [finite("revenue").alias("revenue")] if "revenue" in written.columns else []
-        return written.select("file_name", F.lit(outcome).alias("outcome"), *revenue)
+    lines = sorted_lines(archived_lines(stream_table(spark, data_dir, "export_lines")))
+    unparsed = F.when(F.col("outcome") != ACCEPTED, F.col("line_text")).alias("line_text")
+    rows = lines.select("file_name", "line_no", "record.*", unparsed, "fault.*", "outcome")
+    table = AppendTable(rows, Folder.for_job(spark, "stream_csv_ingest", output_dir), "lines", by=["outcome"])
+    catch_up(table)
 
-    counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in tables)
-    return (
-        union_all(tally(outcome, table.read()) for outcome, table in tables.items())
-        .groupBy("file_name")
-        .agg(*counts, F.sum("revenue").alias("total_revenue"))
-    )
+    counts = (F.count_if(F.col("outcome") == name).alias(f"{name}_rows") for name in (ACCEPTED, REJECTED, SKIPPED))
+    return table.read().groupBy("file_name").agg(*counts, F.sum(finite("revenue")).alias("total_revenue"))
 
 
 def stream_category_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

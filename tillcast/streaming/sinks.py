@@ -1,11 +1,15 @@
 """Tables that a stream keeps up to date, with each row taking effect exactly once across restarts."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillcast.sources.folders import Folder
+from tillcast.sources.folders import Folder, OwnFolder
+
+# The current snapshot, and the one before it for readers that are still at work.
+_KEPT_SNAPSHOTS = 2
 
 
 class StreamTable(ABC):
@@ -28,9 +32,14 @@ class StreamTable(ABC):
 class AppendTable(StreamTable):
     """A Parquet table that grows. Spark's file sink logs the finished files, and readers see only those."""
 
+    def __init__(self, stream: DataFrame, output: Folder, name: str, by: Sequence[str] = ()):
+        super().__init__(stream, output, name)
+        self._by = by
+
     def writer(self) -> DataStreamWriter:
         options = {"path": self._folder.path, "checkpointLocation": self._progress.path}
-        return self._stream.writeStream.format("parquet").options(**options)
+        writer = self._stream.writeStream.format("parquet").options(**options)
+        return writer.partitionBy(*self._by) if self._by else writer
 
     def read(self) -> DataFrame:
         return self._folder.spark.read.schema(self._stream.schema).parquet(self._folder.path)
@@ -40,9 +49,14 @@ class CurrentTable(StreamTable):
     """A streaming aggregate as a Parquet table with one current row per group.
 
     Parquet cannot be updated in place, so each batch writes a whole snapshot, and readers take the last finished
-    one. A batch that is replayed after a failure writes the same snapshot again and so does no harm.
+    one. A batch that is replayed after a failure writes the same snapshot again and so does no harm. A run removes
+    its own superseded snapshots, and leaves those of earlier runs alone.
     """
 
+    def __init__(self, stream: DataFrame, output: Folder, name: str):
+        super().__init__(stream, output, name)
+        self._published: list[OwnFolder] = []
+
     def writer(self) -> DataStreamWriter:
         writer = self._stream.writeStream.outputMode("complete").option("checkpointLocation", self._progress.path)
         return writer.foreachBatch(self._publish)
@@ -57,16 +71,15 @@ class CurrentTable(StreamTable):
         snapshot = self._folder.new_child(f"batch-{batch_id:012d}")
         snapshot.write_table("rows", rows)
         snapshot.mark_finished()
+        self._published.append(snapshot)
+        if len(self._published) > _KEPT_SNAPSHOTS:
+            self._published.pop(0).remove()
 
 
-def catch_up(*tables: StreamTable) -> None:
+def catch_up(table: StreamTable) -> None:
     """Work through everything that has arrived, in batches of bounded size, and stop."""
-    queries = []
+    query = table.writer().trigger(availableNow=True).start()
     try:
-        for table in tables:
-            queries.append(table.writer().trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

@@ -9,11 +9,8 @@ from tillcast.plans import influence, predictions, tuning
 from tillcast.plans.correlations_sql import REVENUE_CORRELATIONS
 from tillcast.plans.inputs_sql import MODEL_INPUTS
 from tillcast.schema import MEASURES
-from tillcast.session import concurrently
 from tillcast.streaming.jobs import stream_score_planned
 
-pytestmark = pytest.mark.slow
-
 LEAST_R2 = {"Linear Regression": 0.75, "Decision Tree": 0.35, "Random Forest": 0.65, "Gradient Boosted Trees": 0.5}
 
 
@@ -23,15 +20,9 @@ def data_dir():
 
 
 @pytest.fixture(scope="module")
-def results(spark, data_dir):
-    """The jobs that fit models, run side by side. The others reuse those models."""
-    jobs = [
-        predictions.compare_models,
-        predictions.score_planned_restaurants,
-        tuning.tune_boosted_trees,
-        stream_score_planned,
-    ]
-    return dict(zip(jobs, concurrently(spark, [lambda job=job: job(spark, data_dir) for job in jobs])))
+def board(spark, data_dir):
+    """The comparison, whose models the other jobs reuse."""
+    return to_pandas(predictions.compare_models(spark, data_dir), "model")
 
 
 def least_squares(inputs, revenue):
@@ -41,12 +32,11 @@ def least_squares(inputs, revenue):
     return lambda rows: (rows - mean) @ slopes + revenue.mean()
 
 
-def test_every_model_explains_its_share(results):
-    r2 = to_pandas(results[predictions.compare_models], "model").r2
-    assert all(r2[model] >= least for model, least in LEAST_R2.items()), r2
+def test_every_model_explains_its_share(board):
+    assert all(board.r2[model] >= least for model, least in LEAST_R2.items()), board.r2
 
 
-def test_the_linear_fit_converges(spark, data_dir, results):
+def test_the_linear_fit_converges(spark, data_dir, board):
     trial = predictions.holdout_experiment(spark, data_dir).trial(LINEAR)
     train = run_sql(MODEL_INPUTS, data_dir).to_pandas().query("side == 'train'")
     inputs, revenue = np.stack(train.features), train.revenue.to_numpy()
@@ -54,7 +44,7 @@ def test_the_linear_fit_converges(spark, data_dir, results):
     assert errors_of(revenue, fitted)[0] <= 1.05 * errors_of(revenue, least_squares(inputs, revenue)(inputs))[0]
 
 
-def test_the_models_agree_on_what_matters(spark, data_dir, results):
+def test_the_models_agree_on_what_matters(spark, data_dir, board):
     correlations = run_sql(REVENUE_CORRELATIONS, data_dir).to_pandas().set_index("feature").correlation
     slots = to_pandas(influence.forest_slot_importances(spark, data_dir), "importance_rank")
     shares = to_pandas(influence.driver_group_shares(spark, data_dir), "driver_group", "model")
@@ -63,16 +53,26 @@ def test_the_models_agree_on_what_matters(spark, data_dir, results):
     assert influence.consensus_revenue_drivers(spark, data_dir).where("top_list_count >= 3").count() >= 3
 
 
-def test_the_tuned_model_holds_up(spark, data_dir, results):
-    assert results[tuning.tune_boosted_trees].where("is_best").first().test_r2 >= 0.5
+@pytest.mark.slow
+def test_the_wide_search_compares_all_four_candidates(spark, data_dir):
+    grid = to_pandas(tuning.tune_boosted_trees_wide_grid(spark, data_dir), "max_depth", "tree_count")
+    assert list(grid.index) == [(6, 80), (6, 100), (8, 80), (8, 100)]
+    assert list(grid.index[grid.is_best]) == [grid.avg_rmse.idxmin()]
+    assert grid.test_r2.max() >= 0.5
+
+
+@pytest.mark.slow
+def test_the_tuned_model_holds_up(spark, data_dir):
+    assert tuning.tune_boosted_trees(spark, data_dir).where("is_best").first().test_r2 >= 0.5
     cities = to_pandas(tuning.tuned_prediction_rollups(spark, data_dir), "dimension").loc["city"]
     assert cities.avg_error @ cities.row_count < cities.avg_actual @ cities.row_count / 4
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize(("job", "least"), [(predictions.score_planned_restaurants, 0.7), (stream_score_planned, 0.9)])
-def test_scores_of_plans_follow_a_plain_fit_on_the_measures(data_dir, results, job, least):
+def test_scores_of_plans_follow_a_plain_fit_on_the_measures(spark, data_dir, job, least):
     known = read_pandas(data_dir)[["revenue", *MEASURES]].to_numpy()
     known = known[np.isfinite(known).all(axis=1)]
-    scores = to_pandas(results[job], "plan_id").prediction.dropna()
+    scores = to_pandas(job(spark, data_dir), "plan_id").prediction.dropna()
     plans = read_pandas(data_dir, "planned_restaurants").set_index("plan_id").loc[scores.index, list(MEASURES)]
     assert scores.corr(least_squares(known[:, 1:], known[:, 0])(plans)) >= least

@@ -9,13 +9,12 @@ from pyspark.ml.functions import vector_to_array
 from tests import odd_tables
 from tests.support import SMALL_LINEUP, errors_of, read_json, read_pandas, run_sql, to_pandas, tuples, write_tables
 from tillcast.learning.encoding import Encoder
-from tillcast.learning.examples import fits_at_once
 from tillcast.learning.models import FittedModel
 from tillcast.plans import inputs, predictions
 from tillcast.plans.inputs_sql import MODEL_INPUTS
 from tillcast.plans.shared_sql import MEASURE_LIST, all_finite, strict_date
 from tillcast.schema import MEASURES, RESTAURANT_ROLES
-from tillcast.session import CONCURRENT_JOBS, MAX_SLOTS
+from tillcast.session import MAX_SLOTS
 from tillcast.sources.tables import read_restaurants
 
 JOBS = {
@@ -183,6 +182,9 @@ def test_too_many_slots_are_refused_rather_than_cut(spark, odd_dir):
         predictions.tree_predictions(session, odd_dir)
 
 
-def test_a_fit_that_fills_the_cluster_runs_alone(spark):
-    assert fits_at_once(spark, 0) == fits_at_once(spark, 1_000) == CONCURRENT_JOBS.default
-    assert fits_at_once(spark, 10**12) == 1
+def test_without_a_limit_many_slots_only_earn_a_warning(spark, odd_dir, monkeypatch, caplog):
+    monkeypatch.setattr("tillcast.learning.encoding._SUSPECT_SLOTS", 210)
+    restaurants = read_restaurants(spark, odd_dir)
+    encoder = Encoder.learn(restaurants, RESTAURANT_ROLES)
+    assert len(encoder.vectorize(encoder.inputs(restaurants, [])).first().features) == encoder.slot_count > 210
+    assert f"{encoder.slot_count} slots" in caplog.text

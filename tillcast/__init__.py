@@ -1,3 +1,3 @@
 """Revenue analysis and forecasting for restaurant chains, as Spark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

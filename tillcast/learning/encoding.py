@@ -6,6 +6,7 @@ place, break frequency ties in UTF-16 order, and hand the one-hot encoder an emp
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from itertools import accumulate, starmap
@@ -28,6 +29,11 @@ from tillcast.session import MAX_SLOTS
 from tillcast.sources.folders import Folder
 from tillcast.sources.tables import small_frame
 
+log = logging.getLogger(__name__)
+
+# Vectors longer than this usually mean that free text has got into a category.
+_SUSPECT_SLOTS = 200_000
+
 # The ``source`` of the slots that hold the measures. Other slots have the name of the column they come from.
 MEASURE_SOURCE = "x_features"
 
@@ -111,10 +117,10 @@ class Encoder:
         schema = "slot int, slot_name string, source string"
         return indicators.union(small_frame(vocabulary.sparkSession, numbers, schema))
 
-    def with_indexes(self, rows: DataFrame) -> DataFrame:
+    def with_indexes(self, rows: DataFrame, dimensions: Sequence[str] | None = None) -> DataFrame:
         """Add ``<dimension>_index``: the category's number, or the vocabulary's size for a null or unknown one."""
-        for name, size in self.sizes.items():
-            index = f"{name}_index"
+        for name in dimensions or self.sizes:
+            index, size = f"{name}_index", self.sizes[name]
             numbering = self._vocabulary.frame.where(F.col("dimension") == name).select(
                 F.col("category").alias(name), F.col("category_index").alias(index)
             )
@@ -151,13 +157,16 @@ class Encoder:
         """The ``inputs`` of the rows that a model can learn from or be tested on."""
         return self.inputs(rows.where(is_finite(self.roles.label)), keep).where("has_inputs").drop("has_inputs")
 
+    def with_changed_number(self, inputs: DataFrame, which: Column, changes: Sequence[tuple[str, float]]) -> DataFrame:
+        """In each row of ``inputs``, give one number another value: ``changes[which]``, or none outside that list."""
+        place = F.get(F.lit([self.numbers.index(name) for name, _ in changes]).cast("array<int>"), which)
+        value = F.get(F.lit([value for _, value in changes]).cast("array<double>"), which)
+        before, after = F.slice("_numbers", 1, place), F.slice("_numbers", place + 2, len(self.numbers))
+        return inputs.withColumn("_numbers", F.coalesce(F.concat(before, F.array(value), after), "_numbers"))
+
     def vectorize(self, inputs: DataFrame) -> DataFrame:
         """Replace the indexes and numbers of ``inputs`` with the vector ``features``, row by row."""
-        if self.slot_count > MAX_SLOTS.of(inputs.sparkSession):
-            raise ValueError(
-                f"The categories {self.sizes} make {self.slot_count} slots, and MLlib holds figures for all of "
-                f"them in every task. Clean the categories, or raise {MAX_SLOTS.key}."
-            )
+        self._check_width(MAX_SLOTS.of(inputs.sparkSession))
         # Declared sizes spare MLlib its own scans. It drops the last index, which is that of the unknown values.
         sizes = {name: size for name, size in self.sizes.items() if size}
         codes, indicators = ([f"_{name}_{step}" for name in sizes] for step in ("code", "indicators"))
@@ -185,6 +194,13 @@ class Encoder:
         features = F.concat(*starmap(indicators, self.sizes.items()), "_numbers")
         return inputs.withColumn("features", features).drop(*self._index_columns(), "_numbers")
 
+    def _check_width(self, limit: int) -> None:
+        trouble = f"The categories {self.sizes} make {self.slot_count} slots, and each task holds figures for all."
+        if 0 < limit < self.slot_count:
+            raise ValueError(f"{trouble} Clean the categories, or raise {MAX_SLOTS.key}.")
+        if self.slot_count > _SUSPECT_SLOTS:
+            log.warning(trouble)
+
     def _index_columns(self) -> list[str]:
         return [f"{name}_index" for name in self.sizes]
 

@@ -1,14 +1,15 @@
-"""Rows stored the way an iterative fit needs them: encoded, evenly spread and in a fixed order."""
-
-from __future__ import annotations
+"""Encoded rows in the form that each kind of fit needs, and the room that fits take on the cluster."""
 
 import math
-from dataclasses import dataclass
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.learning.encoding import Encoder
-from tillcast.operators.splits import side_sizes, sides
+from tillcast.learning.recipes import Recipe
+from tillcast.operators.splits import sides
 from tillcast.operators.staging import pin
 from tillcast.schema import Roles
 from tillcast.session import CONCURRENT_JOBS
@@ -18,56 +19,63 @@ _MOST_ROWS_PER_TASK = 250_000
 # Sending a task's split statistics costs about as much as gathering them from this many rows.
 _ROWS_WORTH_A_TASK = 2_500
 
-# Choosing the splits from the statistics keeps this many tasks busy, however few the rows.
-_TASKS_FOR_SPLIT_SEARCH = 4
+_rows_of_running_fits: list[int] = []
+_fit_ended = threading.Condition()
 
 
-def fits_at_once(spark: SparkSession, rows: int) -> int:
-    """How many fits on this many rows should run side by side.
+@contextmanager
+def room_to_fit(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Wait until the cluster has room for a fit on so many rows. All fits of an application share this one limit.
 
     Each fit caches its own copy of the rows. Small fits share the cores that one alone would leave idle; a fit that
-    fills the cluster has it, and its memory, to itself.
+    fills the cluster has it, and its memory, to itself. Only the time of a fit depends on this, never its result.
     """
-    capacity = spark.sparkContext.defaultParallelism * _MOST_ROWS_PER_TASK
-    return max(1, min(CONCURRENT_JOBS.of(spark), capacity // max(rows, 1)))
-
-
-def in_fitting_order(frame: DataFrame, key: str, rows: int, concurrent_fits: int = 1) -> DataFrame:
-    """A frame of about ``rows`` rows, spread by key over as many partitions as suits a fit, and sorted in each.
-
-    MLlib samples by position, so the fixed order makes a seeded fit independent of the input's files. Every pass
-    sends a large block of statistics from every task, so tasks grow with the square root of the rows until the
-    cores are busy, and then only to limit their size, by whole waves so that no core idles at the end of a pass.
+    capacity, most_fits = spark.sparkContext.defaultParallelism * _MOST_ROWS_PER_TASK, CONCURRENT_JOBS.of(spark)
+    running = _rows_of_running_fits
+    with _fit_ended:
+        _fit_ended.wait_for(lambda: not running or (sum(running) + rows <= capacity and len(running) < most_fits))
+        running.append(rows)
+    try:
+        yield
+    finally:
+        with _fit_ended:
+            running.remove(rows)
+            _fit_ended.notify_all()
+
+
+def in_fitting_order(frame: DataFrame, key: str, rows: int) -> DataFrame:
+    """A frame spread by key over as many partitions as suit a fit on ``rows`` rows, and sorted in each.
+
+    MLlib samples by partition and position. As the layout follows from the rows alone, a seed gives the same fit for
+    any files, cluster and settings. Every pass sends a large block of statistics from every task, so tasks grow with
+    the square root of the rows, and faster only to limit their size.
     """
-    cores = math.ceil(frame.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
-    worthwhile = max(_TASKS_FOR_SPLIT_SEARCH, math.ceil(math.sqrt(rows / _ROWS_WORTH_A_TASK)))
-    tasks = max(min(cores, worthwhile), math.ceil(rows / _MOST_ROWS_PER_TASK))
-    if tasks > cores:
-        tasks = math.ceil(tasks / cores) * cores
+    tasks = math.ceil(max(1, math.sqrt(rows / _ROWS_WORTH_A_TASK), rows / _MOST_ROWS_PER_TASK))
     return frame.repartition(tasks, key).sortWithinPartitions(key)
 
 
-@dataclass(frozen=True)
 class Examples:
-    """The usable rows of a split with their key, dimensions, label and ``features``, for any number of fits.
-
-    They lie in the shared checkpoint folder, so a partition that is lost during a fit comes back with the same rows
-    in the same order, and is sampled as before.
-    """
-
-    encoder: Encoder
-    train: DataFrame
-    test: DataFrame
-    train_rows: int
-    test_rows: int
-
-    @classmethod
-    def prepare(cls, split: DataFrame, roles: Roles, concurrent_fits: int = 1) -> Examples:
-        """Learn the categories from all rows of the training side, and encode both sides in one scan."""
-        given, _ = sides(split)
-        encoder = Encoder.learn(given, roles)
-        usable = encoder.usable_inputs(split, [roles.key, "side", *roles.dimensions, roles.label])
-        stored = pin(encoder.vectorize(in_fitting_order(usable, roles.key, given.count(), concurrent_fits)))
-        sizes = side_sizes(stored).first()
-        train, test = (side.drop("side") for side in sides(stored))
-        return cls(encoder, train, test, sizes.train_rows, sizes.test_rows)
+    """The usable rows of a split, encoded by the categories of all its training rows, for any number of fits."""
+
+    def __init__(self, split: DataFrame, roles: Roles):
+        self._given, _ = sides(split)
+        self.encoder = Encoder.learn(self._given, roles)
+        self._inputs = self.encoder.usable_inputs(split, [roles.key, "side", *roles.dimensions, roles.label])
+        self._stored: DataFrame | None = None
+        self._storing = threading.Lock()
+
+    def sides_for(self, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
+        """The training rows and the test rows, with their key, dimensions, label and ``features``.
+
+        A linear fit only sums, so it reads them straight from the table. For trees they are laid out once and stored,
+        so that a partition which is lost during a fit comes back in the same order and is sampled as before.
+        """
+        train, test = sides(self.encoder.vectorize(self._inputs) if recipe.is_linear else self._laid_out())
+        return train.drop("side"), test.drop("side")
+
+    def _laid_out(self) -> DataFrame:
+        with self._storing:
+            if self._stored is None:
+                ordered = in_fitting_order(self._inputs, self.encoder.roles.key, self._given.count())
+                self._stored = pin(self.encoder.vectorize(ordered))
+            return self._stored

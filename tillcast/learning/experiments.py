@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import threading
 from collections.abc import Sequence
@@ -12,11 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast import __version__
-from tillcast.learning.examples import Examples, fits_at_once
+from tillcast.learning.examples import Examples
 from tillcast.learning.models import FittedModel
-from tillcast.learning.recipes import Recipe, Search
-from tillcast.learning.tuning import candidate_errors, fold_errors
+from tillcast.learning.recipes import Recipe, Search, filing_name
+from tillcast.learning.tuning import candidate_errors, fold_errors, out_of_fold_predictions
 from tillcast.operators.evaluation import error_metrics
 from tillcast.operators.reshape import union_all
 from tillcast.operators.splits import sides
@@ -93,9 +91,16 @@ class Experiment:
 
     def trials(self, recipes: Sequence[Recipe]) -> list[Trial]:
         """Several trials on rows that are encoded once, side by side as far as the cluster has room."""
-        spark = self._folder.spark
-        room = fits_at_once(spark, self._split.count())
-        return concurrently(spark, (partial(self.trial, recipe) for recipe in recipes), room)
+        return concurrently(self._folder.spark, (partial(self.trial, recipe) for recipe in recipes))
+
+    def out_of_fold(self, recipe: Recipe, folds: int) -> DataFrame:
+        """See ``out_of_fold_predictions``. The test side takes no part."""
+
+        def predict(attempt: Folder) -> None:
+            train, _ = sides(self._split)
+            attempt.write_table("predictions", out_of_fold_predictions(train, recipe, folds, self._roles))
+
+        return self._entry("folds", (recipe.identity(), folds)).build_once(predict).read_table("predictions")
 
     def cross_validate(self, search: Search) -> DataFrame:
         """Every candidate's RMSE on every fold of the training side. The test side takes no part."""
@@ -114,12 +119,11 @@ class Experiment:
         return Tuning(errors, candidates, self.trial(search.candidate(best.max_depth, best.tree_count)))
 
     def _entry(self, title: str, identity: tuple) -> Folder:
-        digest = hashlib.sha256(repr((identity, self._roles, __version__)).encode()).hexdigest()
-        return self._folder / f"{title.lower().replace(' ', '-')}-{digest[:16]}"
+        return self._folder / filing_name(title, identity, self._roles)
 
     def _prepared_examples(self) -> Examples:
         with self._preparing:
-            self._examples = self._examples or Examples.prepare(self._split, self._roles)
+            self._examples = self._examples or Examples(self._split, self._roles)
             return self._examples
 
     def _run(self, recipe: Recipe, folder: Folder) -> None:
@@ -127,9 +131,11 @@ class Experiment:
         model = FittedModel.fit(recipe, examples)
 
         def evaluate() -> None:
-            predictions = folder.write_table("predictions", model.predict(examples.test))
+            _, test = examples.sides_for(recipe)
+            predictions = folder.write_table("predictions", model.predict(test))
             errors = error_metrics(predictions, self._roles.label).drop("row_count")
-            sizes = (F.lit(getattr(examples, name)).cast("bigint").alias(name) for name in ("train_rows", "test_rows"))
+            counts = {"train_rows": model.train_rows, "test_rows": predictions.count()}
+            sizes = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
             metrics = folder.write_table("metrics", errors.select(F.lit(recipe.name).alias("model"), *sizes, "*"))
             details = {"intercept": model.intercept, "settings": dict(recipe.settings)}
             folder.write_json("figures", metrics.first().asDict() | details)

@@ -1,6 +1,6 @@
 """Reading fitted models: which inputs matter, by name.
 
-The functions take a model's weights table, which has one row per slot. The encoder limits the number of slots.
+The functions take a model's weights table, which has one row per slot.
 """
 
 import math

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,11 +10,11 @@ import numpy as np
 from pyspark.ml import Model, regression
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillcast.learning.encoding import Encoder
-from tillcast.learning.examples import Examples
+from tillcast.learning.examples import Examples, room_to_fit
 from tillcast.learning.recipes import Recipe
 from tillcast.operators.splits import with_side
 from tillcast.schema import Roles
@@ -24,9 +23,6 @@ from tillcast.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
 
-# Fewer rows than this are all repeated alike. Otherwise a tree's random sample may be empty, and it predicts 0.
-_FEWEST_ROWS = 25
-
 
 @dataclass(frozen=True)
 class FittedModel:
@@ -34,26 +30,41 @@ class FittedModel:
 
     encoder: Encoder
     predictor: Model | None
+    train_rows: int = 0
+    label_range: Sequence[float] = ()
 
     @classmethod
     def fit(cls, recipe: Recipe, examples: Examples) -> FittedModel:
         """Fit on the training side of the examples."""
-        if not examples.train_rows:
+        train, _ = examples.sides_for(recipe)
+        label = examples.encoder.roles.label
+        extremes = Summarizer.metrics("min", "max").summary(F.col("features")) if recipe.is_linear else F.lit(None)
+        # Grouping leaves no row at all for an empty frame, where the extremes of vectors would fail.
+        figures = train.groupBy(F.isnull(label)).agg(F.count("*"), F.min(label), F.max(label), extremes).first()
+        if figures is None:
             log.warning("%s has no usable training rows and will predict nothing", recipe.name)
             return cls(examples.encoder, None)
-        is_linear = recipe.estimator is regression.LinearRegression
-        train = _without_constants(examples.train) if is_linear else examples.train
-        if examples.train_rows < _FEWEST_ROWS:
-            copies = F.array_repeat(F.lit(0), math.ceil(_FEWEST_ROWS / examples.train_rows))
-            train = train.withColumn("_copy", F.explode(copies))
-        estimator = recipe.estimator(labelCol=examples.encoder.roles.label, **recipe.settings)
-        return cls(examples.encoder, estimator.fit(train))
+        _, rows, low, high, extremes = figures
+        if rows == 1:
+            # MLlib refuses slots declared as two-valued unless it has two rows. One row allows no split either way.
+            train = train.withMetadata("features", {"ml_attr": {"num_attrs": examples.encoder.slot_count}})
+        estimator = recipe.estimator(labelCol=label, **recipe.settings)
+        with room_to_fit(train.sparkSession, rows):
+            predictor = estimator.fit(_without_constants(train, extremes) if recipe.is_linear else train)
+        return cls(examples.encoder, predictor, rows, (low, high))
 
     def predict(self, encoded: DataFrame) -> DataFrame:
-        """Replace ``features`` with a ``prediction``, which is null if nothing was learned."""
+        """Replace ``features`` with a ``prediction``, which is null if nothing was learned.
+
+        A tree whose random sample was empty votes 0. So that this cannot show, a forest, which averages labels, is held
+        to their range, and any model that saw one label only predicts that label.
+        """
         if self.predictor is None:
             return encoded.drop("features").withColumn("prediction", F.lit(None).cast("double"))
-        return self.predictor.transform(encoded).drop("features")
+        predicted, (low, high) = self.predictor.transform(encoded).drop("features"), self.label_range
+        if low == high or isinstance(self.predictor, regression.RandomForestRegressionModel):
+            return predicted.withColumn("prediction", F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
+        return predicted
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Every raw row's ``keep`` columns, ``is_scored``, and a ``prediction`` that is null if an input is faulty.
@@ -86,29 +97,29 @@ class FittedModel:
         self.encoder.save(folder)
         if self.predictor is not None:
             self.predictor.write().session(folder.spark).save((folder / "predictor").path)
-        folder.write_json("model", {"class": self.predictor and type(self.predictor).__name__})
+        kind = self.predictor and type(self.predictor).__name__
+        folder.write_json("model", {"class": kind, "train_rows": self.train_rows, "label_range": self.label_range})
 
     @classmethod
     def load(cls, folder: Folder) -> FittedModel:
         """The model that ``save`` wrote."""
-        kind = folder.read_json("model")["class"]
+        saved = folder.read_json("model")
+        kind = saved.pop("class")
         predictor = getattr(regression, kind).load((folder / "predictor").path) if kind else None
-        return cls(Encoder.load(folder), predictor)
+        return cls(Encoder.load(folder), predictor, **saved)
 
 
 def saved_model(train: DataFrame, recipe: Recipe, roles: Roles, folder: Folder) -> FittedModel:
     """The model that ``folder`` holds, as loaded from it. If there is none yet, it is first fitted on all rows."""
 
     def fit_and_save(attempt: Folder) -> None:
-        examples = Examples.prepare(with_side(train, is_test=F.lit(False)), roles)
-        FittedModel.fit(recipe, examples).save(attempt)
+        FittedModel.fit(recipe, Examples(with_side(train, is_test=F.lit(False)), roles)).save(attempt)
 
     return FittedModel.load(folder.build_once(fit_and_save))
 
 
-def _without_constants(train: DataFrame) -> DataFrame:
+def _without_constants(train: DataFrame, extremes: Row) -> DataFrame:
     """The examples with constant slots zeroed, as rounding may otherwise earn one a huge coefficient."""
-    extremes = train.select(Summarizer.metrics("min", "max").summary(F.col("features"))).first()[0]
     mask = (extremes["min"].toArray() < extremes["max"].toArray()).astype(float)
     masking = ElementwiseProduct(scalingVec=mask, inputCol="_unmasked", outputCol="features")
     return masking.transform(train.withColumnRenamed("features", "_unmasked"))

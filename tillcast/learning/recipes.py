@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, regression
 
+from tillcast import __version__
 from tillcast.schema import SEED
 
 
+def filing_name(title: str, *identity: object) -> str:
+    """The name under which a result is kept. It changes with anything that decides the result."""
+    digest = hashlib.sha256(repr((identity, __version__)).encode()).hexdigest()
+    return f"{title.lower().replace(' ', '-')}-{digest[:16]}"
+
+
 @dataclass(frozen=True)
 class Recipe:
     """A named MLlib regressor with its settings."""
@@ -19,6 +27,11 @@ class Recipe:
     estimator: type[Estimator]
     settings: Mapping[str, float]
 
+    @property
+    def is_linear(self) -> bool:
+        """Whether the fit only sums over the rows, so that their order and spread do not matter."""
+        return self.estimator is regression.LinearRegression
+
     def with_settings(self, **changes: float) -> Recipe:
         """The same recipe with some of MLlib's parameters changed or added."""
         return replace(self, settings={**self.settings, **changes})

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import all_finite, finite, pack
-from tillcast.learning.examples import in_fitting_order
+from tillcast.learning.examples import in_fitting_order, room_to_fit
 from tillcast.operators.profiles import amount_profile
 from tillcast.operators.reshape import column_names, stack_columns
 from tillcast.operators.staging import pin
@@ -21,8 +21,8 @@ from tillcast.operators.summaries import describe_columns, mean_by
 from tillcast.schema import SEED, Roles
 from tillcast.sources.tables import small_frame
 
-# k-means stops when its centres no longer move; this only guards against cycling.
-_MOST_ITERATIONS = 500
+# k-means stops when its centres no longer move. Not having stopped by then is an error.
+_MOST_ITERATIONS = 10_000
 
 # Ever more thorough searches for starting centres, tried in turn while a cluster stays empty.
 _INIT_STEPS = (2, 5, 10)
@@ -77,11 +77,14 @@ class Clusters:
     @classmethod
     def fit(cls, points: DataFrame, label: str, count: int = 3, seed: int = SEED) -> Clusters:
         """Cluster stored points. There are fewer clusters only if there are fewer distinct points."""
-        if points.isEmpty():
+        if not (rows := points.count()):
             return cls(None, ())
         k_means = KMeans(featuresCol="point", predictionCol="_cluster", k=count, seed=seed, maxIter=_MOST_ITERATIONS)
         for steps in _INIT_STEPS:
-            model = k_means.setInitSteps(steps).fit(points)
+            with room_to_fit(points.sparkSession, rows):
+                model = k_means.setInitSteps(steps).fit(points)
+            if model.summary.numIter >= _MOST_ITERATIONS:
+                raise RuntimeError(f"The cluster centres have not settled in {_MOST_ITERATIONS} iterations.")
             means = mean_by(model.transform(points), ["_cluster"], label)
             rising = means.orderBy(F.asc_nulls_last(f"avg_{label}"), "_cluster").take(count)
             if len(rising) == count:

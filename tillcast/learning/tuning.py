@@ -1,19 +1,22 @@
-"""Cross-validation of boosted trees over their depth and number."""
+"""Cross-validation: of any one model, and of boosted trees over their depth and number."""
 
 import math
+from collections.abc import Callable
 from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.learning.examples import Examples, fits_at_once
+from tillcast.learning.examples import Examples
 from tillcast.learning.models import FittedModel
-from tillcast.learning.recipes import Search
+from tillcast.learning.recipes import Recipe, Search
+from tillcast.operators.quality import is_usable
 from tillcast.operators.ranking import rank_few
+from tillcast.operators.reshape import union_all
 from tillcast.operators.splits import random_folds, with_side
 from tillcast.schema import Roles
-from tillcast.session import concurrently
+from tillcast.session import Result, concurrently
 from tillcast.sources.tables import small_frame
 
 
@@ -21,30 +24,47 @@ def fold_errors(train: DataFrame, search: Search, roles: Roles) -> DataFrame:
     """The RMSE of every candidate on every fold, with encodings and trees fitted without that fold.
 
     Boosting adds one tree at a time, so a smaller ensemble is the start of a larger one: one fit per fold and depth
-    gives the errors of all tree counts, where ``CrossValidator`` would fit and encode for each. As many fits run side
-    by side as the cluster has room for. A fold without usable rows has a null error.
+    gives the errors of all tree counts, where ``CrossValidator`` would fit and encode for each. A fold without usable
+    rows has a null error.
     """
     spark = train.sparkSession
-    dealt = random_folds(train, roles.key, search.folds)
-    room = fits_at_once(spark, train.count())
-    depths_at_once = min(room, len(search.depths))
-    folds_at_once = min(room // depths_at_once, search.folds)
 
-    def validate(fold: int) -> list[tuple]:
-        examples = Examples.prepare(with_side(dealt, F.col("fold") == fold), roles, folds_at_once * depths_at_once)
+    def validate(fold: int, examples: Examples) -> list[tuple]:
         fits = (partial(_errors_by_tree_count, examples, search, depth) for depth in search.depths)
-        by_depth = zip(search.depths, concurrently(spark, fits, depths_at_once))
+        by_depth = zip(search.depths, concurrently(spark, fits))
         return [(depth, trees, fold, rmse) for depth, errors in by_depth for trees, rmse in errors.items()]
 
-    by_fold = concurrently(spark, (partial(validate, fold) for fold in range(search.folds)), folds_at_once)
+    by_fold = _for_each_fold(train, search.folds, roles, validate)
     return small_frame(spark, chain(*by_fold), "max_depth int, tree_count int, fold int, rmse double")
 
 
+def out_of_fold_predictions(train: DataFrame, recipe: Recipe, folds: int, roles: Roles) -> DataFrame:
+    """Every usable row's key, ``fold`` and label, with the ``prediction`` of a model of the other folds alone."""
+
+    def predict(fold: int, examples: Examples) -> DataFrame:
+        _, held_out = examples.sides_for(recipe)
+        predicted = FittedModel.fit(recipe, examples).predict(held_out)
+        return predicted.select(roles.key, F.lit(fold).alias("fold"), roles.label, "prediction")
+
+    return union_all(_for_each_fold(train.where(is_usable(roles)), folds, roles, predict))
+
+
+def _for_each_fold(train: DataFrame, folds: int, roles: Roles, step: Callable[[int, Examples], Result]) -> list[Result]:
+    """Run a step for every fold, side by side, on examples that have that fold as their test side."""
+    dealt = random_folds(train, roles.key, folds)
+
+    def run(fold: int) -> Result:
+        return step(fold, Examples(with_side(dealt, F.col("fold") == fold), roles))
+
+    return concurrently(train.sparkSession, (partial(run, fold) for fold in range(folds)))
+
+
 def _errors_by_tree_count(examples: Examples, search: Search, depth: int) -> dict[int, float | None]:
-    if not (examples.train_rows and examples.test_rows):
+    recipe = search.candidate(depth, max(search.tree_counts))
+    train, test = examples.sides_for(recipe)
+    if train.isEmpty() or test.isEmpty():
         return dict.fromkeys(search.tree_counts)
-    model = FittedModel.fit(search.candidate(depth, max(search.tree_counts)), examples)
-    squared_errors = model.predictor.evaluateEachIteration(examples.test, "squared")
+    squared_errors = FittedModel.fit(recipe, examples).predictor.evaluateEachIteration(test, "squared")
     return {trees: math.sqrt(squared_errors[trees - 1]) for trees in search.tree_counts}
 
 

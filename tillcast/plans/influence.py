@@ -10,17 +10,27 @@ from tillcast.functions.dates import DATE_FEATURES
 from tillcast.learning import influence
 from tillcast.learning.experiments import Trial
 from tillcast.learning.recipes import STANDARD_LINEUP, Lineup
-from tillcast.operators.correlation import rank_features
-from tillcast.operators.reshape import union_all
+from tillcast.learning.scenarios import mean_responses
+from tillcast.operators.correlation import leading_features, rank_features
+from tillcast.operators.quality import is_usable
+from tillcast.operators.quantiles import values_at
+from tillcast.operators.reshape import stack_columns, union_all
+from tillcast.operators.splits import holdout_split, sides
+from tillcast.operators.staging import pin
 from tillcast.plans.correlations import LISTED
 from tillcast.plans.predictions import holdout_experiment
 from tillcast.schema import DIMENSIONS, MEASURES, RESTAURANT_ROLES
 from tillcast.sources.folders import Folder
-from tillcast.sources.tables import read_restaurants
+from tillcast.sources.tables import read_restaurants, small_frame
 
 # The lengths of the lists of single slots, of named features and of coefficients.
 TOP_SLOTS, TOP_FEATURES, TOP_COEFFICIENTS = 25, 20, 15
 
+_CURVE_COLUMNS = (
+    "driver_rank int, feature string, decile int, feature_value double, test_rows bigint, avg_prediction double,"
+    " effect double"
+)
+
 
 def slot_importances(trial: Trial) -> DataFrame:
     """The slots that a tree model relies on most."""
@@ -124,3 +134,33 @@ def consensus_revenue_drivers(
     lengths = {"correlation": LISTED, "forest": TOP_FEATURES, "boosted": TOP_FEATURES, "linear": TOP_COEFFICIENTS}
     lists_made = sum((F.col(f"{kind}_rank") <= length).cast("int") for kind, length in lengths.items())
     return reduce(lambda left, right: left.join(right, "feature"), rankings).withColumn("top_list_count", lists_made)
+
+
+def driver_response_curves(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, lineup: Lineup = STANDARD_LINEUP
+) -> DataFrame:
+    """Show by how many dollars the forest's prediction moves with each of its 20 most important measures.
+
+    Each measure is set in turn to its nine deciles among the training rows, in all held-out rows at once. ``effect`` is
+    how far their mean prediction then lies from that of the rows as they are.
+    """
+    forest = holdout_experiment(spark, data_dir, model_dir).trial(lineup.forest)
+    if forest.figures["rmse"] is None:
+        return small_frame(spark, [], _CURVE_COLUMNS)
+    ranking = influence.rank_measures(forest.weights(), "feature_rank").withColumnRenamed("slot_name", "feature")
+    leaders = leading_features(ranking, TOP_FEATURES)
+
+    train, test = sides(holdout_split(read_restaurants(spark, data_dir), "record_id"))
+    cells = stack_columns(pin(train.where(is_usable(RESTAURANT_ROLES)).select(*leaders)), leaders)
+    places = {f"decile_{n}": F.expr(f"({n} * value_count + 9) DIV 10 - 1") for n in range(1, 10)}
+    points = [
+        (row.position + 1, leaders[row.position], decile, row[name])
+        for row in sorted(values_at(cells, "value", ["position"], places).collect())
+        for decile, name in enumerate(places, 1)
+    ]
+    count, unchanged, means = mean_responses(forest.model(), test, [(name, value) for _, name, _, value in points])
+    rows = (
+        (rank, name, decile, value, count, means[name, value], means[name, value] - unchanged)
+        for rank, name, decile, value in points
+    )
+    return small_frame(spark, rows, _CURVE_COLUMNS)

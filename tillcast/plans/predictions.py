@@ -6,26 +6,36 @@ Without a ``model_dir``, they are kept for the jobs of the same Spark applicatio
 """
 
 from collections.abc import Sequence
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.learning.experiments import Experiment, Trial, best_trial, comparison
-from tillcast.learning.models import saved_model
-from tillcast.learning.recipes import STANDARD_LINEUP, Lineup
-from tillcast.operators.evaluation import fit_grid, residual_histogram, residual_stats, scorecard, with_residuals
+from tillcast.learning.models import FittedModel, saved_model
+from tillcast.learning.recipes import STANDARD_LINEUP, Lineup, filing_name
+from tillcast.learning.scenarios import best_alternatives
+from tillcast.operators.evaluation import (
+    error_metrics,
+    fit_grid,
+    residual_histogram,
+    residual_stats,
+    scorecard,
+    with_residuals,
+)
 from tillcast.operators.lookups import attach
+from tillcast.operators.quality import is_usable
 from tillcast.operators.splits import holdout_split
+from tillcast.plans.categories import FORMAT
 from tillcast.schema import RESTAURANT_ROLES
 from tillcast.sources.folders import Folder
-from tillcast.sources.tables import read_restaurants, read_table, table_version
+from tillcast.sources.tables import kept_results, read_restaurants, read_table, small_frame
 
 
 def holdout_experiment(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Experiment:
     """The experiment on the restaurants table that all modelling jobs share."""
-    restaurants = read_restaurants(spark, data_dir)
-    store = Folder(spark, str(model_dir)) if model_dir else Folder.of_application(spark) / "models"
-    return Experiment(holdout_split(restaurants, "record_id"), store / f"holdout-{table_version(restaurants)}")
+    split = holdout_split(read_restaurants(spark, data_dir), "record_id")
+    return Experiment(split, kept_results(spark, data_dir, model_dir) / "holdout")
 
 
 def _held_out_errors(trial: Trial) -> DataFrame:
@@ -116,21 +126,88 @@ def best_model_fit_grid(
     return fit_grid(_winner(trials).predictions(), "revenue")
 
 
+def cross_validate_best_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    lineup: Lineup = STANDARD_LINEUP,
+    folds: int = 5,
+) -> DataFrame:
+    """Check that the winner of the comparison holds up, by predicting each training restaurant from the other folds.
+
+    Reports the RMSE of every fold and their average beside the winner's on the held-out rows. Without a winner, for
+    lack of usable training or test rows, the result is empty.
+    """
+    experiment = holdout_experiment(spark, data_dir, model_dir)
+    trials = experiment.trials(lineup)
+    if (winner := best_trial(trials)) is None:
+        columns = "record_id bigint, model string, fold int, revenue double, prediction double, residual double"
+        return small_frame(spark, [], columns)
+
+    predictions = experiment.out_of_fold(lineup[trials.index(winner)], folds)
+    errors = dict(sorted(error_metrics(predictions, "revenue", ["fold"]).select("fold", "rmse").collect()))
+    average = fmean(errors.values()) if errors else None
+    figures = {"model": winner.name, "fold_rmse": errors, "avg_rmse": average, "test_rmse": winner.figures["rmse"]}
+    Folder.for_job(spark, "cross_validate_best_model", output_dir).report("cross_validation", figures)
+    model, residual = F.lit(winner.name).alias("model"), F.expr("revenue - prediction AS residual")
+    return predictions.select("record_id", model, "fold", "revenue", "prediction", residual)
+
+
+def _scoring_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None, lineup: Lineup, frozen: bool
+) -> FittedModel:
+    if frozen and not model_dir:
+        raise ValueError("A frozen model needs a model_dir to be kept in.")
+    if frozen:
+        folder = Folder(spark, str(model_dir)) / "frozen_scoring_model"
+    else:
+        folder = kept_results(spark, data_dir, model_dir) / filing_name("scoring", lineup.boosted.identity())
+    return saved_model(read_restaurants(spark, data_dir), lineup.boosted, RESTAURANT_ROLES, folder)
+
+
 def score_planned_restaurants(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
     lineup: Lineup = STANDARD_LINEUP,
+    frozen: bool = False,
 ) -> DataFrame:
     """Predict the revenue of planned restaurants with boosted trees fitted on all existing ones.
 
-    The model is applied as loaded from ``scoring_model`` under ``model_dir``, or else under ``output_dir``. Only the
-    first run with that folder fits it, so proposals scored at different times stay comparable. The result is
+    The model is saved and applied as loaded. It is fitted anew when the restaurants or its settings change, unless it
+    is ``frozen``: then the first one stays, so that proposals scored at different times are comparable. The result is
     written to ``predictions``. A proposal with an invalid date or a gap in its measures stays in it, unscored.
     """
-    output = Folder.for_job(spark, "score_planned_restaurants", output_dir)
-    store = Folder(spark, str(model_dir)) if model_dir else output
-    model = saved_model(read_restaurants(spark, data_dir), lineup.boosted, RESTAURANT_ROLES, store / "scoring_model")
+    model = _scoring_model(spark, data_dir, model_dir, lineup, frozen)
+    scored = model.score(read_table(spark, data_dir, "planned_restaurants"), keep=["plan_id", "city"])
+    return Folder.for_job(spark, "score_planned_restaurants", output_dir).write_table("predictions", scored)
+
+
+def recommend_planned_formats(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    lineup: Lineup = STANDARD_LINEUP,
+    frozen: bool = False,
+) -> DataFrame:
+    """Find the brand and service type that would earn most at each planned site, and the gain over the plan.
+
+    The model of ``score_planned_restaurants`` tries the plan's own pair and every complete pair among the usable
+    restaurants. A proposal that cannot be scored has no candidates.
+    """
+    model = _scoring_model(spark, data_dir, model_dir, lineup, frozen)
+    formats = read_restaurants(spark, data_dir).where(is_usable(RESTAURANT_ROLES)).select(*FORMAT).dropna()
     planned = read_table(spark, data_dir, "planned_restaurants")
-    return output.write_table("predictions", model.score(planned, keep=["plan_id", "city"]))
+    is_scored = F.col("candidate_count").isNotNull()
+    return planned.join(best_alternatives(model, planned, "plan_id", formats), "plan_id", "left").select(
+        "plan_id",
+        "city",
+        is_scored.alias("is_scored"),
+        "prediction",
+        F.coalesce("candidate_count", F.lit(0)).alias("candidate_count"),
+        *(F.when(is_scored, F.coalesce(f"best_{name}", name)).alias(f"best_{name}") for name in FORMAT),
+        "best_prediction",
+        F.expr("best_prediction - prediction AS gain"),
+    )

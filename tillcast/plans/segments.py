@@ -1,6 +1,7 @@
 """Natural segments of restaurants, formed on the 20 measures that are most correlated with revenue.
 
-A restaurant takes part if those 20 are finite, whether or not its revenue is known.
+A restaurant takes part if those 20 are finite, whether or not its revenue is known. The choice of the 20 is kept
+like a fitted model, so that only the first of these jobs ranks all measures.
 """
 
 from collections.abc import Sequence
@@ -8,42 +9,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.learning.recipes import filing_name
 from tillcast.learning.segments import Clusters, Components, Scaler, feature_contrast
 from tillcast.operators.binning import with_grid_cells
 from tillcast.operators.correlation import top_features
 from tillcast.schema import MEASURES, RESTAURANT_ROLES
 from tillcast.session import concurrently
 from tillcast.sources.folders import Folder
-from tillcast.sources.tables import read_restaurants
+from tillcast.sources.tables import kept_results, read_restaurants
 
 SEGMENT_FEATURES = 20
 
 
-def _top_measures(restaurants: DataFrame) -> list[str]:
-    return top_features(restaurants, "revenue", MEASURES, SEGMENT_FEATURES)
+def _top_measures(spark: SparkSession, data_dir: str, model_dir: str | None) -> list[str]:
+    def rank(attempt: Folder) -> None:
+        names = top_features(read_restaurants(spark, data_dir), "revenue", MEASURES, SEGMENT_FEATURES)
+        attempt.write_json("ranking", {"features": names})
 
+    folder = kept_results(spark, data_dir, model_dir) / filing_name("top measures", SEGMENT_FEATURES)
+    return folder.build_once(rank).read_json("ranking")["features"]
 
-def _read_with_scaler(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scaler]:
+
+def _read_with_scaler(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[DataFrame, Scaler]:
     restaurants = read_restaurants(spark, data_dir)
-    return restaurants, Scaler.fit(restaurants, _top_measures(restaurants))
+    return restaurants, Scaler.fit(restaurants, _top_measures(spark, data_dir, model_dir))
 
 
-def standardize_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_top_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Put the 20 measures on a common scale as ``z1`` to ``z20``, the most correlated first."""
-    restaurants, scaler = _read_with_scaler(spark, data_dir)
+    restaurants, scaler = _read_with_scaler(spark, data_dir, model_dir)
     scores = (score.alias(f"z{rank}") for rank, score in enumerate(scaler.scores(), 1))
     return scaler.complete_rows(restaurants).select("record_id", *scores)
 
 
-def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def principal_components(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give the two main directions of variation among the 20 measures, and the share that each explains."""
-    restaurants, scaler = _read_with_scaler(spark, data_dir)
+    restaurants, scaler = _read_with_scaler(spark, data_dir, model_dir)
     return Components.fit(scaler.with_points(restaurants), scaler).table(spark, scaler.features)
 
 
-def cluster_revenue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_revenue_profile(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give the size, revenue and centre of three segments, the lowest-earning first."""
-    restaurants, scaler = _read_with_scaler(spark, data_dir)
+    restaurants, scaler = _read_with_scaler(spark, data_dir, model_dir)
     points = scaler.pinned_points(restaurants, RESTAURANT_ROLES)
     clusters = Clusters.fit(points, "revenue")
     profile = clusters.profile(clusters.assign(points), "revenue")
@@ -51,9 +58,9 @@ def cluster_revenue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.select(cluster_id, row_count, F.lit(scaler.rows).cast("bigint").alias("total_rows"), *figures)
 
 
-def cluster_feature_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_feature_contrast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show what sets each segment apart: its distance from the overall mean on every one of the measures."""
-    restaurants, scaler = _read_with_scaler(spark, data_dir)
+    restaurants, scaler = _read_with_scaler(spark, data_dir, model_dir)
     clusters = Clusters.fit(scaler.pinned_points(restaurants, RESTAURANT_ROLES), "revenue")
     return feature_contrast(clusters.assign(scaler.with_points(restaurants)), MEASURES)
 
@@ -67,14 +74,19 @@ def _map_cells(members: DataFrame) -> DataFrame:
     )
 
 
-def write_segments(restaurants: DataFrame, features: Sequence[str], output: Folder) -> dict[str, DataFrame]:
-    """Segment any frame of restaurants; write and return ``members``, ``profile``, ``components`` and ``map``."""
-    scaler = Scaler.fit(restaurants, features)
+def _segmented(restaurants: DataFrame, scaler: Scaler) -> tuple[DataFrame, Clusters, Components]:
     points = scaler.pinned_points(restaurants, RESTAURANT_ROLES)
     clusters, components = concurrently(
-        output.spark, [lambda: Clusters.fit(points, "revenue"), lambda: Components.fit(points, scaler)]
+        points.sparkSession, [lambda: Clusters.fit(points, "revenue"), lambda: Components.fit(points, scaler)]
     )
-    members = output.write_table("members", components.project(clusters.assign(points)).drop("point"))
+    return components.project(clusters.assign(points)).drop("point"), clusters, components
+
+
+def write_segments(restaurants: DataFrame, features: Sequence[str], output: Folder) -> dict[str, DataFrame]:
+    """Segment any frame of restaurants; write and return ``members``, ``profile``, ``components`` and ``map``."""
+    scaler = Scaler.fit(restaurants, features)
+    members, clusters, components = _segmented(restaurants, scaler)
+    members = output.write_table("members", members)
     output.report(
         "segmentation",
         {
@@ -93,15 +105,16 @@ def write_segments(restaurants: DataFrame, features: Sequence[str], output: Fold
     )
 
 
-def segment_restaurants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_restaurants(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Give each restaurant its segment and its place on a two-dimensional map, and write the segment tables."""
-    restaurants = read_restaurants(spark, data_dir)
+    features = _top_measures(spark, data_dir, model_dir)
     output = Folder.for_job(spark, "segment_restaurants", output_dir)
-    return write_segments(restaurants, _top_measures(restaurants), output)["members"]
+    return write_segments(read_restaurants(spark, data_dir), features, output)["members"]
 
 
-def segment_map_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_map_grid(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Count each segment's restaurants on a 40 by 40 map, which shows how well the segments stand apart."""
-    restaurants = read_restaurants(spark, data_dir)
-    output = Folder.for_job(spark, "segment_map_grid", output_dir)
-    return write_segments(restaurants, _top_measures(restaurants), output)["map"]
+    members, _, _ = _segmented(*_read_with_scaler(spark, data_dir, model_dir))
+    return _map_cells(members)

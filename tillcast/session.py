@@ -41,8 +41,8 @@ TASK_ROWS = Setting("spark.tillcast.taskRows", 500_000)
 PARTIAL_RESULTS = Setting("spark.tillcast.partialResults", 10_000)
 # How many independent steps of a job run at once.
 CONCURRENT_JOBS = Setting("spark.tillcast.concurrentJobs", 10)
-# The longest feature vector that is handed to a model.
-MAX_SLOTS = Setting("spark.tillcast.maxSlots", 200_000)
+# The longest feature vector that is handed to a model; 0 sets no limit.
+MAX_SLOTS = Setting("spark.tillcast.maxSlots", 0)
 
 _SUITED_SETTINGS = {
     "spark.ui.enabled": "false",

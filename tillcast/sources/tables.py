@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.schema import TABLE_SCHEMAS
+from tillcast.sources.folders import Folder
 
 
 def table_file(name: str) -> str:
@@ -25,10 +26,19 @@ def read_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "restaurants")
 
 
-def table_version(table: DataFrame) -> str:
-    """For a table as read, a text that changes when a file is added, removed or rewritten. Reads no column."""
-    file_hash = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    return table.where("_metadata.row_index = 0").agg(F.hex(F.bit_xor(file_hash))).first()[0] or "empty"
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes when a file of a table is added, removed or rewritten. No file is opened."""
+    listing = spark.read.load(f"{data_dir}/{table_file(name)}", "binaryFile", recursiveFileLookup=True)
+    return listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "empty"
+
+
+def kept_results(spark: SparkSession, data_dir: str, model_dir: str | None) -> Folder:
+    """Where all that is learned from the restaurants, as they stand now, is kept for later jobs.
+
+    That is under ``model_dir``, or else in a folder of this Spark application.
+    """
+    store = Folder(spark, str(model_dir)) if model_dir else Folder.of_application(spark) / "models"
+    return store / f"restaurants-{table_version(spark, data_dir, 'restaurants')}"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:

@@ -20,6 +20,7 @@ from tillcast.plans import (
     quality,
     segments,
     study,
+    summary,
     tuning,
 )
 from tillcast.streaming import jobs as streams
@@ -40,11 +41,41 @@ _MODULES = (
     predictions,
     influence,
     tuning,
+    summary,
     study,
     forecasts,
     streams,
 )
 
+# How reports are meant to be read. The first entry whose columns a result has gives its order.
+_READING_ORDERS = (
+    ("report_order",),
+    ("section", "revenue_rank"),
+    ("dimension", "revenue_rank"),
+    ("revenue_rank",),
+    ("model_name", "dimension", "predicted_rank"),
+    ("model_name", "predicted_rank"),
+    ("dimension", "predicted_rank"),
+    ("predicted_rank",),
+    ("model", "driver_rank"),
+    ("driver_rank", "decile"),
+    ("city", "feature_rank"),
+    ("feature_rank",),
+    ("importance_rank",),
+    ("correlation_rank",),
+    ("model_rank",),
+    ("x_rank",),
+    ("rmse", "model"),
+    ("model_name", "bin"),
+    ("feature", "bin"),
+    ("bin",),
+    ("record_id",),
+    ("plan_id",),
+    ("cluster_id",),
+    ("open_year", "open_month"),
+    ("open_year",),
+)
+
 
 def _is_job(member: object, module: ModuleType) -> bool:
     """A job is a public function of the module that makes a DataFrame from ``spark`` and ``data_dir`` alone."""
@@ -68,3 +99,8 @@ def purpose(job: Job) -> str:
 def accepts(job: Job, option: str) -> bool:
     """Whether a job takes an option such as ``output_dir``."""
     return option in inspect.signature(job).parameters
+
+
+def reading_order(result: DataFrame) -> tuple[str, ...]:
+    """The columns by which a job's result is best sorted for a reader; none if its rows have no natural order."""
+    return next((order for order in _READING_ORDERS if set(order) <= set(result.columns)), ())

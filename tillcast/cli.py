@@ -5,8 +5,9 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillcast.catalog import JOBS, Job, accepts, purpose
+from tillcast.catalog import JOBS, Job, accepts, purpose, reading_order
 from tillcast.plans.ingest import import_restaurants
 from tillcast.plans.quality import preview_restaurants
 from tillcast.plans.study import run_study
@@ -38,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
         "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
     on_spark.add_argument("--log-level", default="ERROR", metavar="LEVEL", help="of Spark's own messages (ERROR)")
-    on_spark.add_argument("--order-by", nargs="+", metavar="COLUMN", help="print the rows that come first by these")
+    on_spark.add_argument("--order-by", nargs="+", metavar="COLUMN", help="print in this order instead of by rank")
     on_spark.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print (20)")
 
     parser = argparse.ArgumentParser(prog="tillcast", description="Revenue analysis and forecasting on Spark.")
@@ -107,5 +108,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     size_shuffles(spark, Folder(spark, arguments.input_dir).size())
 
     result = arguments.action(spark, arguments)
-    shown = result.orderBy(arguments.order_by) if arguments.order_by else result
+    order = arguments.order_by or reading_order(result)
+    shown = result.orderBy(*map(F.asc_nulls_last, order)) if order else result
     shown.show(arguments.show, truncate=_SHOWN_CHARACTERS)

@@ -39,8 +39,8 @@ from tillcast.llm.frames import merged_spans, packed, row_key, type_of, unpacked
 from tillcast.llm.suffix_arrays import MOST_SHARD_BYTES, Suffixes
 from tillcast.llm.texts import RollingHash, Texts
 
-# The copies of a frequent passage are dealt out in lots of about this many shards.
-_SHARDS_PER_LOT = 4
+# The copies of a frequent passage are dealt out in lots of about so many.
+_COPIES_PER_LOT = 128
 # A merge holds about one window for so many bytes of a shard.
 _SHARD_BYTES_PER_MERGED_WINDOW = 4
 # The way of the rows that hand a shard's own findings on through the merge.
@@ -153,7 +153,7 @@ def _repeated_spans(passages: DataFrame, length: int, shard_bytes: int) -> DataF
 
     span = f"struct<row: {type_of(passages, 'row')}, start: long, end: long>"
     home = F.array_min(F.transform("stretches", lambda stretch: F.struct(stretch["anchor"], stretch["all_stretches"])))
-    lots = F.ceil(F.col("home.all_stretches") * F.length("text") / (_SHARDS_PER_LOT * shard_bytes))
+    lots = F.ceil(F.col("home.all_stretches") / _COPIES_PER_LOT)
     return (
         passages.withColumn("home", home)
         .repartition("home", F.pmod(F.xxhash64("row", "start"), lots))

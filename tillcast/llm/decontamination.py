@@ -16,23 +16,27 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import batch_portions, bounds_of, lists, owners
 from tillcast.llm.frames import merged_spans, packed, row_key, type_of, unpacked, valid_text
-from tillcast.llm.texts import PORTION_BYTES, ascii_words
+from tillcast.llm.texts import PORTION_BYTES, Words, ascii_words
 from tillcast.operators.lookups import attach
 from tillcast.operators.staging import Staged, pin, stage
 
-# A word: a run of anything but ASCII controls, white space and punctuation.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of anything but ASCII controls, white space and punctuation.
+_NOT_IN_WORDS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_WORD = f"[^{_NOT_IN_WORDS}]+"
 # A window of fewer words is a single shingle.
 _SHINGLE_WORDS = 3
 # A filter has about 2 ** 10 bits for each of its hashes, but never more than 32 MB.
 _SPARE_ADDRESS_BITS = 10
 _MOST_ADDRESS_BITS = 28
 
+_PROBES_AT_ONCE = 50_000
+
 
 @dataclass(frozen=True)
 class HashFilter:
@@ -63,8 +67,13 @@ class HashFilter:
 
 def _runs(words: Column, length: Column | int) -> Column:
     """Every run of so many words, joined by spaces. Fewer words make one run."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
+
+    def of(known: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(known) - length + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.array_join(F.slice(known, start, length), " "))
+
+    # Passing the words through a lambda computes them once, instead of once for every run.
+    return F.transform(F.array(words), of)[0]
 
 
 def _item_windows(benchmark: DataFrame, item_key: str, item_text: str, window_words: int) -> DataFrame:
@@ -131,22 +140,26 @@ def _prefixes(shingles: DataFrame, counts: DataFrame, containment: Fraction) ->
 def _probes(texts: DataFrame, wanted: HashFilter, lengths: Sequence[int], window_words: int) -> DataFrame:
     """Every place where a document may hold a prefix token, with all the words that a window there could cover."""
 
+    def of_length(rows: pa.Array, words: Words, length: int) -> Iterator[pa.RecordBatch]:
+        shingles, bounds = words.shingles(length)
+        passed, reach = wanted.passed(shingles), window_words - length if length == _SHINGLE_WORDS else 0
+        for found in np.split(passed, range(_PROBES_AT_ONCE, len(passed), _PROBES_AT_ONCE)):
+            text_of = np.searchsorted(bounds, found, "right") - 1
+            position, word_count = found - bounds[text_of], np.diff(words.bounds)[text_of]
+            first, end = np.maximum(position - reach, 0), np.minimum(position + length + reach, word_count)
+            base = words.bounds[text_of]
+            excerpts = words.texts.excerpts(words.starts[base + first], words.ends[base + end - 1]).to_arrow()
+            context = pc.replace_substring_regex(excerpts.cast(pa.string()), f"[{_NOT_IN_WORDS}]+", " ")
+            columns = [rows.take(text_of), shingles[found], position, word_count, first, context]
+            yield pa.record_batch(columns, ["row", "token", "position", "n_words", "context_start", "context"])
+
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_portions(batches, "text", PORTION_BYTES):
             words = ascii_words(batch["text"])
             for length in lengths:
-                shingles, bounds = words.shingles(length)
-                found = wanted.passed(shingles)
-                text_of = np.searchsorted(bounds, found, "right") - 1
-                position, word_count = found - bounds[text_of], np.diff(words.bounds)[text_of]
-                reach = window_words - length if length == _SHINGLE_WORDS else 0
-                first, end = np.maximum(position - reach, 0), np.minimum(position + length + reach, word_count)
-                base = words.bounds[text_of]
-                context = words.texts.excerpts(words.starts[base + first], words.ends[base + end - 1]).to_arrow()
-                columns = [batch["row"].take(text_of), shingles[found], position, word_count, first, context]
-                yield pa.record_batch(columns, ["row", "token", "position", "n_words", "context_start", "context"])
-
-    fields = "token long, position long, n_words long, context_start long, context binary"
+                yield from of_length(batch["row"], words, length)
+
+    fields = "token long, position long, n_words long, context_start long, context string"
     return texts.mapInArrow(probe, f"row {type_of(texts, 'row')}, {fields}")
 
 
@@ -158,17 +171,16 @@ def _verified(candidates: DataFrame, verbatim: bool) -> DataFrame:
     # A stretch lies within its document and covers the token. A verbatim one has the token at the window's offset.
     earliest = F.greatest(position - (F.col("offset") if verbatim else size - shingle_words), F.lit(0))
     latest = F.least(position - (F.col("offset") if verbatim else 0), F.greatest(n_words - size, F.lit(0)))
-    stretches = (
+    stretch = F.slice(F.split("context", " "), (F.col("start") - F.col("context_start") + 1).cast("int"), size)
+    shared = F.array_intersect(_runs(stretch, shingle_words), _runs(F.split("window", " "), shingle_words))
+    # The same words in the same order hold all of a window's shingles, so these need not be counted as well.
+    contains = F.array_join(stretch, " ") == F.col("window") if verbatim else F.size(shared) >= F.col("needed")
+    return (
         candidates.where(long_enough & (earliest <= latest))
-        .withColumn("context", F.regexp_extract_all(F.col("context").cast("string"), F.lit(_WORD), 0))
         .withColumn("start", F.explode(F.sequence(earliest, latest)))
-        .withColumn("stretch", F.slice("context", (F.col("start") - F.col("context_start") + 1).cast("int"), size))
+        .where(contains)
+        .select("row", "n_words", "window", "start", F.least(F.col("start") + size, n_words).alias("end"))
     )
-    shared = F.array_intersect(_runs(F.col("stretch"), shingle_words), _runs(F.split("window", " "), shingle_words))
-    contained = stretches.where(F.size(shared) >= F.col("needed"))
-    if verbatim:
-        contained = contained.where(F.array_join("stretch", " ") == F.col("window"))
-    return contained.select("row", "n_words", "window", "start", (F.col("start") + F.size("stretch")).alias("end"))
 
 
 def _as_written(share: float) -> Fraction:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.hashing import fingerprint
-from tillcast.llm.arrays import bounds_of, lists, structs
+from tillcast.llm.arrays import bounds_of, lists, portions, structs
 from tillcast.llm.components import unite, with_component_minimum
 from tillcast.llm.frames import bounded_sample, packed, unpacked
 from tillcast.llm.subspaces import Grid, Subspaces, occupied, range_join, rescaled, within_budget
@@ -28,6 +28,7 @@ from tillcast.schema import SEED
 
 # A cell's guests outnumber its residents, so it is split only beyond this many times the rows that it is meant for.
 _CROWDING = 4
+_COMPONENTS_AT_ONCE = 1 << 16
 
 _CELL = ("dims", "block", "cell")
 
@@ -45,21 +46,27 @@ def _has_direction(vector: Column) -> Column:
     return (finite & F.exists(vector, lambda x: x != 0)).eqNullSafe(True)
 
 
+def _places(vectors: pa.ListArray, spaces: Subspaces, grids: Sequence[Grid]) -> pa.ListArray:
+    found = []
+    for rows, matrix in _by_length(vectors):
+        for block, (grid, points) in enumerate(zip(grids, spaces.points(matrix))):
+            visitors, cells = grid.reach(points, spaces.budget)
+            ahead = cells - grid.home(points)[visitors]
+            places = rows[visitors], np.full(len(cells), block, np.int32), cells, ahead == 0
+            found.append([column[ahead >= 0] for column in places])
+    rows, blocks, cells, at_home = map(np.concatenate, zip(*found))
+    places = structs(block=blocks, cell=cells, is_resident=at_home).take(np.argsort(rows, kind="stable"))
+    return lists(bounds_of(np.bincount(rows)), places)
+
+
 def _cell_members(nodes: DataFrame, spaces: Subspaces, grids: Sequence[Grid]) -> DataFrame:
     """Each vector as a resident of its cell in every block, and as a guest in the later cells within its reach."""
 
     @F.arrow_udf("array<struct<block: int, cell: long, is_resident: boolean>>")
-    def places_of(vectors: pa.Array) -> pa.Array:
-        found = []
-        for rows, matrix in _by_length(vectors):
-            for block, (grid, points) in enumerate(zip(grids, spaces.points(matrix))):
-                visitors, cells = grid.reach(points, spaces.budget)
-                ahead = cells - grid.home(points)[visitors]
-                places = rows[visitors], np.full(len(cells), block, np.int32), cells, ahead == 0
-                found.append([column[ahead >= 0] for column in places])
-        rows, blocks, cells, at_home = map(np.concatenate, zip(*found))
-        places = structs(block=blocks, cell=cells, is_resident=at_home).take(np.argsort(rows, kind="stable"))
-        return lists(bounds_of(np.bincount(rows)), places)
+    def places_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in batches:
+            for rows in portions(vectors.value_lengths().to_numpy(), _COMPONENTS_AT_ONCE):
+                yield _places(vectors[rows], spaces, grids)
 
     return nodes.select("node", "copies", "vector", F.size("vector").alias("dims"), F.inline_outer(places_of("vector")))
 

@@ -106,6 +106,15 @@ def test_a_linear_fit_reads_the_table_without_a_shuffle(spark, odd_dir):
     assert "FileScan parquet" in plan and "ShuffleQueryStage" not in plan
 
 
+def test_a_number_is_constant_unless_a_usable_training_row_differs(spark, tmp_path):
+    rows = [plain_restaurant(5 * number + 1, x1=float(number), x2=0.0) for number in range(300)]
+    rows += [plain_restaurant(9001, x3=2.0), plain_restaurant(9002, x4=2.0, x5=None), plain_restaurant(9005, x6=2.0)]
+    split = holdout_split(read_restaurants(spark, write_tables(tmp_path, {"restaurants": rows})), "record_id")
+    examples = Examples(split, RESTAURANT_ROLES)
+    names = dict(tuples(examples.encoder.slots().select("slot", "slot_name")))
+    assert set(examples.encoder.numbers) - {names[slot] for slot in examples.constant_slots()} == {"x1", "x2", "x3"}
+
+
 def test_clusters_that_have_not_settled_are_an_error(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(clustering, "_MOST_ITERATIONS", 1)
     with pytest.raises(RuntimeError, match="not settled"):

@@ -7,10 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.functions.numbers import pack, quoted
 from tillcast.learning.encoding import Encoder
 from tillcast.learning.recipes import Recipe
+from tillcast.operators.quality import is_usable
 from tillcast.operators.splits import sides
 from tillcast.operators.staging import pin
+from tillcast.operators.summaries import with_date_features
 from tillcast.schema import Roles
 from tillcast.session import CONCURRENT_JOBS
 
@@ -19,6 +22,8 @@ _MOST_ROWS_PER_TASK = 250_000
 # Sending a task's split statistics costs about as much as gathering them from this many rows.
 _ROWS_WORTH_A_TASK = 2_500
 
+_ROWS_COMPARED = 100
+
 _rows_of_running_fits: list[int] = []
 _fit_ended = threading.Condition()
 
@@ -59,7 +64,7 @@ class Examples:
 
     def __init__(self, split: DataFrame, roles: Roles):
         self._given, _ = sides(split)
-        self.encoder = Encoder.learn(self._given, roles)
+        self.encoder, self.given_rows = Encoder.learn(self._given, roles), self._given.count()
         self._inputs = self.encoder.usable_inputs(split, [roles.key, "side", *roles.dimensions, roles.label])
         self._stored: DataFrame | None = None
         self._storing = threading.Lock()
@@ -73,9 +78,24 @@ class Examples:
         train, test = sides(self.encoder.vectorize(self._inputs) if recipe.is_linear else self._laid_out())
         return train.drop("side"), test.drop("side")
 
+    def constant_slots(self) -> list[int]:
+        """The slots of the numbers that have one value, other than zero, in all usable training rows.
+
+        A few rows clear nearly all numbers. The search for a row that differs in one of the others reaches the scan,
+        which skips every part of a Parquet table whose statistics show them constant.
+        """
+        roles, names = self.encoder.roles, self.encoder.numbers
+        usable = with_date_features(self._given.where(is_usable(roles)), roles.date)
+        suspects, seen, differs = range(len(names)), [], "true"
+        while suspects and (rows := usable.where(differs).select(pack(names)).take(_ROWS_COMPARED)):
+            seen += [numbers for (numbers,) in rows]
+            suspects = [place for place in suspects if all(numbers[place] == seen[0][place] != 0 for numbers in seen)]
+            differs = " OR ".join(f"{quoted(names[place])} <> {seen[0][place]!r}D" for place in suspects)
+        return [self.encoder.indicator_count + place for place in suspects]
+
     def _laid_out(self) -> DataFrame:
         with self._storing:
             if self._stored is None:
-                ordered = in_fitting_order(self._inputs, self.encoder.roles.key, self._given.count())
+                ordered = in_fitting_order(self._inputs, self.encoder.roles.key, self.given_rows)
                 self._stored = pin(self.encoder.vectorize(ordered))
             return self._stored

@@ -9,8 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import Model, regression
 from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.learning.encoding import Encoder
@@ -37,33 +36,33 @@ class FittedModel:
     def fit(cls, recipe: Recipe, examples: Examples) -> FittedModel:
         """Fit on the training side of the examples."""
         train, _ = examples.sides_for(recipe)
-        label = examples.encoder.roles.label
-        extremes = Summarizer.metrics("min", "max").summary(F.col("features")) if recipe.is_linear else F.lit(None)
-        # Grouping leaves no row at all for an empty frame, where the extremes of vectors would fail.
-        figures = train.groupBy(F.isnull(label)).agg(F.count("*"), F.min(label), F.max(label), extremes).first()
-        if figures is None:
+        encoder, label = examples.encoder, examples.encoder.roles.label
+        if train.isEmpty():
             log.warning("%s has no usable training rows and will predict nothing", recipe.name)
-            return cls(examples.encoder, None)
-        _, rows, low, high, extremes = figures
-        if rows == 1:
-            # MLlib refuses slots declared as two-valued unless it has two rows. One row allows no split either way.
-            train = train.withMetadata("features", {"ml_attr": {"num_attrs": examples.encoder.slot_count}})
+            return cls(encoder, None)
         estimator = recipe.estimator(labelCol=label, **recipe.settings)
-        with room_to_fit(train.sparkSession, rows):
-            predictor = estimator.fit(_without_constants(train, extremes) if recipe.is_linear else train)
-        return cls(examples.encoder, predictor, rows, (low, high))
+        with room_to_fit(train.sparkSession, examples.given_rows):
+            if recipe.is_linear:
+                line = estimator.fit(_without_constants(train, examples))
+                return cls(encoder, line, line.summary.numInstances)
+            rows, *label_range = train.agg(F.count("*"), F.min(label), F.max(label)).first()
+            if rows == 1:
+                # MLlib refuses slots declared as two-valued unless it has two rows. One row allows no split either way.
+                train = train.withMetadata("features", {"ml_attr": {"num_attrs": encoder.slot_count}})
+            return cls(encoder, estimator.fit(train), rows, label_range)
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Replace ``features`` with a ``prediction``, which is null if nothing was learned.
 
         A tree whose random sample was empty votes 0. So that this cannot show, a forest, which averages labels, is held
-        to their range, and any model that saw one label only predicts that label.
+        to their range, and so are any trees that saw one label only.
         """
         if self.predictor is None:
             return encoded.drop("features").withColumn("prediction", F.lit(None).cast("double"))
-        predicted, (low, high) = self.predictor.transform(encoded).drop("features"), self.label_range
-        if low == high or isinstance(self.predictor, regression.RandomForestRegressionModel):
-            return predicted.withColumn("prediction", F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
+        predicted = self.predictor.transform(encoded).drop("features")
+        if len(set(self.label_range)) == 1 or isinstance(self.predictor, regression.RandomForestRegressionModel):
+            low, high = map(F.lit, self.label_range)
+            return predicted.withColumn("prediction", F.least(F.greatest("prediction", low), high))
         return predicted
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -118,8 +117,9 @@ def saved_model(train: DataFrame, recipe: Recipe, roles: Roles, folder: Folder)
     return FittedModel.load(folder.build_once(fit_and_save))
 
 
-def _without_constants(train: DataFrame, extremes: Row) -> DataFrame:
-    """The examples with constant slots zeroed, as rounding may otherwise earn one a huge coefficient."""
-    mask = (extremes["min"].toArray() < extremes["max"].toArray()).astype(float)
+def _without_constants(train: DataFrame, examples: Examples) -> DataFrame:
+    """The examples with constant numbers zeroed, as rounding may otherwise earn one a huge coefficient."""
+    mask = np.ones(examples.encoder.slot_count)
+    mask[examples.constant_slots()] = 0
     masking = ElementwiseProduct(scalingVec=mask, inputCol="_unmasked", outputCol="features")
     return masking.transform(train.withColumnRenamed("features", "_unmasked"))

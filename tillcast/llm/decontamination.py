@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import batch_portions, bounds_of, lists, owners
+from tillcast.llm.arrays import batch_portions, bounds_of, column_portions, lists, owners
 from tillcast.llm.frames import merged_spans, packed, row_key, type_of, unpacked, valid_text
-from tillcast.llm.texts import PORTION_BYTES, Words, ascii_words
+from tillcast.llm.texts import PORTION_BYTES, Words, ascii_word_counts, ascii_words
 from tillcast.operators.lookups import attach
 from tillcast.operators.staging import Staged, pin, stage
 
@@ -183,6 +183,14 @@ def _verified(candidates: DataFrame, verbatim: bool) -> DataFrame:
     )
 
 
+def _word_count(text: str) -> Column:
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([ascii_word_counts(some) for some in column_portions(texts, PORTION_BYTES)]))
+
+    return count(valid_text(text))
+
+
 def _as_written(share: float) -> Fraction:
     return Fraction(share).limit_denominator(1_000_000)
 
@@ -228,7 +236,7 @@ def mark_contamination(
         .groupBy("row")
         .agg(F.max("n_words").alias("matched_words"), F.sort_array(F.collect_set("item")).alias("items"))
     )
-    counted = packed(docs, row=row_key(key, text), n_words=F.regexp_count(valid_text(text), F.lit(_WORD)).cast("long"))
+    counted = packed(docs, row=row_key(key, text), n_words=_word_count(text))
     share = _as_written(hit_share)
     enough = F.col("covered") * share.denominator >= F.col("matched_words") * share.numerator
     return unpacked(

@@ -99,15 +99,18 @@ class Texts:
             hashes[some] = scramble(rolling.of_spans(starts[some] - first, ends[some] - first))
         return hashes.view(np.int64)
 
-    def words(self) -> Words:
-        """The runs of a-z, digits and non-ASCII bytes."""
+    def word_spans(self) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the runs of a-z, digits and non-ASCII bytes."""
         data = self.data
         in_word = ((data - np.uint8(ord("a"))) < 26) | ((data - np.uint8(ord("0"))) < 10) | (data > 127)
         continues = np.zeros(len(data) + 1, bool)
         continues[1:-1] = in_word[1:] & in_word[:-1]
         continues[self.bounds] = False
-        starts = np.flatnonzero(in_word & ~continues[:-1])
-        ends = np.flatnonzero(in_word & ~continues[1:]) + 1
+        return np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
+
+    def words(self) -> Words:
+        """Those runs with their hashes."""
+        starts, ends = self.word_spans()
         return Words(self, starts, ends, self.hashes(starts, ends), np.searchsorted(starts, self.bounds))
 
 
@@ -116,6 +119,12 @@ def ascii_words(column: pa.Array) -> Words:
     return Texts.of(pc.ascii_lower(column)).words()
 
 
+def ascii_word_counts(column: pa.Array) -> np.ndarray:
+    """How many ``ascii_words`` each text has."""
+    texts = Texts.of(pc.ascii_lower(column))
+    return np.diff(np.searchsorted(texts.word_spans()[0], texts.bounds))
+
+
 def plain_words(column: pa.Array) -> Words:
     """The runs of letters and digits of any script in a text column, in lower case."""
     lowered = pc.utf8_lower(column)

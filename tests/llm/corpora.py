@@ -17,8 +17,8 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "ÉCOLE école İstanbul STRASSE straße",
-    "no break em\u0085next\x1cunit\x00nul",
-    "日本語のテキスト、空白なし。🙂🙂 👩‍👩‍👧",
+    "no\u00a0break\u2003em\u0085next\x1cunit\x00nul",
+    "日本語のテキスト、空白なし。🙂🙂 👩\u200d👩\u200d👧",
     "it's we'll THEY'RE 12345 3.14 <|endoftext|>  two  spaces \n\n\n tail   ",
     "...!!!???",
 ]

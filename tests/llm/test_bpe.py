@@ -43,7 +43,7 @@ def test_odd_and_very_long_texts_encode_as_the_library_does_and_decode_exactly(s
 
 
 @settings(deadline=None, max_examples=50)
-@given(st.lists(st.text(st.characters(max_codepoint=0x52F) | st.sampled_from(" \n's中🙂 　")), min_size=1))
+@given(st.lists(st.text(st.characters(max_codepoint=0x52F) | st.sampled_from(" \n's中🙂\u2028\u3000")), min_size=1))
 def test_any_text_encodes_as_the_library_does(codec, expected_ids, texts):
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 

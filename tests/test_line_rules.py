@@ -42,7 +42,7 @@ def test_the_load_the_quarantine_the_list_and_the_stream_agree(spark, tmp_path):
         3: (HEADER, "bad_number"),
         4: (line(2) + "\r", "bad_number"),
         5: ("   ", "too_few_fields"),
-        2: ("﻿" + line(3), "bad_number"),
+        2: ("\ufeff" + line(3), "bad_number"),
     }
     others = [(1, line(4)), (6, line(5, '"Pa\rris"')), (7, ""), (8, line(6))]
     lines = [*others, *((no, text) for no, (text, _) in rejected.items())]
@@ -91,7 +91,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     files = {name: lines for name, (lines, _) in refused.items()} | {
         "plain": [(1, HEADER), (2, line(1)), (3, line(1))],
         "shuffled": enumerate(
-            ["﻿" + shuffled(EXPORT_HEADER).upper(), shuffled(fields(2, 'a,"b"')), bad_number, too_short, ""], 1
+            ["\ufeff" + shuffled(EXPORT_HEADER).upper(), shuffled(fields(2, 'a,"b"')), bad_number, too_short, ""], 1
         ),
         "open quote": [(1, city_last(EXPORT_HEADER)), (2, city_last(fields(4, '"Up, town')))],
     }

@@ -19,7 +19,7 @@ _BLOCK_BYTES = 64 * 1024 * 1024
 _ROW_BITS = 33
 # A restored folder is known by this table, which has the name and the header of each export.
 _MANIFEST = "restored_exports"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 class Exports(NamedTuple):

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import quoted
-from tillcast.llm.bpe import token_ids
 from tillcast.llm.decontamination import mark_contamination
 from tillcast.llm.jobs import TOXIC_FROM, encode_with_digests, read_corpus_table, standard_codec
 from tillcast.llm.repeats import remove_repeats

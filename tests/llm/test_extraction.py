@@ -24,6 +24,9 @@ LAYOUTS = {
     "no names": f"<div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>© Nobody</div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td><a href=/>{OTHER}</a></table>",
     "wrapped in a form": f"<form><div class=has-sidebar><main>{BODY}</main><div class=sidebar>Hi</div></div></form>",
+    "bare form": f"<form>{MENU}{BODY}</form>",
+    "tagged": f"<div class='tag-social has-comments'>{BODY}</div><div id=comments>{OTHER} {OTHER} {OTHER}</div>",
+    "linked title": f"{MENU}<article>{BODY.replace('A title', '<a href=/self>A title</a>')}</article>",
     "menu left open": f"<nav>{MENU}<article>{BODY}",
     "hidden parts": f"<article>{BODY}<p hidden>{OTHER}</p><noscript>{OTHER}</noscript><form>{OTHER}</form></article>",
 }

@@ -40,12 +40,15 @@ _ARTICLE_NAME = re.compile(r"(article|blog|entry|main|page|post|story)[-_]?(body
 _ARTICLE_MARKS = {"main": 2, "article": 3, "articleBody": 3}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The rest of a name after these says what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"\b(category|has|no|tag|with)[-_]\S*")
 
 
 @dataclass
 class _Furniture:
-    """An element that is named as furniture. It proves a mere wrapper if the bulk of the page is inside."""
+    """An element that is named as furniture. It proves a mere wrapper if the title and most words are inside."""
 
+    is_header: bool
     words: int = 0
     holds_title: bool = False
 
@@ -64,7 +67,8 @@ class _Element:
     def child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         """An element within this one."""
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-        words = set() if tag in ("html", "body") else {word.lower() for word in _NAME_WORD.findall(names)}
+        telling = "" if tag in ("html", "body", "main") else _QUALIFIER.sub("", names)
+        words = {word.lower() for word in _NAME_WORD.findall(telling)}
         is_header = not self.article_mark and (tag == "header" or bool(words & _HEADER_WORDS))
         is_furniture = tag in _FURNITURE_TAGS or is_header or bool(words & _FURNITURE_WORDS)
         marks = [_ARTICLE_MARKS.get(name, 0) for name in (tag, attributes.get("role"), attributes.get("itemprop"))]
@@ -75,7 +79,7 @@ class _Element:
             self.in_link or (tag == "a" and "href" in attributes),
             _HEADINGS.get(tag, self.heading if tag in _INLINE else 0),
             max(self.article_mark, *marks, any(map(_ARTICLE_NAME.fullmatch, names.lower().split()))),
-            _Furniture() if is_furniture else self.furniture,
+            _Furniture(is_header) if is_furniture else self.furniture,
         )
 
 
@@ -137,9 +141,9 @@ class _BlockCutter(HTMLParser):
             _, element = max(pieces, key=lambda piece: len(piece[0].strip()))
             text = " ".join(words)
             self.blocks.append((text, len(words), linked / (len(text) - len(words) + 1), element))
-            if element.furniture:
-                element.furniture.words += len(words)
-                element.furniture.holds_title |= element.heading == 1 and element.article_mark > 0
+            if around := element.furniture:
+                around.words += len(words)
+                around.holds_title |= element.heading == 1 and (element.article_mark > 0 or not around.is_header)
 
 
 def cut_blocks(html: str) -> list[dict]:

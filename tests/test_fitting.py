@@ -16,7 +16,7 @@ from tillcast.learning.recipes import LINEAR, WIDE_SEARCH, Search
 from tillcast.operators.splits import holdout_split
 from tillcast.plans import predictions, segments, tuning
 from tillcast.schema import RESTAURANT_ROLES
-from tillcast.session import CONCURRENT_JOBS, concurrently
+from tillcast.session import CONCURRENT_JOBS, TASK_ROWS, concurrently
 from tillcast.sources.tables import read_restaurants, table_version
 
 BOOSTING = {"stepSize": 0.1, "subsamplingRate": 0.8, "seed": 42}
@@ -100,11 +100,17 @@ def test_small_fits_share_the_cluster_and_a_large_one_has_it_alone(spark):
     assert most == [1, 1, 1]
 
 
-def test_a_linear_fit_reads_the_table_without_a_shuffle(spark, odd_dir):
-    examples = Examples(holdout_split(read_restaurants(spark, odd_dir), "record_id"), RESTAURANT_ROLES)
+def test_a_large_linear_fit_needs_no_shuffle_and_comes_to_the_same(spark, learnable_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS.key, 1000)
+    examples = Examples(holdout_split(read_restaurants(session, learnable_dir), "record_id"), RESTAURANT_ROLES)
     plan = executed_plan(examples.sides_for(LINEAR)[0])
     assert "FileScan parquet" in plan and "ShuffleQueryStage" not in plan
 
+    scanned = predictions.holdout_experiment(session, learnable_dir, tmp_path).trial(LINEAR).figures
+    stored = predictions.holdout_experiment(spark, learnable_dir).trial(LINEAR).figures
+    assert all(scanned[name] == pytest.approx(stored[name], rel=1e-4) for name in ("train_rows", "rmse", "mae"))
+
 
 def test_a_number_is_constant_unless_a_usable_training_row_differs(spark, tmp_path):
     rows = [plain_restaurant(5 * number + 1, x1=float(number), x2=0.0) for number in range(300)]

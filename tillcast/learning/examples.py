@@ -15,7 +15,7 @@ from tillcast.operators.splits import sides
 from tillcast.operators.staging import pin
 from tillcast.operators.summaries import with_date_features
 from tillcast.schema import Roles
-from tillcast.session import CONCURRENT_JOBS
+from tillcast.session import CONCURRENT_JOBS, TASK_ROWS
 
 _MOST_ROWS_PER_TASK = 250_000
 
@@ -72,10 +72,14 @@ class Examples:
     def sides_for(self, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
         """The training rows and the test rows, with their key, dimensions, label and ``features``.
 
-        A linear fit only sums, so it reads them straight from the table. For trees they are laid out once and stored,
-        so that a partition which is lost during a fit comes back in the same order and is sampled as before.
+        For trees they are laid out once and stored, so that a partition which is lost during a fit comes back in the
+        same order and is sampled as before. A linear fit only sums, so it reads them straight from the table. The
+        exception is a table small enough to be one task: spreading that is three times quicker than reading it alone.
         """
-        train, test = sides(self.encoder.vectorize(self._inputs) if recipe.is_linear else self._laid_out())
+        if recipe.is_linear and self.given_rows > TASK_ROWS.of(self._inputs.sparkSession):
+            train, test = map(self.encoder.vectorize, sides(self._inputs))
+        else:
+            train, test = sides(self._laid_out())
         return train.drop("side"), test.drop("side")
 
     def constant_slots(self) -> list[int]:

@@ -114,7 +114,7 @@ def test_the_summary_repeats_the_other_reports_in_order(spark, learnable_dir, bo
     amount = f"${best.avg_revenue:,.2f}"
     assert {row[-4:] for row in rows} == {(best.city, best.brand, best.service_type, amount)}
     text = (tmp_path / "summary.txt").read_text()
-    assert text.endswith(f"{amount}\n")
+    assert text.endswith(f"{amount}\n") and max(map(len, text.splitlines())) < 120
     assert [line.endswith("(best)") for line in text.splitlines()[1:6]] == [row.is_best for row in rows]
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.money import dollar_text, ratio_text
@@ -19,6 +19,7 @@ from tillcast.sources.tables import read_restaurants
 
 # How many entries of each ranking the text names. The tables beside it hold them all.
 _NAMED_IN_TEXT = 10
+_SHOWN_CHARACTERS = 40
 
 
 def final_model_summary(
@@ -61,13 +62,20 @@ def final_model_summary(
     return summary
 
 
+def _shown(category: str) -> Column:
+    """A category in quotes, so that stray spaces show, and cut short if it is a pasted note."""
+    short = F.regexp_replace(category, rf"(?s)\A(.{{{_SHOWN_CHARACTERS}}}).+", "$1...")
+    return F.coalesce(F.concat(F.lit('"'), short, F.lit('"')), F.lit("(none)"))
+
+
 def _as_text(models: Sequence[Row], predicted: DataFrame, actual: DataFrame) -> str:
-    def leaders(ranking: DataFrame, section: str, rank: str, amount: str, names: Sequence[str]) -> list[Row]:
-        line = F.format_string("%2d. %s: %s", rank, F.concat_ws(" / ", *names), dollar_text(amount))
+    def leaders(ranking: DataFrame, section: str, rank: str, amount: str, name: Column) -> list[Row]:
+        line = F.format_string("%2d. %s: %s", rank, name, dollar_text(amount))
         return ranking.where(F.col(rank) <= _NAMED_IN_TEXT).orderBy(rank).select(section, line).collect()
 
-    expected = leaders(predicted, "dimension", "predicted_rank", "avg_predicted", ["category"])
-    earned = leaders(actual, "section", "revenue_rank", "avg_revenue", DIMENSIONS)
+    expected = leaders(predicted, "dimension", "predicted_rank", "avg_predicted", _shown("category"))
+    own_names = (F.when(F.col("section").rlike(f"^{name}$|combination"), _shown(name)) for name in DIMENSIONS)
+    earned = leaders(actual, "section", "revenue_rank", "avg_revenue", F.concat_ws(" / ", *own_names))
     rankings = [
         *((f"Average predicted revenue by {name}", expected, name) for name in DIMENSIONS),
         *((f"Average actual revenue by {name}", earned, name) for name in DIMENSIONS),

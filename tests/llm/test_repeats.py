@@ -23,12 +23,26 @@ def prefix_at(data, position, depth):
     return data[position : position + depth].ljust(depth, b"\0")
 
 
-def brute_force(texts, length):
+def word_runs(text, words):
+    """Every run of so many words, with its start and end."""
+    found = list(re.finditer(rb"\S+", text))
+    for first, last in zip(found, found[words - 1 :] if words else []):
+        yield b" ".join(text[first.start() : last.end()].split()), first.start(), last.end()
+
+
+def brute_force(texts, length, words=None):
     """Each text's removed spans and the pieces between them."""
     texts = [(text or "").encode() for text in texts]
     counts = Counter(text[start : start + length] for text in texts for start in range(len(text) - length + 1))
+    run_counts = Counter(run for text in texts for run, _, _ in word_runs(text, words))
     for text in texts:
         removed = bytearray(len(text))
+        for run, start, end in word_runs(text, words):
+            if run_counts[run] > 1:
+                removed[start:end] = b"\1" * (end - start)
+        for gap in re.finditer(rb"(?<=\S)\s+(?=\S)", text):
+            if removed[gap.start() - 1] and removed[gap.end()]:
+                removed[gap.start() : gap.end()] = b"\1" * len(gap[0])
         for start in range(len(text) - length + 1):
             if counts[text[start : start + length]] > 1:
                 removed[start : start + length] = b"\1" * length
@@ -39,7 +53,7 @@ def brute_force(texts, length):
 def assert_as_brute_force(spark, texts, length, **settings):
     rows = in_id_order(remove_repeats(documents(spark, texts), length=length, **settings))
     assert len(rows) == len(texts)
-    for row, (spans, kept) in zip(rows, brute_force(texts, length)):
+    for row, (spans, kept) in zip(rows, brute_force(texts, length, settings.get("words"))):
         assert row.removed_spans == spans
         assert row.n_removed == sum(end - start for start, end in spans)
         assert row.kept_bytes == b"".join(kept)
@@ -103,6 +117,31 @@ def test_a_shard_for_every_passage_leaves_all_the_work_to_the_merge(spark, lengt
     assert_as_brute_force(spark, texts, length, shard_bytes=1)
 
 
+def test_the_number_of_words_is_exact_whatever_white_space_parts_them(spark):
+    enough, one_short = (" ".join(f"{letter}{n}" for n in range(words)) for letter, words in (("é", 51), ("b", 50)))
+    rewrapped = enough.replace(" ", "\r\n", 9)
+    texts = [f"one {enough} two", f"\t{rewrapped}", f"three {one_short} four", f"five {one_short} six", None, ""]
+    rows = in_id_order(remove_repeats(documents(spark, texts, partitions=1), words=51))
+    assert [row.kept_text for row in rows] == ["one  two", "\t", *texts[2:]]
+
+
+@pytest.mark.parametrize("words, shard_bytes", [(51, 4000), (2, 1 << 20)])
+def test_repeated_words_and_repeated_bytes_go_together(spark, words, shard_bytes):
+    chance, quarry, frequent = random.Random(words), prose(0, 1000), prose(1, 55)
+    texts = [*ODD_TEXTS, "a " * 51, "b " * 52, "x y " * 20_000, "z" * 401, prose(2, 20_000) + " " + frequent]
+    texts += [f"{prose(n + 100, 30)} {frequent} {prose(n + 300, 30)}" for n in range(150)]
+    texts += [quarry[start : start + chance.randrange(600)] for start in chance.choices(range(len(quarry)), k=40)]
+    assert_as_brute_force(spark, texts, 400, words=words, shard_bytes=shard_bytes)
+
+
+def test_both_rules_share_one_shuffle_of_the_documents(spark):
+    result = remove_repeats(read_corpus_table(spark, supplied_tables("sf0.001"), "documents"), words=51)
+    rows = in_id_order(result)
+    expected = brute_force([row.text for row in rows], 400, words=51)
+    assert [row.removed_spans for row in rows] == [spans for spans, _ in expected]
+    assert executed_plan(result).count("FileScan") == 1
+
+
 def test_the_job_equals_brute_force_and_shuffles_the_documents_once(spark):
     data_dir = supplied_tables("sf0.001")
     docs = in_id_order(read_corpus_table(spark, data_dir, "documents"))

@@ -5,16 +5,16 @@ it, so equal windows have equal anchors. Consecutive windows with the same ancho
 the corpus has an anchor, and that anchor does not recur within it, none of its windows is repeated.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import quoted
 from tillcast.llm.arrays import batch_portions, bounds_at, changes, list_bounds, lists, owners, ranges, scramble
-from tillcast.llm.frames import type_of, utf8_bytes
+from tillcast.llm.frames import beside_texts, type_of, utf8_bytes
 from tillcast.llm.texts import PORTION_BYTES, RollingHash, Texts
 from tillcast.operators.lookups import salted_join
 from tillcast.operators.staging import pin
@@ -87,25 +87,30 @@ def _passages(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
-def suspect_passages(docs: DataFrame, text: str, length: int) -> DataFrame:
+def suspect_passages(
+    docs: DataFrame, text: str, length: int, spell: Callable[[pa.Array], pa.Array] = lambda texts: texts
+) -> DataFrame:
     """From ``packed`` documents with a ``row`` key, passages that between them hold every repeated window once.
 
     A passage has its ``row``, ``start``, ``text`` and ``stretches``. A stretch has its ``start``, its number of
     ``windows`` and its ``anchor``, with that anchor's ``all_stretches`` and ``all_windows`` in the corpus.
+    ``spell`` turns texts into the bytes that are searched, to which all places and lengths then refer.
     """
 
+    def searchable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batch_portions(batches, "text", 4 * PORTION_BYTES):
+            batch = batch.drop_columns("text").append_column("text", spell(batch["text"]))
+            if (has_window := pc.binary_length(batch["text"]).to_numpy() >= length).any():
+                yield batch.filter(has_window)
+
     def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_stretches(batch, length) for batch in batch_portions(batches, "text", 4 * PORTION_BYTES))
+        return (_stretches(batch, length) for batch in searchable(batches))
 
     def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_passages(batch, length) for batch in batch_portions(batches, "text", 4 * PORTION_BYTES))
+        return (_passages(batch, length) for batch in searchable(batches))
 
-    row, own_bytes = f"row {type_of(docs, 'row')}", utf8_bytes(F.col("input")[text]).alias("text")
-    stretches = pin(
-        docs.select("row", own_bytes)
-        .where(F.length("text") >= length)
-        .mapInArrow(find_stretches, f"{row}, anchor long, start int, windows int, recurs boolean")
-    )
+    row, texts = f"row {type_of(docs, 'row')}", docs.select("row", utf8_bytes(F.col("input")[text]).alias("text"))
+    stretches = pin(texts.mapInArrow(find_stretches, f"{row}, anchor long, start int, windows int, recurs boolean"))
     totals = F.count("*").alias("all_stretches"), F.sum("windows").alias("all_windows")
     shared = pin(
         stretches.groupBy("anchor")
@@ -120,7 +125,4 @@ def suspect_passages(docs: DataFrame, text: str, length: int) -> DataFrame:
         .agg(F.sort_array(F.collect_set(stretch)).alias("stretches"))
     )
     schema = f"{row}, start int, text binary, stretches {type_of(suspects, 'stretches')}"
-    # As the other columns ride along, a later join of the whole documents can reuse this one's shuffle.
-    others = F.col("input").withField(quoted(text), F.lit("")).alias("others")
-    joined = docs.join(suspects.hint("merge"), "row").select("row", own_bytes, "stretches", others)
-    return joined.mapInArrow(cut_passages, schema)
+    return beside_texts(suspects, docs, text).mapInArrow(cut_passages, schema)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.hashing import uniform_draw
+from tillcast.functions.numbers import quoted
 from tillcast.operators.staging import pin
 from tillcast.schema import SEED
 
@@ -42,6 +43,14 @@ def unpacked(frame: DataFrame, **results: Column) -> DataFrame:
     return both.drop(*results).withColumnsRenamed({prefix + name: name for name in results})
 
 
+def beside_texts(findings: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """To findings with one row for each ``row`` key, add the bytes of that ``packed`` document as ``text``."""
+    # As the other columns ride along, all joins of the same documents share one shuffle.
+    others = F.col("input").withField(quoted(text), F.lit("")).alias("others")
+    own_bytes = utf8_bytes(F.col("input")[text]).alias("text")
+    return docs.join(findings.hint("merge"), "row").select(*findings.columns, own_bytes, others)
+
+
 def merged_spans(spans: DataFrame) -> DataFrame:
     """From rows of ``row``, ``start`` and ``end``, the longest spans that each row's spans cover without a gap."""
     in_order = Window.partitionBy("row").orderBy("start", "end")

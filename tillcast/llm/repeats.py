@@ -9,7 +9,8 @@
 4. The runs of an anchor are merged by binary search, which gives the repeats between shards. The windows of a frequent
    anchor are split into as many ways as keep each merge small.
 
-Hashes only decide what meets where. Every repeat is established by comparing bytes.
+Hashes only decide what meets where. Every repeat is established by comparing bytes: those of the text, or those of its
+``word_codes`` where the length is given in words.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ from tillcast.llm.arrays import (
 from tillcast.llm.frames import merged_spans, packed, row_key, type_of, unpacked, utf8_bytes
 from tillcast.llm.suffix_arrays import MOST_SHARD_BYTES, Suffixes
 from tillcast.llm.texts import RollingHash, Texts
+from tillcast.llm.word_codes import CODE_BYTES, spans_in_texts, word_codes
 
 # The copies of a frequent passage are dealt out in lots of about so many.
 _COPIES_PER_LOT = 128
@@ -45,6 +47,8 @@ _COPIES_PER_LOT = 128
 _SHARD_BYTES_PER_MERGED_WINDOW = 4
 # The way of the rows that hand a shard's own findings on through the merge.
 _FOUND = -1
+# A whole passage of such windows still fits a shard.
+_LONGEST_WINDOW = MOST_SHARD_BYTES - MOST_PASSAGE_WINDOWS
 
 
 @dataclass(frozen=True)
@@ -190,10 +194,19 @@ def _without_spans(text: Column, spans: Column, whole_characters: bool) -> Colum
 
 
 def remove_repeats(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 400, shard_bytes: int = 1 << 20
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    length: int = 400,
+    shard_bytes: int = 1 << 20,
+    words: int | None = None,
 ) -> DataFrame:
     """Find each byte within a string of ``length`` bytes that also starts elsewhere, in any document or the same one.
 
+    With ``words``, any run of that many words that also starts elsewhere goes too, however few bytes it has. Words are
+    parted by ASCII white space, whose kind and amount do not matter, and which goes where it stands between two such
+    words. Both rules are judged on the input.
+
     All occurrences count, also the first and overlapping ones. No string crosses documents. The columns added are:
 
     - ``removed_spans``: the longest runs of such bytes, as ``start`` and ``end`` in the UTF-8 of the text.
@@ -204,13 +217,18 @@ def remove_repeats(
     A null text has no bytes and stays null. Repeated rows are copies of each other like any two documents.
     ``shard_bytes`` bounds a task's memory and changes no result.
     """
-    if not 1 <= length <= MOST_SHARD_BYTES - MOST_PASSAGE_WINDOWS or not 1 <= shard_bytes <= MOST_SHARD_BYTES:
+    if not 1 <= length <= _LONGEST_WINDOW or not 1 <= shard_bytes <= MOST_SHARD_BYTES:
         raise ValueError(f"length and shard_bytes must be positive and fit a shard of {MOST_SHARD_BYTES} bytes.")
+    if words is not None and not 1 <= words * CODE_BYTES <= _LONGEST_WINDOW:
+        raise ValueError(f"words must lie between 1 and {_LONGEST_WINDOW // CODE_BYTES}.")
     keyed = packed(docs, row=row_key(key, text))
     own_text = F.col("input")[text]
-    spans = merged_spans(_repeated_spans(suspect_passages(keyed, text, length), length, shard_bytes))
+    spans = _repeated_spans(suspect_passages(keyed, text, length), length, shard_bytes)
+    if words is not None:
+        coded = suspect_passages(keyed, text, words * CODE_BYTES, word_codes)
+        spans = spans.union(spans_in_texts(_repeated_spans(coded, words * CODE_BYTES, shard_bytes), keyed, text))
     return unpacked(
-        keyed.join(spans.hint("merge"), "row", "left"),
+        keyed.join(merged_spans(spans).hint("merge"), "row", "left"),
         removed_spans=F.coalesce("spans", F.array()),
         n_removed=F.coalesce("covered", F.lit(0)),
         kept_bytes=_without_spans(utf8_bytes(own_text), F.col("spans"), whole_characters=False),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,18 @@ PORTION_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
+ByteClass = Callable[[np.ndarray], np.ndarray]
+
+
+def alphanumeric(data: np.ndarray) -> np.ndarray:
+    """Flags a-z, digits and non-ASCII bytes."""
+    return ((data - np.uint8(ord("a"))) < 26) | ((data - np.uint8(ord("0"))) < 10) | (data > 127)
+
+
+def not_blank(data: np.ndarray) -> np.ndarray:
+    """Flags all bytes but ASCII white space."""
+    return (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+
 
 class RollingHash:
     """A polynomial hash of any slice of some bytes, each in constant time."""
@@ -99,18 +112,17 @@ class Texts:
             hashes[some] = scramble(rolling.of_spans(starts[some] - first, ends[some] - first))
         return hashes.view(np.int64)
 
-    def word_spans(self) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and ends of the runs of a-z, digits and non-ASCII bytes."""
-        data = self.data
-        in_word = ((data - np.uint8(ord("a"))) < 26) | ((data - np.uint8(ord("0"))) < 10) | (data > 127)
-        continues = np.zeros(len(data) + 1, bool)
+    def word_spans(self, made_of: ByteClass = alphanumeric) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the runs of a class of bytes."""
+        in_word = made_of(self.data)
+        continues = np.zeros(len(self.data) + 1, bool)
         continues[1:-1] = in_word[1:] & in_word[:-1]
         continues[self.bounds] = False
         return np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
 
-    def words(self) -> Words:
+    def words(self, made_of: ByteClass = alphanumeric) -> Words:
         """Those runs with their hashes."""
-        starts, ends = self.word_spans()
+        starts, ends = self.word_spans(made_of)
         return Words(self, starts, ends, self.hashes(starts, ends), np.searchsorted(starts, self.bounds))
 
 

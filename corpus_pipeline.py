@@ -15,6 +15,9 @@ from tillcast.llm.simhash import group_by_simhash
 from tillcast.llm.toxicity import fit_toxicity, score_toxicity
 from tillcast.sources.folders import Folder
 
+# A repeat of over 50 words is copied text, also where the words are too short to fill 400 bytes.
+REPEATED_WORDS = 51
+
 
 def _shielded(docs: DataFrame) -> DataFrame:
     """Id and text beside a struct of the ``other`` columns, where no operator's results can replace them."""
@@ -37,11 +40,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages of 400 bytes or more out of the texts, and correct ``n_chars`` where a text changed.
+    """Cut repeated passages of 400 bytes or more, or of over 50 words, and correct ``n_chars`` where a text changed.
 
-    Every row stays, even if nothing is left of its text.
+    Every row stays, even if nothing is left of its text. Null texts stay null.
     """
-    cut = remove_repeats(_shielded(docs)).withColumn("text", F.col("kept_text"))
+    cut = remove_repeats(_shielded(docs), words=REPEATED_WORDS).withColumn("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         n_chars = F.when(F.col("n_removed") > 0, length).otherwise(F.col("other.n_chars"))

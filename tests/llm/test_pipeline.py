@@ -11,11 +11,12 @@ from tillcast.llm.jobs import standard_codec
 from tillcast.sources.tables import small_frame
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
-QUESTION, PASSAGE = prose("question", 30), prose("passage", 100)
+QUESTION, PASSAGE, SHORT_PASSAGE = prose("question", 30), prose("passage", 100), prose("short passage", 51)
 CLEAN = {n: prose(n, 150) for n in range(200)} | {200: None, 201: prose(201, 3000)}
 TOXIC = {n: with_words(prose(n, 150), n, random.Random(n).choices(INSULTS, k=4)) for n in range(300, 350)}
 COPIES = {400: CLEAN[1], 401: CLEAN[2].replace("ka", "KA").replace(" ", "  "), 402: CLEAN[201] + " more", 403: ""}
 QUOTING = {500: f"{prose(500, 80)}1{PASSAGE}2", 501: f"3{PASSAGE}4{prose(501, 80)}"}
+QUOTING |= {502: f"{prose(502, 80)} {SHORT_PASSAGE}", 503: f"{SHORT_PASSAGE} {prose(503, 80)}"}
 CONTAMINATED = {600: f"{prose(600, 100)} {QUESTION}"}
 
 
@@ -48,9 +49,11 @@ def test_clean_documents_and_all_columns_pass_unchanged(tables):
     assert in_id_order(tables[-2])[: len(CLEAN)] == in_id_order(tables[0])[: len(CLEAN)]
 
 
-def test_the_repeated_passage_is_cut_out(tables):
-    texts = [text.replace(PASSAGE, "") for text in QUOTING.values()]
-    assert [(row.text, row.n_chars) for row in in_id_order(tables[-2])[-2:]] == [(text, len(text)) for text in texts]
+def test_repeated_passages_are_cut_out_by_their_bytes_or_their_words(tables):
+    assert len(SHORT_PASSAGE.encode()) < 400
+    texts = [text.replace(PASSAGE, "").replace(SHORT_PASSAGE, "") for text in QUOTING.values()]
+    rows = in_id_order(tables[-2])[-len(QUOTING) :]
+    assert [(row.text, row.n_chars) for row in rows] == [(text, len(text)) for text in texts]
 
 
 def test_the_tokens_decode_to_what_was_kept(tables):

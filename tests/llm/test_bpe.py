@@ -2,6 +2,7 @@ import base64
 import hashlib
 import random
 import struct
+import sys
 from pathlib import Path
 
 import pyarrow as pa
@@ -48,6 +49,17 @@ def test_any_text_encodes_as_the_library_does(codec, expected_ids, texts):
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_every_code_point_is_split_from_its_neighbours_as_the_library_does():
+    # A letter, a digit and a sign each join any byte after them, so the ids show whether a piece ends there.
+    pairs = (bytes([first, byte]) for first in b"a1!" for byte in range(256))
+    ranks = SINGLE_BYTES | {pair: 256 + n for n, pair in enumerate(pairs)}
+    signs = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
+    ours, theirs = BytePairCodec.of(ranks), library_encoder(ranks)
+    for start in range(0, len(signs), 1 << 14):
+        texts = ["".join(f"{first}{sign}\n" for sign in signs[start : start + (1 << 14)]) for first in "a1!"]
+        assert ours.encode(pa.array(texts)).equals(pa.array(map(theirs, texts), pa.list_(pa.int32()))), hex(start)
+
+
 @pytest.mark.parametrize("pieces", [1, 400])
 def test_ties_go_to_the_leftmost_pair_whether_pieces_are_merged_alone_or_in_step(pieces):
     chance = random.Random(pieces)

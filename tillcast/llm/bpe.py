@@ -8,6 +8,7 @@ its root. A merge changes three leaves, so a piece of n bytes takes O(n log n) s
 from __future__ import annotations
 
 import base64
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -36,6 +37,16 @@ _NO_PAIR = _NO_RANK << _POSITION_BITS
 _NO_TOKEN = -1
 # For fewer pieces than this, a step of NumPy costs more than merging each of them in plain Python.
 _FEWEST_IN_STEP = 16
+# Neither a letter, a digit nor white space in any version of Unicode.
+_NONCHARACTER = "\uffff"
+
+
+@cache
+def _late_letters() -> str:
+    """The class of letters and digits that ``regex`` has from a later Unicode than that of Arrow and tiktoken."""
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1)))))
+    late = known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist()
+    return f"[{_NONCHARACTER}{''.join(late)}]"
 
 
 @dataclass(frozen=True)
@@ -43,6 +54,7 @@ class BytePairCodec:
     """A vocabulary whose ids are its merge ranks, with every pair of ids that joins into a token."""
 
     pattern: str
+    late_letters: str
     tokens: pa.Array
     byte_ids: np.ndarray
     pairs: pd.Index
@@ -62,6 +74,7 @@ class BytePairCodec:
         }
         return cls(
             pattern,
+            _late_letters(),
             pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary()),
             np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
             pd.Index(list(pairs), dtype=np.int64),
@@ -81,12 +94,21 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of at least one text. Each distinct piece among them is merged once."""
-        split = regex.compile(self.pattern).findall
-        per_text = [pa.array(split(text), pa.string()) for text in texts.to_pylist()]
+        per_text = self._split(texts)
         pieces = pa.concat_arrays(per_text).cast(pa.binary()).dictionary_encode()
         ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         return lists(list_bounds(ids)[bounds_of([len(found) for found in per_text])], ids.flatten())
 
+    def _split(self, texts: pa.Array) -> list[pa.Array]:
+        """The pieces of each text. Late letters are split as the unknown signs that tiktoken takes them for."""
+        pattern = regex.compile(self.pattern)
+        masked = pc.replace_substring_regex(texts, self.late_letters, _NONCHARACTER)
+        per_text = [pa.array(pattern.findall(text), pa.string()) for text in masked.to_pylist()]
+        for row in pc.indices_nonzero(pc.not_equal(masked, texts)).to_pylist():
+            text, found = texts[row].as_py(), pattern.finditer(masked[row].as_py())
+            per_text[row] = pa.array([text[piece.start() : piece.end()] for piece in found], pa.string())
+        return per_text
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         whole = pc.index_in(pieces, self.tokens).fill_null(_NO_TOKEN).to_numpy()
         heights = np.where(whole == _NO_TOKEN, np.frexp(pc.binary_length(pieces).to_numpy() - 1)[1], 0)

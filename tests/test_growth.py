@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import errors_of, to_pandas, tuples
-from tillcast.learning import growth
+from tillcast.learning import growth, scenarios
 from tillcast.learning.examples import Examples
 from tillcast.learning.models import FittedModel
 from tillcast.learning.recipes import BOOSTED, FOREST, LINEAR, TREE, WIDE_SEARCH
@@ -117,3 +118,29 @@ def test_a_forest_is_the_same_on_any_tasks_and_takes_no_more_than_the_cores(spar
         np.testing.assert_equal(FittedModel.fit(SMALL_FOREST, examples).predictor.trees, forest.predictor.trees)
     held_out = scores(forest, rows.where("id % 5 = 0"))
     assert errors_of(held_out.revenue, held_out.prediction)[2] > 0.7
+
+
+def test_the_best_alternative_is_found_without_copying_rows(rows, forest, monkeypatch):
+    monkeypatch.delattr(scenarios, "_with_variants")
+    monkeypatch.setattr(scenarios, "_VARIANTS_AT_ONCE", 4)
+    plans, choices = rows.where("id < 60"), rows.select("city", "brand").dropna().distinct()
+    variants = plans.drop("city", "brand").crossJoin(choices).unionByName(plans)
+    scored = forest.score(variants, ["id", "city", "brand"]).where("is_scored")
+    values, pairs, expected = {row[:3]: row.prediction for row in scored.collect()}, sorted(tuples(choices)), []
+    for key, *own in (plan for plan in tuples(plans.select("id", "city", "brand")) if plan in values):
+        candidates = {pair: values[(key, *pair)] for pair in [tuple(own), *pairs]}
+        best = max(candidates, key=candidates.get)
+        named = (None, None) if best == tuple(own) else best
+        expected.append((key, candidates[tuple(own)], len(candidates), candidates[best], *named))
+    assert sorted(tuples(scenarios.best_alternatives(forest, plans, "id", choices))) == sorted(expected)
+
+
+def test_mean_responses_are_found_without_copying_rows(rows, forest, monkeypatch):
+    monkeypatch.delattr(scenarios, "_with_variants")
+    changes = [("seats", 62.0), ("rating", 1.5), ("seats", 40.0)]
+    count, unchanged, means = scenarios.mean_responses(forest, rows, changes)
+    scored = scores(forest, rows)
+    assert (count, unchanged) == pytest.approx((len(scored), scored.prediction.mean()), rel=1e-12)
+    for name, value in changes:
+        expected = scores(forest, rows.withColumn(name, F.when(F.isnotnull(name), value))).prediction.mean()
+        assert means[name, value] == pytest.approx(expected, rel=1e-12)

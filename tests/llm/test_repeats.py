@@ -142,13 +142,22 @@ def test_both_rules_share_one_shuffle_of_the_documents(spark):
     assert executed_plan(result).count("FileScan") == 1
 
 
+def test_a_short_repeat_of_many_words_is_marked_but_kept(spark):
+    passage = " ".join(f"w{number}" for number in range(51))
+    texts = [f"a {passage}", f"{passage} b", passage.rpartition(" ")[0], None]
+    rows = in_id_order(remove_repeats(documents(spark, texts), marked_words=51))
+    assert [row.marked_spans for row in rows] == [[(2, 2 + len(passage))], [(0, len(passage))], [], []]
+    assert [row.n_marked for row in rows] == [len(passage), len(passage), 0, 0]
+    assert [row.kept_text for row in rows] == texts
+
+
 def test_the_job_equals_brute_force_and_shuffles_the_documents_once(spark):
     data_dir = supplied_tables("sf0.001")
     docs = in_id_order(read_corpus_table(spark, data_dir, "documents"))
-    expected = []
-    for doc, (spans, kept) in zip(docs, brute_force([doc.text for doc in docs], 400)):
-        size, kept = len(doc.text.encode()), b"".join(kept)
-        expected.append((doc.doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+    expected, texts = [], [doc.text for doc in docs]
+    for doc, (spans, kept), (marks, _) in zip(docs, brute_force(texts, 400), brute_force(texts, 10**9, words=51)):
+        size, kept, marked = len(doc.text.encode()), b"".join(kept), sum(end - start for start, end in marks)
+        expected.append((doc.doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), marked))
     result = repeated_passages(spark, data_dir)
     assert in_id_order(result) == expected
     assert executed_plan(result).count("FileScan") == 1

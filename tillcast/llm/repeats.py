@@ -200,6 +200,7 @@ def remove_repeats(
     length: int = 400,
     shard_bytes: int = 1 << 20,
     words: int | None = None,
+    marked_words: int | None = None,
 ) -> DataFrame:
     """Find each byte within a string of ``length`` bytes that also starts elsewhere, in any document or the same one.
 
@@ -213,24 +214,35 @@ def remove_repeats(
     - ``n_removed``: their number of bytes.
     - ``kept_bytes``: exactly the other bytes.
     - ``kept_text``: the same without the remains of characters that a span cuts through.
+    - With ``marked_words``, ``marked_spans`` and ``n_marked``: what that value of ``words`` finds, which is not cut.
 
     A null text has no bytes and stays null. Repeated rows are copies of each other like any two documents.
     ``shard_bytes`` bounds a task's memory and changes no result.
     """
     if not 1 <= length <= _LONGEST_WINDOW or not 1 <= shard_bytes <= MOST_SHARD_BYTES:
         raise ValueError(f"length and shard_bytes must be positive and fit a shard of {MOST_SHARD_BYTES} bytes.")
-    if words is not None and not 1 <= words * CODE_BYTES <= _LONGEST_WINDOW:
+    if any(count is not None and not 1 <= count * CODE_BYTES <= _LONGEST_WINDOW for count in (words, marked_words)):
         raise ValueError(f"words must lie between 1 and {_LONGEST_WINDOW // CODE_BYTES}.")
     keyed = packed(docs, row=row_key(key, text))
     own_text = F.col("input")[text]
+
+    def word_spans(count: int) -> DataFrame:
+        coded = suspect_passages(keyed, text, count * CODE_BYTES, word_codes)
+        return spans_in_texts(_repeated_spans(coded, count * CODE_BYTES, shard_bytes), keyed, text)
+
     spans = _repeated_spans(suspect_passages(keyed, text, length), length, shard_bytes)
     if words is not None:
-        coded = suspect_passages(keyed, text, words * CODE_BYTES, word_codes)
-        spans = spans.union(spans_in_texts(_repeated_spans(coded, words * CODE_BYTES, shard_bytes), keyed, text))
+        spans = spans.union(word_spans(words))
+    found, marks = keyed.join(merged_spans(spans).hint("merge"), "row", "left"), {}
+    if marked_words is not None:
+        marked = merged_spans(word_spans(marked_words)).toDF("row", "marks", "marked")
+        found = found.join(marked.hint("merge"), "row", "left")
+        marks = {"marked_spans": F.coalesce("marks", F.array()), "n_marked": F.coalesce("marked", F.lit(0))}
     return unpacked(
-        keyed.join(merged_spans(spans).hint("merge"), "row", "left"),
+        found,
         removed_spans=F.coalesce("spans", F.array()),
         n_removed=F.coalesce("covered", F.lit(0)),
         kept_bytes=_without_spans(utf8_bytes(own_text), F.col("spans"), whole_characters=False),
         kept_text=_without_spans(own_text.cast("binary"), F.col("spans"), whole_characters=True).cast("string"),
+        **marks,
     )

@@ -7,7 +7,7 @@ import math
 import pytest
 
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, read_json, run_sql, tuples, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, executed_plan, read_json, run_sql, tuples, write_tables
 from tillcast.plans import ingest, ingest_sql, quality
 from tillcast.schema import DATA_COLUMNS, EXPORT_HEADER
 from tillcast.sources.export_files import read_exports, restore_files
@@ -111,3 +111,13 @@ def test_complete_and_unusable_records_make_up_the_table(spark, odd_dir, tmp_pat
     unusable = quality.unusable_records(spark, odd_dir, tmp_path).select("record_id")
     complete = spark.read.parquet(str(tmp_path / "complete_records")).select("record_id")
     assert sorted(tuples(unusable.union(complete))) == sorted((row["record_id"],) for row in odd_tables.restaurants())
+
+
+def test_a_task_joins_the_listing_once_however_many_files_it_reads(spark, tmp_path):
+    for number in range(20):
+        (tmp_path / f"{number:02}.csv").write_text(f"header\n{number}")
+    lines = read_exports(spark, tmp_path).lines.select("record_id", "line_text")
+    plan = executed_plan(lines)
+    assert plan.index("BroadcastHashJoin") < plan.index("Coalesce") < plan.index("FileScan text")
+    texts = [text for _, text in sorted(tuples(lines))]
+    assert texts == [text for number in range(20) for text in ("header", str(number))]

@@ -17,6 +17,7 @@ from tillcast.sources.folders import Folder
 _BLOCK_BYTES = 64 * 1024 * 1024
 # Spark's increasing ids count the rows of a partition in so many of their lowest bits.
 _ROW_BITS = 33
+_OPEN_FILES = 4
 # A restored folder is known by this table, which has the name and the header of each export.
 _MANIFEST = "restored_exports"
 _BYTE_ORDER_MARK = "\ufeff"
@@ -101,6 +102,8 @@ def _one_task_per_block(spark: SparkSession, block_bytes: int) -> SparkSession:
     session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
     session.conf.set("spark.sql.files.openCostInBytes", block_bytes)
     session.conf.unset("spark.sql.files.maxPartitionNum")
+    # A task that writes lines apart by outcome then keeps a file open for each, rather than sorting all that it read.
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
     return session
 
 
@@ -124,6 +127,7 @@ def _listing(folder: Folder, block_bytes: int) -> DataFrame:
 
 def _numbered(blocks: DataFrame, listing: DataFrame, folder: Folder, block_bytes: int) -> DataFrame:
     record_id = f"shiftleft(first_block + block_start DIV {block_bytes}, {_ROW_BITS}) + place AS record_id"
-    lines = attach(blocks, listing, ["path"]).selectExpr(record_id, "file_name", "line_text", "is_header")
-    # Now that their lines are numbered, small files can share a task again.
-    return lines.coalesce(max(folder.spark.sparkContext.defaultParallelism, folder.size() // block_bytes))
+    # Now that their lines have a place, small files can share a task again. That comes before the join, which a task
+    # would otherwise set up, with the whole listing, once for each of its files.
+    packed = blocks.coalesce(max(folder.spark.sparkContext.defaultParallelism, folder.size() // block_bytes))
+    return attach(packed, listing, ["path"]).selectExpr(record_id, "file_name", "line_text", "is_header")

@@ -5,6 +5,7 @@ import gzip
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, executed_plan, read_json, run_sql, tuples, write_tables
@@ -121,3 +122,12 @@ def test_a_task_joins_the_listing_once_however_many_files_it_reads(spark, tmp_pa
     assert plan.index("BroadcastHashJoin") < plan.index("Coalesce") < plan.index("FileScan text")
     texts = [text for _, text in sorted(tuples(lines))]
     assert texts == [text for number in range(20) for text in ("header", str(number))]
+
+
+def test_the_largest_files_do_not_gather_in_one_task(spark, tmp_path):
+    sizes = [90] * 4 + [1] * 4 * spark.sparkContext.defaultParallelism
+    for number, size in enumerate(sizes):
+        (tmp_path / f"{number}.csv").write_text("123456789\n" * size)
+    lines = read_exports(spark, tmp_path, block_bytes=1000).lines
+    per_task = [count for _, count in tuples(lines.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == sum(sizes) and max(per_task) <= 2 * max(sizes)

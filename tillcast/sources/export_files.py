@@ -1,5 +1,6 @@
 """Folders of CSV exports, as delivered or as restored from an archive table, read as numbered lines."""
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.lookups import attach
 from tillcast.operators.ranking import running_total
+from tillcast.operators.staging import stage
 from tillcast.session import concurrently, separate_session
 from tillcast.sources.folders import Folder
 
@@ -118,16 +120,22 @@ def _blocks(folder: Folder) -> DataFrame:
 
 
 def _listing(folder: Folder, block_bytes: int) -> DataFrame:
-    """Every file's ``path``, and the number of its ``first_block`` among all blocks. No file is opened."""
+    """Every file's ``path``, ``length`` and ``blocks``, and the number of its ``first_block``. No file is opened."""
     files = folder.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"), F.ceil(F.col("length") / block_bytes).alias("blocks")
+        F.col("_metadata.file_path").alias("path"), "length", F.ceil(F.col("length") / block_bytes).alias("blocks")
     )
-    return running_total(files, "blocks", ["path"], [], "end").selectExpr("path", "end - blocks AS first_block")
+    numbered = running_total(files, "blocks", ["path"], [], "end")
+    return numbered.selectExpr(*files.columns, "end - blocks AS first_block")
 
 
 def _numbered(blocks: DataFrame, listing: DataFrame, folder: Folder, block_bytes: int) -> DataFrame:
     record_id = f"shiftleft(first_block + block_start DIV {block_bytes}, {_ROW_BITS}) + place AS record_id"
+    files = stage(listing)
+    count, longest = files.frame.agg(F.sum("blocks"), F.max("length")).first()
+    # Spark orders blocks by size and gives each task as many neighbours, so one task gets all the largest. There are
+    # enough tasks for even that one to read about a full block, where tasks by total size would leave it most lines.
+    tasks = math.ceil(count * min(longest / block_bytes, 1)) if count else 1
     # Now that their lines have a place, small files can share a task again. That comes before the join, which a task
     # would otherwise set up, with the whole listing, once for each of its files.
-    packed = blocks.coalesce(max(folder.spark.sparkContext.defaultParallelism, folder.size() // block_bytes))
-    return attach(packed, listing, ["path"]).selectExpr(record_id, "file_name", "line_text", "is_header")
+    packed = blocks.coalesce(max(folder.spark.sparkContext.defaultParallelism, tasks))
+    return attach(packed, files, ["path"]).selectExpr(record_id, "file_name", "line_text", "is_header")

@@ -9,7 +9,7 @@ from tillcast.learning import growth, scenarios
 from tillcast.learning.examples import Examples
 from tillcast.learning.models import FittedModel
 from tillcast.learning.recipes import BOOSTED, FOREST, LINEAR, TREE, WIDE_SEARCH
-from tillcast.learning.trees import Bins, Ensemble
+from tillcast.learning.trees import Bins, Ensemble, edges_below
 from tillcast.operators.splits import holdout_split
 from tillcast.schema import Roles
 from tillcast.sources.folders import Folder
@@ -82,6 +82,40 @@ def test_a_histogram_is_exact_for_small_and_large_targets(largest):
     np.testing.assert_array_equal(bins.histogram(codes, np.arange(900), np.arange(2), weights, sums), expected)
 
 
+@pytest.mark.parametrize(("categories", "largest"), [(3, 1), (300, 10**3), (3, 2 * 10**12), (70_000, 10**3)])
+def test_columns_counted_together_give_the_histograms_of_each_alone(categories, largest):
+    random, bins = np.random.default_rng(2), Bins([categories], [list(range(edges)) for edges in (31, 0, 1, 8, 31, 4)])
+    codes = random.integers(bins.widths, size=(6000, 7)).astype(bins.code_type, order="F")
+    weights, sums = random.integers([[1], [-largest]], [[4], [largest]], (2, 6000)).astype(float)
+    groups, columns = np.split(random.permutation(6000), [1, 1500]), np.array([0, 1, 2, 3, 4, 6])
+    for own, histogram in zip(groups, bins.histograms(codes, groups, columns, weights, sums), strict=True):
+        for line, found in zip((weights, sums), histogram, strict=True):
+            expected = [np.bincount(codes[own, column], line[own], bins.widths[column]) for column in columns]
+            np.testing.assert_array_equal(found, np.concatenate(expected))
+
+
+@pytest.mark.parametrize("edges", [[], [0.0], [-1.5, 0.5, 2.0]])
+def test_a_value_on_an_edge_belongs_to_the_bin_below(edges):
+    values = np.arange(-3, 3, 0.25)
+    np.testing.assert_array_equal(edges_below(edges, values), np.searchsorted(edges, values))
+
+
+def test_rows_are_followed_to_the_wanted_leaves_only(boosted):
+    bins, tree = boosted.predictor.bins, boosted.predictor.trees[0]
+    codes, drawn = np.random.default_rng(3).integers(bins.widths, size=(500, len(bins.widths))), np.arange(0, 500, 2)
+    leaves = tree.leaves(codes, drawn)
+    wanted = np.unique(leaves)[::2].tolist()
+    found = tree.rows_in(wanted, np.asfortranarray(codes), drawn)
+    np.testing.assert_equal(found, {leaf: drawn[leaves == leaf] for leaf in wanted})
+    assert tree.rows_in(wanted, codes, drawn[:0]) == {}
+
+
+@pytest.mark.parametrize("share", [0, 2])
+def test_a_forest_is_the_same_whether_its_nodes_are_read_by_column_or_by_row(rows, forest, monkeypatch, share):
+    monkeypatch.setattr(growth, "_SHARE_READ_BY_COLUMN", share)
+    np.testing.assert_equal(fit(SMALL_FOREST, rows).predictor.trees, forest.predictor.trees)
+
+
 def test_rows_and_slots_are_drawn_at_their_rates():
     keys = np.arange(100_000)
     for with_replacement, variance in ((False, 0.16), (True, 0.8)):

@@ -1,5 +1,7 @@
 """Trees grown on binned rows, which is how large tables are fitted. Here every table counts as large."""
 
+import gc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -178,3 +180,12 @@ def test_mean_responses_are_found_without_copying_rows(rows, forest, monkeypatch
     for name, value in changes:
         expected = scores(forest, rows.withColumn(name, F.when(F.isnotnull(name), value))).prediction.mean()
         assert means[name, value] == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_pass_leaves_its_worker_few_objects_to_collect(spark):
+    def objects_after_a_pass(blocks):
+        gc.unfreeze()
+        growth._gather(Bins([], [[]]), growth.Sampling(42, 1.0, False, 1, 1), {}, blocks)
+        yield len(gc.get_objects())
+
+    assert spark.sparkContext.parallelize([], 1).mapPartitions(objects_after_a_pass).sum() < 1000

@@ -189,3 +189,16 @@ def test_a_pass_leaves_its_worker_few_objects_to_collect(spark):
         yield len(gc.get_objects())
 
     assert spark.sparkContext.parallelize([], 1).mapPartitions(objects_after_a_pass).sum() < 1000
+
+
+@pytest.mark.parametrize("largest", [10**3, 2 * 10**12])
+def test_a_node_with_most_rows_is_counted_without_picking_them_out(largest):
+    class Unpickable(np.ndarray):
+        take = None
+
+    random, bins = np.random.default_rng(4), Bins([40], [list(range(31)), [0.5]])
+    codes = random.integers(bins.widths, size=(6000, 3)).astype(bins.code_type, order="F")
+    weights, sums = random.integers([[1], [-largest]], [[4], [largest]], (2, 6000)).astype(float)
+    own, columns = random.permutation(6000)[:4800], np.arange(3)
+    (found,) = bins.histograms(codes.view(Unpickable), [own], columns, weights, sums)
+    np.testing.assert_array_equal(found, bins.histogram(codes, own, columns, weights[own], sums[own]))

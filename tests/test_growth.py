@@ -1,13 +1,14 @@
 """Trees grown on binned rows, which is how large tables are fitted. Here every table counts as large."""
 
 import gc
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import errors_of, to_pandas, tuples
-from tillcast.learning import growth, scenarios
+from tillcast.learning import growth, mapped, scenarios
 from tillcast.learning.examples import Examples
 from tillcast.learning.models import FittedModel
 from tillcast.learning.recipes import BOOSTED, FOREST, LINEAR, TREE, WIDE_SEARCH
@@ -202,3 +203,26 @@ def test_a_node_with_most_rows_is_counted_without_picking_them_out(largest):
     own, columns = random.permutation(6000)[:4800], np.arange(3)
     (found,) = bins.histograms(codes.view(Unpickable), [own], columns, weights, sums)
     np.testing.assert_array_equal(found, bins.histogram(codes, own, columns, weights[own], sums[own]))
+
+
+def test_tasks_map_the_binned_rows_from_files_that_go_with_the_examples(rows):
+    examples = Examples(holdout_split(rows, "id"), ROLES)
+    with examples.binned() as binned:
+        files = binned.blocks.flatMap(lambda block: [array.base.filename for array in block]).collect()
+    (folder,) = {Path(file).parent for file in files}
+    assert sorted(folder.iterdir()) == sorted(map(Path, files))
+    del examples, binned
+    gc.collect()
+    assert not folder.exists() and folder.parent.exists()
+
+
+def test_the_trees_are_the_same_where_the_shared_folder_is_not_mounted(spark, rows, boosted, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: "hdfs://cluster/tmp")
+    assert mapped.new_folder(spark) is None
+    np.testing.assert_equal(fit(SMALL_BOOSTED, rows).predictor.trees, boosted.predictor.trees)
+
+
+@pytest.mark.parametrize(("least", "sizes"), [(1, [3, 1, 4, 2]), (4, [4, 4, 2]), (99, [10])])
+def test_blocks_are_joined_in_order_until_they_are_large_enough(least, sizes):
+    joined = [keys for (keys,) in growth._joined(zip(np.split(np.arange(10), [3, 4, 8])), least)]
+    assert list(map(len, joined)) == sizes and np.concatenate(joined).tolist() == list(range(10))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import errors_of, to_pandas, tuples
+from tests.support import errors_of, executed_plan, to_pandas, tuples
 from tillcast.learning import growth, mapped, scenarios
 from tillcast.learning.examples import Examples
 from tillcast.learning.models import FittedModel
@@ -226,3 +226,24 @@ def test_the_trees_are_the_same_where_the_shared_folder_is_not_mounted(spark, ro
 def test_blocks_are_joined_in_order_until_they_are_large_enough(least, sizes):
     joined = [keys for (keys,) in growth._joined(zip(np.split(np.arange(10), [3, 4, 8])), least)]
     assert list(map(len, joined)) == sizes and np.concatenate(joined).tolist() == list(range(10))
+
+
+def test_numbers_are_checked_only_in_the_rows_that_a_step_needs(spark, rows, tmp_path, monkeypatch):
+    rows.write.parquet(str(tmp_path / "rows"))
+    examples = Examples(holdout_split(spark.read.parquet(str(tmp_path / "rows")), "id"), ROLES)
+    frames = [examples.sides_for(BOOSTED)[1]]
+
+    def recorded(method):
+        return lambda frame, *arguments: frames.append(frame) or method(frame, *arguments)
+
+    for name in ("toArrow", "mapInArrow"):
+        monkeypatch.setattr(type(rows), name, recorded(getattr(type(rows), name)))
+    with examples.binned() as binned:
+        assert binned.label_figures()[0] == rows.where("id % 5 <> 0 AND rating IS NOT NULL").count()
+    held_out, drawn, packed = (
+        next(line for line in executed_plan(frame).splitlines() if "Filter " in line and "% 5" in line)
+        for frame in frames
+    )
+    assert held_out.index("% 5") < held_out.index("array_max")
+    assert drawn.index("xxhash64") < drawn.index("array_max")
+    assert "array_max" not in packed

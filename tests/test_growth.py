@@ -11,9 +11,10 @@ from tests.support import errors_of, executed_plan, to_pandas, tuples
 from tillcast.learning import growth, mapped, scenarios
 from tillcast.learning.examples import Examples
 from tillcast.learning.models import FittedModel
-from tillcast.learning.recipes import BOOSTED, FOREST, LINEAR, TREE, WIDE_SEARCH
+from tillcast.learning.recipes import BOOSTED, FOREST, LINEAR, TREE, WIDE_SEARCH, Search
 from tillcast.learning.trees import Bins, Ensemble, edges_below
-from tillcast.operators.splits import holdout_split
+from tillcast.learning.tuning import fold_errors
+from tillcast.operators.splits import holdout_split, random_folds, with_side
 from tillcast.schema import Roles
 from tillcast.sources.folders import Folder
 from tillcast.sources.tables import small_frame
@@ -247,3 +248,20 @@ def test_numbers_are_checked_only_in_the_rows_that_a_step_needs(spark, rows, tmp
     assert held_out.index("% 5") < held_out.index("array_max")
     assert drawn.index("xxhash64") < drawn.index("array_max")
     assert "array_max" not in packed
+
+
+def test_all_depths_of_a_fold_are_measured_in_one_read_of_its_rows(rows, monkeypatch):
+    steps, map_in_arrow, search = [], type(rows).mapInArrow, Search((1, 2), (1, 2), folds=2)
+
+    def recorded(frame, step, schema):
+        steps.append(step.__name__)
+        return map_in_arrow(frame, step, schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", recorded)
+    errors = {row[:3]: row.rmse for row in fold_errors(rows, search, ROLES).collect()}
+    assert steps.count("measure") == search.folds and len(set(errors.values())) == 8
+
+    dealt = random_folds(rows, "id", search.folds)
+    alone = FittedModel.fit(search.candidate(2, 1), Examples(with_side(dealt, F.col("fold") == 1), ROLES))
+    scored = scores(alone, dealt.where("fold = 1"))
+    assert errors[2, 1, 1] == pytest.approx(errors_of(scored.revenue, scored.prediction)[0])

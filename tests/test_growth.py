@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.support import errors_of, executed_plan, to_pandas, tuples
 from tillcast.learning import growth, mapped, scenarios
+from tillcast.learning.encoding import Encoder
 from tillcast.learning.examples import Examples
 from tillcast.learning.models import FittedModel
 from tillcast.learning.recipes import BOOSTED, FOREST, LINEAR, TREE, WIDE_SEARCH, Search
 from tillcast.learning.trees import Bins, Ensemble, edges_below
-from tillcast.learning.tuning import fold_errors
+from tillcast.learning.tuning import fold_errors, out_of_fold_predictions
 from tillcast.operators.splits import holdout_split, random_folds, with_side
 from tillcast.schema import Roles
 from tillcast.sources.folders import Folder
@@ -265,3 +266,12 @@ def test_all_depths_of_a_fold_are_measured_in_one_read_of_its_rows(rows, monkeyp
     alone = FittedModel.fit(search.candidate(2, 1), Examples(with_side(dealt, F.col("fold") == 1), ROLES))
     scored = scores(alone, dealt.where("fold = 1"))
     assert errors[2, 1, 1] == pytest.approx(errors_of(scored.revenue, scored.prediction)[0])
+
+
+def test_folds_are_encoded_by_their_usable_rows_without_reading_the_measures_again(rows, monkeypatch):
+    learned_from, learn = [], Encoder.learn
+    monkeypatch.setattr(Encoder, "learn", lambda train, roles: learned_from.append(train) or learn(train, roles))
+    predicted = to_pandas(out_of_fold_predictions(rows, TREE.with_settings(maxDepth=1), 2, ROLES), "id")
+    assert len(predicted) == rows.where("rating IS NOT NULL").count()
+    assert sorted(train.count() for train in learned_from) == sorted(predicted.fold.value_counts())
+    assert not any(set(ROLES.measures) & set(train.columns) for train in learned_from)

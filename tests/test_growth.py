@@ -275,3 +275,15 @@ def test_folds_are_encoded_by_their_usable_rows_without_reading_the_measures_aga
     assert len(predicted) == rows.where("rating IS NOT NULL").count()
     assert sorted(train.count() for train in learned_from) == sorted(predicted.fold.value_counts())
     assert not any(set(ROLES.measures) & set(train.columns) for train in learned_from)
+
+
+@pytest.mark.parametrize(("categories", "largest"), [(3, 10**3), (300, 2 * 10**12), (70_000, 10**3)])
+def test_nodes_are_counted_from_bundled_codes_without_fetching_single_columns(categories, largest):
+    edges = [list(range(count)) for count in (31, 0, 1, 8, 31, 4, 31, 31, 20, 31, 31, 31)]
+    random, bins, columns = np.random.default_rng(5), Bins([categories], edges), np.arange(13)
+    codes = random.integers(bins.widths, size=(6000, 13)).astype(bins.code_type, order="F")
+    weights, sums = random.integers([[1], [-largest]], [[4], [largest]], (2, 6000)).astype(float)
+    groups = np.split(random.permutation(6000), [1, 1500])
+    found = bins.histograms(np.zeros_like(codes), groups, columns, weights, sums, bins.bundled(codes))
+    expected = [bins.histogram(codes, own, columns, weights[own], sums[own]) for own in groups]
+    np.testing.assert_array_equal(found, expected)

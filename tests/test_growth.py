@@ -287,3 +287,12 @@ def test_nodes_are_counted_from_bundled_codes_without_fetching_single_columns(ca
     found = bins.histograms(np.zeros_like(codes), groups, columns, weights, sums, bins.bundled(codes))
     expected = [bins.histogram(codes, own, columns, weights[own], sums[own]) for own in groups]
     np.testing.assert_array_equal(found, expected)
+
+
+@pytest.mark.parametrize("share", [0, 0.05, 0.2, 1])
+def test_rows_given_as_a_mask_reach_the_same_leaves(boosted, share):
+    random, bins, tree = np.random.default_rng(6), boosted.predictor.bins, boosted.predictor.trees[0]
+    codes, is_drawn = random.integers(bins.widths, size=(900, len(bins.widths))), random.random(900) < share
+    leaves = tree.leaves(codes)
+    found = tree.rows_in(np.unique(leaves).tolist(), np.asfortranarray(codes), is_drawn)
+    np.testing.assert_equal(found, {leaf: np.flatnonzero(is_drawn & (leaves == leaf)) for leaf in leaves[is_drawn]})

@@ -296,3 +296,13 @@ def test_rows_given_as_a_mask_reach_the_same_leaves(boosted, share):
     leaves = tree.leaves(codes)
     found = tree.rows_in(np.unique(leaves).tolist(), np.asfortranarray(codes), is_drawn)
     np.testing.assert_equal(found, {leaf: np.flatnonzero(is_drawn & (leaves == leaf)) for leaf in leaves[is_drawn]})
+
+
+@pytest.mark.parametrize("count", [1, 64, 333])
+def test_rows_followed_as_bits_arrive_where_they_do_one_by_one(forest, count):
+    bins, trees = forest.predictor.bins, [*forest.predictor.trees, growth._as_tree([growth._leaf(0, 1.0)])]
+    codes, columns = np.random.default_rng(9).integers(bins.widths, size=(count, len(bins.widths))), [0, 1, 2, 5, 6]
+    for column, found in zip([None, *columns], Ensemble(bins, trees, ()).arrivals(codes, columns), strict=True):
+        is_open = np.arange(len(bins.widths)) == column
+        expected = [np.bincount(tree.possible_leaves(codes, is_open)[1], minlength=len(tree.left)) for tree in trees]
+        np.testing.assert_array_equal(found, np.hstack(expected))

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.support import errors_of, executed_plan, to_pandas, tuples
@@ -306,3 +307,16 @@ def test_rows_followed_as_bits_arrive_where_they_do_one_by_one(forest, count):
         is_open = np.arange(len(bins.widths)) == column
         expected = [np.bincount(tree.possible_leaves(codes, is_open)[1], minlength=len(tree.left)) for tree in trees]
         np.testing.assert_array_equal(found, np.hstack(expected))
+
+
+def test_the_bins_are_pickled_once_for_all_levels_of_a_tree(rows, monkeypatch):
+    pickled, reduce_code = [], cloudpickle.Pickler.reducer_override
+
+    def recorded(pickler, value):
+        pickled.append(type(value))
+        return reduce_code(pickler, value)
+
+    with Examples(holdout_split(rows, "id"), ROLES).binned() as binned:
+        monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", recorded)
+        (tree,) = growth.grow(TREE.with_settings(maxDepth=3), binned, ()).trees
+    assert len(tree.left) == 15 and pickled.count(Bins) == 1

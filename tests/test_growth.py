@@ -2,6 +2,7 @@
 
 import gc
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -320,3 +321,11 @@ def test_the_bins_are_pickled_once_for_all_levels_of_a_tree(rows, monkeypatch):
         monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", recorded)
         (tree,) = growth.grow(TREE.with_settings(maxDepth=3), binned, ()).trees
     assert len(tree.left) == 15 and pickled.count(Bins) == 1
+
+
+def test_weights_that_are_counted_apart_have_the_type_of_their_table(monkeypatch):
+    added = []
+    monkeypatch.setattr(np, "add", SimpleNamespace(at=lambda table, _, line: added.append(table.dtype == line.dtype)))
+    codes, weights, sums = np.zeros((5000, 1), np.uint8), np.ones(5000, np.uint8), np.full(5000, 1e12)
+    Bins([], [[0.5]]).histograms(codes, [np.arange(5000)], np.arange(1), weights, sums)
+    assert added == [True, True]

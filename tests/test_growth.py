@@ -329,3 +329,12 @@ def test_weights_that_are_counted_apart_have_the_type_of_their_table(monkeypatch
     codes, weights, sums = np.zeros((5000, 1), np.uint8), np.ones(5000, np.uint8), np.full(5000, 1e12)
     Bins([], [[0.5]]).histograms(codes, [np.arange(5000)], np.arange(1), weights, sums)
     assert added == [True, True]
+
+
+def test_histograms_are_sent_in_lots_that_merge_whichever_nodes_a_task_has():
+    random = np.random.default_rng(8)
+    whole = {(1, node): random.integers(3, size=node + 1) * np.array([[300.0], [-7.0]]) for node in range(40)}
+    some = {place: histogram for place, histogram in whole.items() if place[1] % 3 == 0}
+    sent = [*growth._compact(some), *growth._compact(whole)]
+    assert len(sent) == 6 and len(dict(sent)) == 3
+    np.testing.assert_equal(growth._merged(sent), {place: own * (1 + (place in some)) for place, own in whole.items()})

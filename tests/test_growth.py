@@ -338,3 +338,10 @@ def test_histograms_are_sent_in_lots_that_merge_whichever_nodes_a_task_has():
     sent = [*growth._compact(some), *growth._compact(whole)]
     assert len(sent) == 6 and len(dict(sent)) == 3
     np.testing.assert_equal(growth._merged(sent), {place: own * (1 + (place in some)) for place, own in whole.items()})
+
+
+def test_slots_drawn_for_many_nodes_at_once_are_the_lowest_draws_of_each():
+    sampling, places = growth.Sampling(42, 0.8, True, slots=30, slots_offered=10), [(3, node) for node in range(50)]
+    for place, offered in zip(places, sampling.offered_to(places), strict=True):
+        assert set(np.flatnonzero(offered)) == set(growth.draws(np.arange(30), 42, *place).argsort()[:10])
+    assert len(sampling.offered_to([])) == 0

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 from pyspark import cloudpickle
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tests.support import errors_of, executed_plan, to_pandas, tuples
@@ -345,3 +346,15 @@ def test_slots_drawn_for_many_nodes_at_once_are_the_lowest_draws_of_each():
     for place, offered in zip(places, sampling.offered_to(places), strict=True):
         assert set(np.flatnonzero(offered)) == set(growth.draws(np.arange(30), 42, *place).argsort()[:10])
     assert len(sampling.offered_to([])) == 0
+
+
+def test_a_linear_model_from_moments_is_that_of_all_rows(rows, monkeypatch):
+    handed, fit_rows = [], LinearRegression.fit
+    monkeypatch.setattr(LinearRegression, "fit", lambda line, own: handed.append(own.count()) or fit_rows(line, own))
+    recipe, spread = LINEAR.with_settings(regParam=5.0), rows.repartition(3)
+    found = fit(recipe, spread)
+    monkeypatch.setattr("tillcast.learning.examples._MOST_ROWS_AS_VECTORS", 10**6)
+    expected = fit(recipe, spread)
+    assert handed == [2 * (found.encoder.slot_count + 1), found.train_rows]
+    np.testing.assert_allclose(found.predictor.coefficients, expected.predictor.coefficients, atol=1e-4)
+    assert found.intercept == pytest.approx(expected.intercept, abs=1e-3)

@@ -358,3 +358,16 @@ def test_a_linear_model_from_moments_is_that_of_all_rows(rows, monkeypatch):
     assert handed == [2 * (found.encoder.slot_count + 1), found.train_rows]
     np.testing.assert_allclose(found.predictor.coefficients, expected.predictor.coefficients, atol=1e-4)
     assert found.intercept == pytest.approx(expected.intercept, abs=1e-3)
+
+
+@pytest.mark.parametrize("sizes", [[], [3], [32, 130], [70_000]])
+@pytest.mark.parametrize(("least", "greatest"), [(-9, 9), (0, 10**9), (-(10**10), 1), (-(10**11), 10**11)])
+def test_a_large_node_is_counted_exactly_from_bundled_codes_alone(sizes, least, greatest):
+    random, bins = np.random.default_rng(10), Bins(sizes, [list(range(count)) for count in (31, 0, 1, 8, 31)])
+    codes = random.integers(bins.widths, size=(20_000, len(bins.widths))).astype(bins.code_type, order="F")
+    weights, sums = random.integers(1, 9, 20_000, np.uint8), random.integers(least, greatest, 20_000).astype(float)
+    own, columns = random.permutation(20_000)[:17_001], np.arange(len(bins.widths))
+    (found,) = bins.histograms(np.zeros_like(codes), [own], columns, weights, sums, bins.bundled(codes))
+    for line, totals in zip((weights, sums), found, strict=True):
+        expected = [np.bincount(codes[own, column], line[own], bins.widths[column]) for column in columns]
+        np.testing.assert_array_equal(totals, np.concatenate(expected))

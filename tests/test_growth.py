@@ -371,3 +371,19 @@ def test_a_large_node_is_counted_exactly_from_bundled_codes_alone(sizes, least,
     for line, totals in zip((weights, sums), found, strict=True):
         expected = [np.bincount(codes[own, column], line[own], bins.widths[column]) for column in columns]
         np.testing.assert_array_equal(totals, np.concatenate(expected))
+
+
+def test_the_upper_levels_of_a_forest_count_one_child_of_each_split(rows, monkeypatch):
+    counted, merged = [], growth._merged
+    with Examples(holdout_split(rows, "id"), ROLES).binned() as binned:
+        monkeypatch.setattr(growth, "_merged", lambda sent: counted.extend(found := merged(sent)) or found)
+        trees = growth.grow(SMALL_FOREST.with_settings(maxDepth=2), binned, (0, 1)).trees
+    assert len(counted) == len(trees) + sum(len(tree.left) > 1 for tree in trees)
+
+
+@pytest.mark.parametrize(("cells_kept", "share"), [(0, 0), (0, 2), (3000, 0.1)])
+def test_a_forest_is_the_same_however_many_of_its_nodes_are_counted(rows, forest, monkeypatch, cells_kept, share):
+    limits = {"_CELLS_COLLECTED": cells_kept, "_SHARE_READ_BY_COLUMN": share, "_CELLS_PER_PASS": 2500}
+    for name, value in (limits | {"_ROWS_WORTH_A_TASK": 400, "_ROWS_DEALT_TOGETHER": 20}).items():
+        monkeypatch.setattr(growth, name, value)
+    np.testing.assert_equal(fit(SMALL_FOREST, rows).predictor.trees, forest.predictor.trees)

@@ -16,7 +16,7 @@ from tillcast.learning.encoding import Encoder
 from tillcast.learning.examples import Examples
 from tillcast.learning.models import FittedModel
 from tillcast.learning.recipes import BOOSTED, FOREST, LINEAR, TREE, WIDE_SEARCH, Search
-from tillcast.learning.trees import Bins, Ensemble, edges_below
+from tillcast.learning.trees import Bins, Ensemble, edges_below, finite_rows
 from tillcast.learning.tuning import fold_errors, out_of_fold_predictions
 from tillcast.operators.splits import holdout_split, random_folds, with_side
 from tillcast.schema import Roles
@@ -387,3 +387,25 @@ def test_a_forest_is_the_same_however_many_of_its_nodes_are_counted(rows, forest
     for name, value in (limits | {"_ROWS_WORTH_A_TASK": 400, "_ROWS_DEALT_TOGETHER": 20}).items():
         monkeypatch.setattr(growth, name, value)
     np.testing.assert_equal(fit(SMALL_FOREST, rows).predictor.trees, forest.predictor.trees)
+
+
+def test_tasks_tell_the_usable_rows_as_spark_does(spark, rows):
+    faults = [None, np.nan, np.inf, -np.inf]
+    odd = [(1.0, "2020-01-01", fault) for fault in faults] + [(fault, "2020-01-01", 1.0) for fault in faults]
+    odd += [(1.0, opened, 1.0) for opened in (None, "2020-02-30", "2020-1-1", "2024-02-29")]
+    records = [(-key, revenue, None, "Dent", day, 3.0, rating) for key, (revenue, day, rating) in enumerate(odd, 1)]
+    table, encoder = rows.union(small_frame(spark, records, rows.schema.toDDL())), Encoder.learn(rows, ROLES)
+    unchecked = encoder.unchecked_inputs(table, ["id"])
+    assert "array_max" not in executed_plan(unchecked) and "concat" not in executed_plan(unchecked)
+    found, expected = (frame.orderBy("id").toArrow() for frame in (unchecked, encoder.usable_inputs(table, ["id"])))
+    assert found.take(finite_rows(found["_numbers"].combine_chunks())).to_pylist() == expected.to_pylist()
+
+
+@pytest.mark.parametrize(("chosen", "expected"), [(None, "512"), ("4096", "4096")])
+def test_a_large_table_is_read_in_short_batches_unless_the_session_has_chosen(spark, rows, chosen, expected):
+    session, key = spark.newSession(), "spark.sql.parquet.columnarReaderBatchSize"
+    session.conf.unset(key)
+    if chosen:
+        session.conf.set(key, chosen)
+    Examples(holdout_split(small_frame(session, rows.take(5), rows.schema.toDDL()), "id"), ROLES)
+    assert session.conf.get(key) == expected

@@ -14,6 +14,7 @@ from tests.support import errors_of, executed_plan, to_pandas, tuples
 from tillcast.learning import growth, mapped, scenarios
 from tillcast.learning.encoding import Encoder
 from tillcast.learning.examples import Examples
+from tillcast.learning.experiments import Experiment
 from tillcast.learning.models import FittedModel
 from tillcast.learning.recipes import BOOSTED, FOREST, LINEAR, TREE, WIDE_SEARCH, Search
 from tillcast.learning.trees import Bins, Ensemble, edges_below, finite_rows
@@ -409,3 +410,14 @@ def test_a_large_table_is_read_in_short_batches_unless_the_session_has_chosen(sp
         session.conf.set(key, chosen)
     Examples(holdout_split(small_frame(session, rows.take(5), rows.schema.toDDL()), "id"), ROLES)
     assert session.conf.get(key) == expected
+
+
+def test_all_tree_models_are_tested_on_rows_that_are_binned_once(spark, rows, tmp_path, monkeypatch):
+    given, predict = [], FittedModel.predict
+    monkeypatch.setattr(FittedModel, "predict", lambda model, test: given.append(test) or predict(model, test))
+    experiment = Experiment(holdout_split(rows, "id"), Folder(spark, str(tmp_path)), ROLES)
+    trials = experiment.trials([TREE.with_settings(maxDepth=3), SMALL_BOOSTED])
+    assert len(given) == 2 and given[0] is given[1] and "_numbers" not in given[0].columns
+    for trial in trials:
+        scored = trial.model().score(rows.where("id % 5 = 0"), ["id", "city", "brand", "revenue"])
+        assert to_pandas(trial.predictions(), "id").equals(to_pandas(scored.where("is_scored").drop("is_scored"), "id"))

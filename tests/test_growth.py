@@ -421,3 +421,16 @@ def test_all_tree_models_are_tested_on_rows_that_are_binned_once(spark, rows, tm
     for trial in trials:
         scored = trial.model().score(rows.where("id % 5 = 0"), ["id", "city", "brand", "revenue"])
         assert to_pandas(trial.predictions(), "id").equals(to_pandas(scored.where("is_scored").drop("is_scored"), "id"))
+
+
+def test_the_fits_of_a_search_share_the_cores_instead_of_each_taking_all(rows, monkeypatch):
+    tasks, grow_together = [], growth._grow_together
+
+    def recorded(blocks, *arguments):
+        tasks.append(blocks.getNumPartitions())
+        return grow_together(blocks, *arguments)
+
+    monkeypatch.setattr(growth, "_grow_together", recorded)
+    monkeypatch.setattr(growth, "_ROWS_WORTH_A_TASK", 250)
+    assert fold_errors(rows, Search((1, 2), (1,), folds=2), ROLES).where("rmse > 0").count() == 4
+    assert tasks == [1] * 4
